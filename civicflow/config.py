@@ -27,6 +27,8 @@ class RunConfig:
     # last-change time.
     page_size: int = 50_000
     lookback_days: int = 7
+    # Day ranges landed per cursor commit.
+    days_per_commit: int = 7
 
     @property
     def until(self) -> str:

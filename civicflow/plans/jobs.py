@@ -13,17 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.config import DEFAULT_CONFIG, RunConfig
 from civicflow.operators import cleaning, metrics, quality, source_checks, weather
-from civicflow.session import require_utc
+from civicflow.plans import refresh
+from civicflow.plans.tables import TableStore, new_run_id
+from civicflow.session import checkpoint_root, use_utc
+from civicflow.sources import extraction, landing
+from civicflow.sources.extraction import ExtractPlan
 from civicflow.sources.raw import read_table
+from civicflow.streaming import latest_state
+from civicflow.streaming.ingest import stream_landed_files
 
 RAW = "request_versions"
 FEED = "request_feed"
 FETCHES = "weather_fetches"
 CURSOR = "extract_cursor"
 
+# Start of the re-scan window the paged scan reports on by default.
+RESCAN_SINCE = "2026-06-28T12:00:00"
+
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    require_utc(spark)
+    use_utc(spark)
     return read_table(spark, data_dir, RAW)
 
 
@@ -36,7 +45,7 @@ def _clean(spark, data_dir) -> DataFrame:
 
 
 def _series(spark, data_dir, config: RunConfig) -> DataFrame:
-    require_utc(spark)
+    use_utc(spark)
     return weather.daily_series(read_table(spark, data_dir, FETCHES), config.series_start,
                                 config.series_end, config.today)
 
@@ -237,6 +246,161 @@ def stale_open_tickets(spark, data_dir):
 
 
 def late_entered_requests(spark, data_dir):
-    require_utc(spark)
+    use_utc(spark)
     return source_checks.late_entered_requests(read_table(spark, data_dir, FEED))
 
+
+
+# ----------------------------------------------------------- extraction
+
+def _extract_plan(spark, data_dir, config: RunConfig) -> ExtractPlan:
+    state = read_table(spark, data_dir, CURSOR).first()
+    return extraction.plan_extract(state.asDict() if state else None, config.start_date,
+                                   config.until)
+
+
+def _feed(spark, data_dir) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, data_dir, FEED)
+
+
+def paged_range_scan(spark, data_dir, since: str = RESCAN_SINCE,
+                     config: RunConfig = DEFAULT_CONFIG):
+    return extraction.paged_range_scan(_feed(spark, data_dir), since, config.until,
+                                       config.page_size)
+
+
+def incremental_extract(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    return extraction.incremental_extract(_feed(spark, data_dir),
+                                          _extract_plan(spark, data_dir, config))
+
+
+def ingest_run_summary(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    plan = _extract_plan(spark, data_dir, config)
+    return extraction.ingest_run_summary(spark, _feed(spark, data_dir), plan.since, plan.until,
+                                         config.page_size)
+
+
+def cursor_progress(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    return extraction.ingest_run_summary(spark, _feed(spark, data_dir), config.start_date,
+                                         config.until, page_size=None)
+
+
+def extract_by_update_time(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    cursor = read_table(spark, data_dir, CURSOR).first()["max_created_date"]
+    return extraction.extract_by_update_time(_feed(spark, data_dir), cursor,
+                                             config.lookback_days, config.until)
+
+
+# ------------------------------------------------ landing, tables, streams
+
+class Workspace:
+    """A fresh folder and catalog schema for one run, under the shared checkpoint folder."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        run = new_run_id().lower()
+        self.root = f"{checkpoint_root(spark)}/civicflow/{job}/{run}"
+        self.store = TableStore(spark, f"{self.root}/tables", schema=f"cf_{job}_{run}")
+        self.landing = f"{self.root}/landing"
+        self.raw = f"{self.root}/raw"
+        self.cursor = f"{self.root}/cursor"
+
+    def checkpoint(self, name: str) -> str:
+        return f"{self.root}/checkpoints/{name}"
+
+
+def landing_write(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    ws = Workspace(spark, "landing_write")
+    plan = _extract_plan(spark, data_dir, config)
+    records = extraction.select_interval(_feed(spark, data_dir), plan.since, plan.until)
+    landing.land_records(records.drop("_created"), ws.landing, config.as_of[:10],
+                         config.page_size)
+    landed = landing.read_landed(spark, ws.landing, "row_id string, unique_key string")
+    return landed.select("row_id", "unique_key", "ingest_date", "file_name")
+
+
+def ingest_from_source(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    ws = Workspace(spark, "ingest_from_source")
+    cursor = landing.CursorStore(spark, ws.cursor, seed=read_table(spark, data_dir, CURSOR))
+    landing.ingest_from_source(spark, _feed(spark, data_dir), cursor, ws.landing, config,
+                               days_per_commit=config.days_per_commit)
+    landed = landing.read_landed(spark, ws.landing,
+                                 "row_id string, unique_key string, created_date string")
+    return landed.select("row_id", "unique_key", "created_date", "ingest_date")
+
+
+def refresh_clean_table(spark, data_dir):
+    ws = Workspace(spark, "refresh_clean_table")
+    refresh.refresh_clean_table(spark, _raw(spark, data_dir), ws.store)
+    return ws.store.read("clean")
+
+
+def refresh_marts(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    ws = Workspace(spark, "refresh_marts")
+    report = refresh.refresh_marts(spark, _clean(spark, data_dir),
+                                   read_table(spark, data_dir, FETCHES), ws.store, config)
+    return report.to_frame(spark)
+
+
+def refresh_all(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    ws = Workspace(spark, "refresh_all")
+    report = refresh.refresh_all(spark, _raw(spark, data_dir),
+                                 read_table(spark, data_dir, FETCHES), ws.store, config)
+    return report.to_frame(spark)
+
+
+def publish_documented_table(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    ws = Workspace(spark, "publish_documented_table")
+    refresh.refresh_marts(spark, _clean(spark, data_dir), read_table(spark, data_dir, FETCHES),
+                          ws.store, config)
+    return refresh.published_descriptions(ws.store)
+
+
+def end_to_end_refresh(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Extract, land, stream into the raw table, then refresh everything.
+
+    The existing raw table is the data folder's ``request_versions``; the
+    stream appends newly landed rows to a raw folder of this run, and the
+    refresh reads both.
+    """
+    ws = Workspace(spark, "end_to_end_refresh")
+    cursor = landing.CursorStore(spark, ws.cursor, seed=read_table(spark, data_dir, CURSOR))
+    landing.ingest_from_source(spark, _feed(spark, data_dir), cursor, ws.landing, config,
+                               days_per_commit=config.days_per_commit)
+    stream_landed_files(spark, ws.landing, ws.raw, ws.checkpoint("raw"))
+    raw = _raw(spark, data_dir).unionByName(spark.read.parquet(ws.raw))
+    report = refresh.refresh_all(spark, raw, read_table(spark, data_dir, FETCHES), ws.store,
+                                 config)
+    report.tables["raw"] = raw.count()
+    report.tables["cursor"] = 1 if cursor.read() else 0
+    return report.to_frame(spark)
+
+
+def stream_latest_state(spark, data_dir):
+    ws = Workspace(spark, "stream_latest_state")
+    latest_state.stream_latest_state(spark, data_dir, ws.store, ws.checkpoint("latest"),
+                                     counts_table=None, file_glob=f"{RAW}.parquet")
+    return ws.store.read("latest_state")
+
+
+def stream_channel_counts(spark, data_dir):
+    ws = Workspace(spark, "stream_channel_counts")
+    latest_state.stream_latest_state(spark, data_dir, ws.store, ws.checkpoint("latest"),
+                                     file_glob=f"{RAW}.parquet")
+    return ws.store.read("channel_counts")
+
+
+def quality_gate(spark, data_dir):
+    """Check the clean result, append the check row to the log, then gate.
+
+    Returns the check row with ``passed``; raises before any clean write when
+    a request id repeats.
+    """
+    ws = Workspace(spark, "quality_gate")
+    staged_path = f"{ws.root}/staging/clean"
+    _clean(spark, data_dir).write.parquet(staged_path)
+    checks = quality.quality_gate(spark.read.parquet(staged_path))
+    row = checks.first().asDict()
+    refresh.log_quality(ws.store, row)
+    quality.enforce_quality_gate(row)
+    return checks

@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -33,12 +34,10 @@ def build_session(app_name: str = "civicflow", master: str | None = None,
     return spark
 
 
-def require_utc(spark: SparkSession) -> None:
-    """Fail fast when the session would shift wall-clock source times."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    if zone not in ("UTC", "Etc/UTC", "Z", "+00:00", "GMT"):
-        raise ValueError(
-            f"civicflow needs spark.sql.session.timeZone=UTC, found {zone!r}")
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC, so wall-clock source times are not shifted."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -17,7 +17,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_json(spark: SparkSession, *paths: str) -> DataFrame:
     """Read landed JSON-lines files (gzip or plain) with the fixed raw schema.
 
     All 44 fields are nullable text and nothing is trimmed or converted.  A
@@ -25,4 +25,4 @@ def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
     fields are ignored, absent ones are null, and a line that is not JSON
     gives a row of nulls.
     """
-    return spark.read.schema(raw_schema()).option("mode", "PERMISSIVE").json(path)
+    return spark.read.schema(raw_schema()).option("mode", "PERMISSIVE").json(list(paths))
