@@ -40,7 +40,7 @@ inputs AS (
          CASE WHEN closed_at IS NULL THEN {OPEN_AGE} END AS age
   FROM clean)"""
 
-CLOSED_STATS_CTE = INPUTS_CTE + f""",
+CLOSED_PART = f""",
 closed_lists AS (
   SELECT agency, complaint_type, month, count(*) AS closed_count, {sorted_list('h')} AS hl
   FROM inputs WHERE closed_at IS NOT NULL GROUP BY agency, complaint_type, month),
@@ -56,11 +56,13 @@ open_stats AS (
   SELECT agency, complaint_type, open_count, {median_age('al')} AS median_open_age_hours
   FROM open_lists)"""
 
+CLOSED_STATS_CTE = INPUTS_CTE + CLOSED_PART
+
 CLOSED_STATS_MONTHLY_SQL = f"WITH {CLOSED_STATS_CTE} SELECT * FROM closed_stats"
 
 OPEN_BACKLOG_STATS_SQL = f"WITH {CLOSED_STATS_CTE} SELECT * FROM open_stats"
 
-PERFORMANCE_CTE = CLOSED_STATS_CTE + """,
+PERFORMANCE_PART = """,
 performance AS (
   SELECT coalesce(c.agency, o.agency) AS agency,
          coalesce(c.complaint_type, o.complaint_type) AS complaint_type,
@@ -73,9 +75,11 @@ performance AS (
     ON c.agency IS NOT DISTINCT FROM o.agency
    AND c.complaint_type IS NOT DISTINCT FROM o.complaint_type)"""
 
+PERFORMANCE_CTE = CLOSED_STATS_CTE + PERFORMANCE_PART
+
 AGENCY_PERFORMANCE_SQL = f"WITH {PERFORMANCE_CTE} SELECT * FROM performance"
 
-BOROUGH_CTE = INPUTS_CTE + f""",
+BOROUGH_PART = f""",
 borough_lists AS (
   SELECT borough, complaint_type,
          count(closed_at) AS closed_count,
@@ -90,6 +94,11 @@ boroughs AS (
          open_count, {median_age('al')} AS median_open_age_hours
   FROM borough_lists)"""
 
+BOROUGH_CTE = INPUTS_CTE + BOROUGH_PART
+
+# Agency and borough summaries over one clean snapshot.
+MARTS_CTE = PERFORMANCE_CTE + BOROUGH_PART
+
 BOROUGH_METRICS_SQL = f"WITH {BOROUGH_CTE} SELECT * FROM boroughs"
 
 BOROUGH_WEIGHTED_MEDIAN_SQL = f"""WITH {BOROUGH_CTE},
@@ -115,11 +124,13 @@ SELECT month, intake_channel, complaint_count,
        complaint_count / sum(complaint_count) OVER (PARTITION BY month) AS share
 FROM t WHERE month IS NOT NULL"""
 
-HEAT_VOLUME_CTE = CLEAN_CTE + """,
+HEAT_PART = """,
 heat AS (
   SELECT CAST(created_at AS DATE) AS date, count(*) AS complaint_count
   FROM clean WHERE complaint_type = 'HEAT/HOT WATER' GROUP BY 1)"""
 
+HEAT_VOLUME_CTE = CLEAN_CTE + HEAT_PART
+
 DAILY_CATEGORY_VOLUME_SQL = f"WITH {HEAT_VOLUME_CTE} SELECT * FROM heat"
 
 _PREVIOUS_MONTH = "TIMESTAMP '2026-07-01 00:00:00'"

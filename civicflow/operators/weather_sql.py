@@ -7,7 +7,8 @@ approximation.
 
 from __future__ import annotations
 
-from civicflow.operators.metrics_sql import HEAT_VOLUME_CTE
+from civicflow.operators.cleaning_sql import CLEAN_CTE
+from civicflow.operators.metrics_sql import HEAT_PART
 
 VARIABLES = ("temperature_2m_max", "temperature_2m_min", "temperature_2m_mean")
 
@@ -42,12 +43,15 @@ def round2(x: str) -> str:
     return f"CAST(round(CAST({x} AS DECIMAL(18,6)), 2) AS DOUBLE)"
 
 
-COMPARISON_CTE = HEAT_VOLUME_CTE + ",\n" + SERIES_CTE + f""",
+# Heating volume, the daily series and their comparison, over a clean snapshot.
+COMPARISON_PART = HEAT_PART + ",\n" + SERIES_CTE + f""",
 comparison AS (
   SELECT s.date, {', '.join(round2('s.' + v) + ' AS ' + v for v in VARIABLES)},
          coalesce(h.complaint_count, 0) AS complaint_count
   FROM series s LEFT JOIN heat h ON s.date = h.date)"""
 
+COMPARISON_CTE = CLEAN_CTE + COMPARISON_PART
+
 DAILY_VOLUME_VS_WEATHER_SQL = f"WITH {COMPARISON_CTE} SELECT * FROM comparison"
 
 HEAT_TEMPERATURE_CORRELATION_SQL = f"""WITH {COMPARISON_CTE},
@@ -57,7 +61,7 @@ s AS (SELECT count(*) AS days,
       FROM comparison WHERE temperature_2m_mean IS NOT NULL)
 SELECT days, CASE WHEN days >= 2 AND vc > 0 AND vt > 0 THEN r END AS correlation FROM s"""
 
-HEAT_DAYS_MISSING_WEATHER_SQL = f"""WITH {HEAT_VOLUME_CTE},
+HEAT_DAYS_MISSING_WEATHER_SQL = f"""WITH {CLEAN_CTE}{HEAT_PART},
 {SERIES_CTE}
 SELECT date, complaint_count FROM heat
 WHERE date IS NULL OR date NOT IN (SELECT date FROM series)"""
