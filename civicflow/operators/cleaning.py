@@ -58,27 +58,32 @@ def _reconciled_status(closed_at: Column, source_status: Column) -> Column:
 
 
 def prepare_records(raw: DataFrame, keep_source_status: bool = False) -> DataFrame:
-    """All per-row cleaning in one projection; the row count is unchanged.
+    """All per-row cleaning; the row count is unchanged.
 
     Text is whitespace-collapsed, placeholder-nulled and case-normalised, the
     id becomes a 64-bit integer, times are parsed, and status is derived from
     the close time.  With ``keep_source_status`` the cleaned source status is
     kept as an extra ``source_status`` column.
+
+    The steps are separate projections so each column's regular expression
+    runs once per row; Spark fuses them into one code-generated stage.
     """
     renamed = select_rename(raw)
-    cleaned = {c: clean_text(c) for c in TEXT_COLUMNS}
-    for c in TITLE_CASE_COLUMNS:
-        cleaned[c] = title_words(cleaned[c])
-    for c in UPPER_CASE_COLUMNS:
-        cleaned[c] = F.upper(cleaned[c])
-    cleaned["complaint_id"] = to_bigint_strict(cleaned["complaint_id"])
-    for c in TIME_COLUMNS:
-        cleaned[c] = parse_local_time(c)
-    cleaned["status"] = _reconciled_status(cleaned["closed_at"], cleaned["status"])
-    columns = [cleaned.get(c, F.col(c)).alias(c) for c in PREPARED_COLUMNS]
+    collapsed = renamed.select(*[
+        collapse_ws(c).alias(c) if c in TEXT_COLUMNS
+        else parse_local_time(c).alias(c) if c in TIME_COLUMNS
+        else F.col(c) for c in PREPARED_COLUMNS])
+    nulled = collapsed.select(*[
+        nullify_placeholder(c).alias(c) if c in TEXT_COLUMNS else F.col(c)
+        for c in PREPARED_COLUMNS])
+    final = {c: title_words(c) for c in TITLE_CASE_COLUMNS}
+    final.update({c: F.upper(c) for c in UPPER_CASE_COLUMNS})
+    final["complaint_id"] = to_bigint_strict("complaint_id")
+    final["status"] = _reconciled_status(F.col("closed_at"), F.col("status"))
+    columns = [final.get(c, F.col(c)).alias(c) for c in PREPARED_COLUMNS]
     if keep_source_status:
-        columns.append(clean_text("status").alias("source_status"))
-    return renamed.select(*columns)
+        columns.append(F.col("status").alias("source_status"))
+    return nulled.select(*columns)
 
 
 def cast_key(raw: DataFrame) -> DataFrame:

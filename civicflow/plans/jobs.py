@@ -18,7 +18,7 @@ from civicflow.plans.tables import TableStore, new_run_id
 from civicflow.session import checkpoint_root, use_utc
 from civicflow.sources import extraction, landing
 from civicflow.sources.extraction import ExtractPlan
-from civicflow.sources.raw import read_table
+from civicflow.sources.raw import read_table, spread_small_input
 from civicflow.streaming import latest_state
 from civicflow.streaming.ingest import stream_landed_files
 
@@ -33,7 +33,7 @@ RESCAN_SINCE = "2026-06-28T12:00:00"
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, RAW)
+    return spread_small_input(read_table(spark, data_dir, RAW))
 
 
 def _prepared(spark, data_dir) -> DataFrame:
@@ -261,7 +261,7 @@ def _extract_plan(spark, data_dir, config: RunConfig) -> ExtractPlan:
 
 def _feed(spark, data_dir) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, FEED)
+    return spread_small_input(read_table(spark, data_dir, FEED))
 
 
 def paged_range_scan(spark, data_dir, since: str = RESCAN_SINCE,
@@ -303,7 +303,6 @@ class Workspace:
         self.store = TableStore(spark, f"{self.root}/tables", schema=f"cf_{job}_{run}")
         self.landing = f"{self.root}/landing"
         self.raw = f"{self.root}/raw"
-        self.cursor = f"{self.root}/cursor"
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
@@ -321,7 +320,7 @@ def landing_write(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
 
 def ingest_from_source(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
     ws = Workspace(spark, "ingest_from_source")
-    cursor = landing.CursorStore(spark, ws.cursor, seed=read_table(spark, data_dir, CURSOR))
+    cursor = landing.CursorStore(ws.store, seed=read_table(spark, data_dir, CURSOR))
     landing.ingest_from_source(spark, _feed(spark, data_dir), cursor, ws.landing, config,
                                days_per_commit=config.days_per_commit)
     landed = landing.read_landed(spark, ws.landing,
@@ -364,7 +363,7 @@ def end_to_end_refresh(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
     refresh reads both.
     """
     ws = Workspace(spark, "end_to_end_refresh")
-    cursor = landing.CursorStore(spark, ws.cursor, seed=read_table(spark, data_dir, CURSOR))
+    cursor = landing.CursorStore(ws.store, seed=read_table(spark, data_dir, CURSOR))
     landing.ingest_from_source(spark, _feed(spark, data_dir), cursor, ws.landing, config,
                                days_per_commit=config.days_per_commit)
     stream_landed_files(spark, ws.landing, ws.raw, ws.checkpoint("raw"))

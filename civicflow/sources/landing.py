@@ -17,7 +17,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
-from pyspark.sql.utils import AnalysisException
 
 from civicflow.config import RunConfig
 from civicflow.sources import extraction
@@ -25,20 +24,24 @@ from civicflow.sources.extraction import ExtractPlan
 
 
 class CursorStore:
-    """Extraction state: ``max_created_date`` and the ``start_date`` it belongs to."""
+    """Extraction state: ``max_created_date`` and the ``start_date`` it belongs to.
 
-    def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    Kept as an append-only table of commits in a :class:`TableStore`; the
+    newest commit is the state.  ``seed`` supplies the state before the first
+    commit (for example a state table carried over from an earlier system).
+    """
+
+    def __init__(self, store, table: str = "extract_cursor", seed: DataFrame | None = None):
+        self.store = store
+        self.table = table
         self.seed = seed
 
     def read(self) -> dict | None:
         """The newest committed state, else the seed table's row, else None."""
-        try:
-            commits = self.spark.read.parquet(self.path)
+        row = None
+        if self.store.exists(self.table):
+            commits = self.store.read(self.table)
             row = commits.orderBy(F.col("committed_at").desc(), F.col("sequence").desc()).first()
-        except AnalysisException:
-            row = None
         if row is None and self.seed is not None:
             row = self.seed.select("max_created_date", "start_date").first()
         return None if row is None else {"max_created_date": row["max_created_date"],
@@ -46,11 +49,11 @@ class CursorStore:
 
     def commit(self, max_created_date: str, start_date: str, sequence: int = 0) -> None:
         """Append one commit; earlier commits stay as history."""
-        row = self.spark.createDataFrame(
+        row = self.store.spark.createDataFrame(
             [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sequence,
               max_created_date, start_date)],
             "committed_at timestamp, sequence bigint, max_created_date string, start_date string")
-        row.coalesce(1).write.mode("append").parquet(self.path)
+        self.store.append(self.table, row.coalesce(1))
 
 
 def land_records(records: DataFrame, landing_root: str, ingest_date: str,

@@ -17,6 +17,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A small table stored as one unsplittable file is read by one task, which
+    then does all of the per-row cleaning alone.  A large table already has
+    many splits and is returned unchanged, so this round-robin shuffle only
+    ever moves small inputs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_json(spark: SparkSession, *paths: str) -> DataFrame:
     """Read landed JSON-lines files (gzip or plain) with the fixed raw schema.
 
