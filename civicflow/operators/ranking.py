@@ -31,8 +31,14 @@ def position_within_groups(df: DataFrame, group_cols: list[str], order_cols: lis
                 .withColumn("_seq", F.monotonically_increasing_id()))
     # At most (partitions + groups) rows, because every task holds a
     # contiguous key range; adaptive execution broadcasts it when small.
+    # The first sequence number is taken from a struct led by _seq and
+    # holding every column: its minimum is the smallest _seq, and because it
+    # references all columns this branch keeps the same columns as the main
+    # branch, so both read one shared range shuffle instead of scanning and
+    # shuffling the input twice.
+    first = F.min(F.struct(F.col("_seq"), *[F.col(c) for c in df.columns]))["_seq"]
     counts = ranged.groupBy("_part", *group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+        F.count(F.lit(1)).alias("_n"), first.alias("_first"))
     before = (Window.partitionBy(*group_cols).orderBy("_part")
                     .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
