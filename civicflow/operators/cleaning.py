@@ -195,10 +195,15 @@ def finalize_records(prepared: DataFrame) -> DataFrame:
     return add_resolution_hours(keep_latest(prepared.select(*PREPARED_COLUMNS)))
 
 
+def clean_from_prepared(prepared: DataFrame) -> DataFrame:
+    """Prepared rows to the clean table: usable ids only, latest version, hours."""
+    keyed = prepared.select(*PREPARED_COLUMNS).where(F.col("complaint_id").isNotNull())
+    return add_resolution_hours(keep_latest(keyed)).select(*CLEAN_COLUMNS)
+
+
 def build_clean_table(raw: DataFrame) -> DataFrame:
     """Raw versions to one typed, cleaned, latest-state row per request id."""
-    prepared = prepare_records(raw).where(F.col("complaint_id").isNotNull())
-    return add_resolution_hours(keep_latest(prepared)).select(*CLEAN_COLUMNS)
+    return clean_from_prepared(prepare_records(raw))
 
 
 def rejected_records(raw: DataFrame) -> DataFrame:

@@ -217,3 +217,38 @@ def mart_reconciliation(performance: DataFrame, clean: DataFrame) -> DataFrame:
     return out.withColumn(
         "consistent",
         (F.col("mart_closed") == F.col("clean_closed")) & (F.col("mart_open") == F.col("clean_open")))
+
+
+# Upper bounds, in whole hours, of the open-age bands; older requests fall in the last band.
+AGE_BANDS = (("under 1 day", 24), ("1-7 days", 168), ("7-30 days", 720), ("30-90 days", 2160))
+OLDEST_BAND = "90 days or more"
+
+
+def backlog_age_bands(clean: DataFrame, as_of: str) -> DataFrame:
+    """Open requests per agency, type and age band at ``as_of``.
+
+    A request without a creation time has no age and is counted under a
+    null band.
+    """
+    age = whole_hours_between("created_at", timestamp_lit(as_of))
+    band = F.when(age.isNull(), F.lit(None).cast("string"))
+    for label, limit in AGE_BANDS:
+        band = band.when(age < limit, F.lit(label))
+    band = band.otherwise(F.lit(OLDEST_BAND))
+    return (clean.where(F.col("closed_at").isNull())
+                 .groupBy(*PAIR, band.alias("age_band"))
+                 .agg(F.count(F.lit(1)).alias("open_count")))
+
+
+def resolution_trend(monthly: DataFrame) -> DataFrame:
+    """Month-over-month change of median resolution hours per agency and type.
+
+    Reads the closed statistics per (agency, type, month); the previous month
+    is the pair's latest earlier month with closures, whatever the gap.
+    """
+    pair = Window.partitionBy(*PAIR).orderBy("month")
+    previous = F.lag("median_response_time_hours").over(pair)
+    return monthly.select(
+        *PAIR, "month", "closed_count", "median_response_time_hours",
+        previous.alias("previous_median_hours"),
+        (F.col("median_response_time_hours") - previous).alias("median_change_hours"))

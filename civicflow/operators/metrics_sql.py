@@ -176,3 +176,19 @@ j AS (SELECT coalesce(m.agency, a.agency) AS agency,
         ON m.agency IS NOT DISTINCT FROM a.agency
        AND m.complaint_type IS NOT DISTINCT FROM a.complaint_type)
 SELECT *, mart_closed = clean_closed AND mart_open = clean_open AS consistent FROM j"""
+
+BACKLOG_AGE_BANDS_SQL = f"""WITH {CLEAN_CTE},
+a AS (SELECT agency, complaint_type, {OPEN_AGE} AS age FROM clean WHERE closed_at IS NULL)
+SELECT agency, complaint_type,
+       CASE WHEN age IS NULL THEN NULL WHEN age < 24 THEN 'under 1 day'
+            WHEN age < 168 THEN '1-7 days' WHEN age < 720 THEN '7-30 days'
+            WHEN age < 2160 THEN '30-90 days' ELSE '90 days or more' END AS age_band,
+       count(*) AS open_count
+FROM a GROUP BY 1, 2, 3"""
+
+RESOLUTION_TREND_SQL = f"""WITH {CLOSED_STATS_CTE}
+SELECT agency, complaint_type, month, closed_count, median_response_time_hours,
+       lag(median_response_time_hours) OVER w AS previous_median_hours,
+       median_response_time_hours - lag(median_response_time_hours) OVER w AS median_change_hours
+FROM closed_stats
+WINDOW w AS (PARTITION BY agency, complaint_type ORDER BY month)"""

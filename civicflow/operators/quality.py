@@ -107,3 +107,20 @@ def status_mismatch_report(latest_with_status: DataFrame) -> DataFrame:
     return latest_with_status.groupBy("source_status").agg(
         F.count("closed_at").alias("with_close_time"),
         F.count_if(F.col("closed_at").isNull()).alias("without_close_time"))
+
+
+def reopened_requests(prepared: DataFrame) -> DataFrame:
+    """Requests delivered closed and later delivered open again.
+
+    Per id, the first ingest of a closed version is compared with the last
+    ingest of an open one; one aggregation per id, combined map-side, so a
+    request with very many versions never becomes one large task.
+    """
+    per_id = (prepared.where(F.col("complaint_id").isNotNull())
+                      .groupBy("complaint_id")
+                      .agg(F.min(F.when(F.col("closed_at").isNotNull(), F.col(INGESTED_AT)))
+                            .alias("first_closed_ingest"),
+                           F.max(F.when(F.col("closed_at").isNull(), F.col(INGESTED_AT)))
+                            .alias("last_open_ingest"),
+                           F.count(F.lit(1)).alias("versions")))
+    return per_id.where(F.col("last_open_ingest") > F.col("first_closed_ingest"))

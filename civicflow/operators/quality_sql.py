@@ -46,3 +46,11 @@ STATUS_MISMATCH_REPORT_SQL = f"""WITH {LATEST_CTE}
 SELECT source_status, count(closed_at) AS with_close_time,
        count(*) FILTER (WHERE closed_at IS NULL) AS without_close_time
 FROM latest GROUP BY 1"""
+
+REOPENED_REQUESTS_SQL = f"""WITH {PREPARED_CTE},
+v AS (SELECT complaint_id,
+             min(_ingested_at) FILTER (WHERE closed_at IS NOT NULL) AS first_closed_ingest,
+             max(_ingested_at) FILTER (WHERE closed_at IS NULL) AS last_open_ingest,
+             count(*) AS versions
+      FROM prepared WHERE complaint_id IS NOT NULL GROUP BY 1)
+SELECT * FROM v WHERE last_open_ingest > first_closed_ingest"""

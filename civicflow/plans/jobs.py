@@ -403,3 +403,15 @@ def quality_gate(spark, data_dir):
     refresh.log_quality(ws.store, row)
     quality.enforce_quality_gate(row)
     return checks
+
+
+def backlog_age_bands(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    return metrics.backlog_age_bands(_clean(spark, data_dir), config.as_of)
+
+
+def resolution_trend(spark, data_dir):
+    return metrics.resolution_trend(metrics.closed_stats_monthly(_clean(spark, data_dir)))
+
+
+def reopened_requests(spark, data_dir):
+    return quality.reopened_requests(_prepared(spark, data_dir))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from civicflow.config import RunConfig
 from civicflow.operators import cleaning, metrics, quality, weather
@@ -58,15 +58,24 @@ def refresh_clean_table(spark: SparkSession, raw: DataFrame, store: TableStore,
     """Clean, quarantine bad ids, deduplicate, check, log, gate, then upsert."""
     report = report or RefreshReport()
     store.replace("rejects", cleaning.rejected_records(raw))
-    stage = quality.row_reconciliation(cleaning.prepare_records(raw)).first().asDict()
 
+    # Raw and rejected row counts are observed while the staged result is
+    # written, so counting the stages costs no extra scan of the raw table.
+    seen = Observation(f"stages_{new_run_id()}")
+    prepared = cleaning.prepare_records(raw).observe(
+        seen, F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(F.col("complaint_id").isNull()).alias("rejected_rows"))
     staged_path = f"{store.root}/_staging/clean/{new_run_id()}"
-    cleaning.build_clean_table(raw).write.parquet(staged_path)
+    cleaning.clean_from_prepared(prepared).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
 
     checks = quality.quality_gate(staged).first().asDict()
     log_quality(store, checks)
     quality.enforce_quality_gate(checks)
+    counts = seen.get
+    stage = {"raw_rows": counts["raw_rows"], "rejected_rows": counts["rejected_rows"],
+             "clean_rows": checks["total_rows"],
+             "removed_by_dedup": counts["raw_rows"] - counts["rejected_rows"] - checks["total_rows"]}
 
     store.upsert("clean", staged, ["complaint_id"], check_unique=False)
     _describe(store, "clean")

@@ -145,3 +145,17 @@ def test_bad_ids_are_rejected_with_a_reason(spark):
     got = sorted((r.unique_key or "", r.reason) for r in cleaning.rejected_records(df).collect())
     assert got == [("", "missing"), (" n/a ", "missing"), ("7A91X", "not_integer")]
     assert cleaning.build_clean_table(df).count() == 1
+
+
+def test_reopened_requests_need_an_open_version_after_a_closed_one(spark):
+    from civicflow.operators import quality
+    closed = {"closed_date": "2025-10-02T00:00:00.000"}
+    df = raw_df(
+        spark,
+        {**closed, "unique_key": "1", "_ingested_at": dt.datetime(2026, 1, 1)},
+        {"unique_key": "1", "_ingested_at": dt.datetime(2026, 2, 1)},
+        {"unique_key": "2", "_ingested_at": dt.datetime(2026, 1, 1)},
+        {**closed, "unique_key": "2", "_ingested_at": dt.datetime(2026, 2, 1)},
+        {**closed, "unique_key": "3"}, {"unique_key": None})
+    rows = quality.reopened_requests(cleaning.prepare_records(df)).collect()
+    assert [(r.complaint_id, r.versions) for r in rows] == [(1, 2)]

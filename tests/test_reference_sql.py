@@ -56,6 +56,9 @@ CASES = {
     "placeholder_profile": quality_sql.PLACEHOLDER_PROFILE_SQL,
     "redelivery_profile": quality_sql.REDELIVERY_PROFILE_SQL,
     "status_mismatch_report": quality_sql.STATUS_MISMATCH_REPORT_SQL,
+    "backlog_age_bands": metrics_sql.BACKLOG_AGE_BANDS_SQL,
+    "resolution_trend": metrics_sql.RESOLUTION_TREND_SQL,
+    "reopened_requests": quality_sql.REOPENED_REQUESTS_SQL,
     "stale_open_tickets": source_checks_sql.STALE_OPEN_TICKETS_SQL,
     "late_entered_requests": source_checks_sql.LATE_ENTERED_REQUESTS_SQL,
 }
