@@ -80,11 +80,15 @@ def read_landed(spark: SparkSession, landing_root: str, schema) -> DataFrame:
                  .withColumn("file_name", F.col("_metadata.file_name")))
 
 
-def ingest_from_source(spark: SparkSession, source: DataFrame, cursor: CursorStore,
+def ingest_from_source(spark: SparkSession, source, cursor: CursorStore,
                        landing_root: str, config: RunConfig, ingest_date: str | None = None,
                        days_per_commit: int | None = None) -> ExtractPlan:
     """Extract rows created after the cursor, land them, then advance the cursor.
 
+    ``source`` is a DataFrame of source records, or a callable giving the
+    records of ``(since, until]`` (such as :func:`api_source.api_reader`), so
+    a paged API is only asked for the ranges being extracted.
+
     With ``days_per_commit`` the day ranges are landed and committed in
     batches of that many days, in time order, so a stopped run resumes
     from the last committed batch.  The next cursor value is observed while
@@ -104,7 +108,8 @@ def ingest_from_source(spark: SparkSession, source: DataFrame, cursor: CursorSto
         texts = [c.isoformat(sep="T") for c in cuts]
         bounds = list(zip([plan.since] + texts[:-1], texts))
     for number, (since, until) in enumerate(bounds):
-        rows = extraction.select_interval(source, since, until)
+        records = source(since, until) if callable(source) else source
+        rows = extraction.select_interval(records, since, until)
         seen = Observation(f"landed_{number}_{uuid.uuid4().hex[:8]}")
         observed = rows.observe(seen, F.count(F.lit(1)).alias("records"),
                                 extraction.latest_text().alias("latest"))

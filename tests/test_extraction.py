@@ -88,3 +88,44 @@ def test_resume_after_stop_loses_nothing(spark, scratch):
     landed = landing.read_landed(spark, root, "row_id string")
     assert landed.select("row_id").distinct().count() == 4
     assert landed.count() == 6
+
+
+def test_time_ranges_split_days_and_tile():
+    from civicflow.sources.api_source import time_ranges
+    ranges = time_ranges("2026-07-30T10:30:00", "2026-08-01T00:00:00", range_hours=12)
+    assert ranges[0] == ("2026-07-30T10:30:00", "2026-07-30T12:00:00")
+    assert ranges[1] == ("2026-07-30T12:00:00", "2026-07-31T00:00:00")
+    assert ranges[-1][1] == "2026-08-01T00:00:00"
+    assert all(a[1] == b[0] for a, b in zip(ranges, ranges[1:]))
+    assert len(time_ranges("2026-07-30T10:30:00", "2026-08-01T00:00:00")) == 2
+
+
+def test_api_source_reads_every_row_of_the_interval_once(spark, data_root):
+    from civicflow.sources.api_source import RequestApiSource
+    path = os.path.join(data_root, "sf0.001", "request_feed.parquet")
+    spark.dataSource.register(RequestApiSource)
+    df = (spark.read.format("civicflow_requests")
+          .option("since", "2026-07-01T00:00:00").option("until", "2026-08-01T00:00:00")
+          .option("fetch", "civicflow.sources.api_source:snapshot_fetcher")
+          .option("fetch_arg", path).option("page_size", "7").option("range_hours", "6").load())
+    got = sorted(r.row_id for r in df.select("row_id").collect())
+    expected = extraction.select_interval(spark.read.parquet(path), "2026-07-01T00:00:00",
+                                          "2026-08-01T00:00:00")
+    assert got == sorted(r.row_id for r in expected.select("row_id").collect())
+    assert len(got) > 7
+
+
+def test_ingest_through_the_api_source(spark, scratch, data_root):
+    from civicflow.sources.api_source import api_reader
+    path = os.path.join(data_root, "sf0.001", "request_feed.parquet")
+    store = TableStore(spark, os.path.join(scratch, "t"), schema="t_api")
+    cursor = landing.CursorStore(store)
+    cfg = RunConfig(start_date="2026-07-20T00:00:00", as_of="2026-08-01 00:00:00")
+    read = api_reader(spark, "civicflow.sources.api_source:snapshot_fetcher", path, page_size=5)
+    root = os.path.join(scratch, "landing")
+    landing.ingest_from_source(spark, read, cursor, root, cfg, days_per_commit=4)
+    expected = extraction.select_interval(spark.read.parquet(path), cfg.start_date, cfg.until)
+    landed = landing.read_landed(spark, root, "row_id string")
+    assert sorted(r.row_id for r in landed.collect()) == sorted(r.row_id for r in expected.collect())
+    latest = expected.orderBy(F.col("_created").desc(), F.col("created_date").desc()).first()
+    assert cursor.read()["max_created_date"] == latest.created_date
