@@ -20,7 +20,6 @@ from civicflow.sources import extraction, landing
 from civicflow.sources.extraction import ExtractPlan
 from civicflow.sources.raw import read_table, spread_small_input
 from civicflow.streaming import latest_state
-from civicflow.streaming.ingest import stream_landed_files
 
 RAW = "request_versions"
 FEED = "request_feed"
@@ -364,14 +363,9 @@ def end_to_end_refresh(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
     """
     ws = Workspace(spark, "end_to_end_refresh")
     cursor = landing.CursorStore(ws.store, seed=read_table(spark, data_dir, CURSOR))
-    landing.ingest_from_source(spark, _feed(spark, data_dir), cursor, ws.landing, config,
-                               days_per_commit=config.days_per_commit)
-    stream_landed_files(spark, ws.landing, ws.raw, ws.checkpoint("raw"))
-    raw = _raw(spark, data_dir).unionByName(spark.read.parquet(ws.raw))
-    report = refresh.refresh_all(spark, raw, read_table(spark, data_dir, FETCHES), ws.store,
-                                 config)
-    report.tables["raw"] = raw.count()
-    report.tables["cursor"] = 1 if cursor.read() else 0
+    report = refresh.end_to_end(spark, _feed(spark, data_dir), cursor, ws.landing, ws.raw,
+                                ws.checkpoint("raw"), _raw(spark, data_dir),
+                                read_table(spark, data_dir, FETCHES), ws.store, config)
     return report.to_frame(spark)
 
 

@@ -22,6 +22,8 @@ from civicflow.plans.descriptions import (
     COLUMN_DESCRIPTIONS, SUMMARY_GRAIN, SUMMARY_TABLES, TABLE_DESCRIPTIONS,
 )
 from civicflow.plans.tables import TableStore, new_run_id
+from civicflow.sources import landing
+from civicflow.streaming.ingest import stream_landed_files
 
 QUALITY_LOG_SCHEMA = ("run_at timestamp, duplicate_count bigint, bounds_violation_count bigint, "
                       "latest_ingested_at timestamp, total_rows bigint")
@@ -137,3 +139,25 @@ def published_descriptions(store: TableStore) -> DataFrame:
     """Catalog read-back of the summary tables' descriptions and column types."""
     return store.descriptions(SUMMARY_TABLES)
 
+
+
+def end_to_end(spark: SparkSession, source, cursor, landing_root: str, raw_path: str,
+               raw_checkpoint: str, existing_raw: DataFrame | None, fetches: DataFrame,
+               store: TableStore, config: RunConfig) -> RefreshReport:
+    """Scheduled run: extract and land, stream into the raw table, refresh everything.
+
+    Each step starts only after the previous one succeeded.  The raw table is
+    ``existing_raw`` (if any) plus the stream's folder ``raw_path``.  A rerun
+    lands nothing new (the cursor has moved), the stream checkpoint appends
+    nothing, and the refresh rewrites identical tables and one more log row.
+    """
+    landing.ingest_from_source(spark, source, cursor, landing_root, config,
+                               days_per_commit=config.days_per_commit)
+    stream_landed_files(spark, landing_root, raw_path, raw_checkpoint)
+    raw = spark.read.parquet(raw_path)
+    if existing_raw is not None:
+        raw = existing_raw.unionByName(raw)
+    report = refresh_all(spark, raw, fetches, store, config)
+    report.tables["raw"] = raw.count()
+    report.tables["cursor"] = 1 if cursor.read() else 0
+    return report

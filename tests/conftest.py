@@ -35,3 +35,9 @@ def spark():
 def scratch(tmp_path):
     """A fresh folder per test for tables, landing files and checkpoints."""
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def scratch_root(tmp_path_factory):
+    """A folder shared by the examples of one property test run."""
+    return str(tmp_path_factory.mktemp("properties"))

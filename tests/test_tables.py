@@ -86,3 +86,29 @@ def test_clean_refresh_rerun_changes_only_the_log(spark, scratch):
     assert report.tables == {"clean": 2, "rejects": 1, "quality_log": 2}
     assert report.stages == {"raw_rows": 4, "rejected_rows": 1, "clean_rows": 2,
                              "removed_by_dedup": 1}
+
+
+def test_end_to_end_rerun_only_appends_a_log_row(spark, scratch, data_root):
+    from civicflow.config import RunConfig
+    from civicflow.sources import landing
+    data = os.path.join(data_root, "sf0.001")
+    s = store(spark, scratch, "e2e")
+    cursor = landing.CursorStore(s, seed=spark.read.parquet(f"{data}/extract_cursor.parquet"))
+    args = dict(source=spark.read.parquet(f"{data}/request_feed.parquet"), cursor=cursor,
+                landing_root=os.path.join(scratch, "landing"), raw_path=os.path.join(scratch, "raw"),
+                raw_checkpoint=os.path.join(scratch, "cp"),
+                existing_raw=spark.read.parquet(f"{data}/request_versions.parquet"),
+                fetches=spark.read.parquet(f"{data}/weather_fetches.parquet"), store=s,
+                config=RunConfig())
+    first = refresh.end_to_end(spark, **args)
+    tables = {n: sorted(map(tuple, s.read(n).collect()), key=repr) for n in
+              ("clean", "agency_performance", "borough_metrics", "channel_trends",
+               "daily_volume_vs_weather", "daily_series")}
+    state = cursor.read()
+    second = refresh.end_to_end(spark, **args)
+    assert {k: v for k, v in second.tables.items() if k != "quality_log"} == \
+        {k: v for k, v in first.tables.items() if k != "quality_log"}
+    assert (first.tables["quality_log"], second.tables["quality_log"]) == (1, 2)
+    assert cursor.read() == state
+    for name, rows_before in tables.items():
+        assert sorted(map(tuple, s.read(name).collect()), key=repr) == rows_before, name
