@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from civicflow.config import RunConfig
+from civicflow.functions.text import clean_text, to_bigint_strict
 from civicflow.operators import cleaning, metrics, quality, weather
 from civicflow.plans.descriptions import (
     COLUMN_DESCRIPTIONS, SUMMARY_GRAIN, SUMMARY_TABLES, TABLE_DESCRIPTIONS,
@@ -59,22 +60,23 @@ def refresh_clean_table(spark: SparkSession, raw: DataFrame, store: TableStore,
                         report: RefreshReport | None = None) -> RefreshReport:
     """Clean, quarantine bad ids, deduplicate, check, log, gate, then upsert."""
     report = report or RefreshReport()
-    store.replace("rejects", cleaning.rejected_records(raw))
-
-    # Raw and rejected row counts are observed while the staged result is
-    # written, so counting the stages costs no extra scan of the raw table.
+    # Raw and rejected row counts are observed while the rejects are written:
+    # that write reads every raw row in its final stage, where Spark applies
+    # each task's metrics exactly once even if tasks are retried.
     seen = Observation(f"stages_{new_run_id()}")
-    prepared = cleaning.prepare_records(raw).observe(
+    observed = raw.observe(
         seen, F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(F.col("complaint_id").isNull()).alias("rejected_rows"))
+        F.count_if(to_bigint_strict(clean_text("unique_key")).isNull()).alias("rejected_rows"))
+    store.replace("rejects", cleaning.rejected_records(observed))
+    counts = seen.get
+
     staged_path = f"{store.root}/_staging/clean/{new_run_id()}"
-    cleaning.clean_from_prepared(prepared).write.parquet(staged_path)
+    cleaning.build_clean_table(raw).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
 
     checks = quality.quality_gate(staged).first().asDict()
     log_quality(store, checks)
     quality.enforce_quality_gate(checks)
-    counts = seen.get
     stage = {"raw_rows": counts["raw_rows"], "rejected_rows": counts["rejected_rows"],
              "clean_rows": checks["total_rows"],
              "removed_by_dedup": counts["raw_rows"] - counts["rejected_rows"] - checks["total_rows"]}

@@ -13,6 +13,7 @@ creation month moves between groups instead of counting twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from civicflow.operators import cleaning, metrics
@@ -50,11 +51,16 @@ def stream_latest_state(spark: SparkSession, raw_path: str, store: TableStore, c
     rejects_root = f"{store.root}/{state_table}_rejects"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.where(F.col("complaint_id").isNull())
-              .write.mode("overwrite").parquet(f"{rejects_root}/batch={batch_id}"))
-        keyed = batch.where(F.col("complaint_id").isNotNull())
-        current = store.read(state_table) if store.exists(state_table) else None
-        store.replace(state_table, merge_latest(current, keyed))
+        # The batch is used twice (rejects, merge); keep it for this call only.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (batch.where(F.col("complaint_id").isNull())
+                  .write.mode("overwrite").parquet(f"{rejects_root}/batch={batch_id}"))
+            keyed = batch.where(F.col("complaint_id").isNotNull())
+            current = store.read(state_table) if store.exists(state_table) else None
+            store.replace(state_table, merge_latest(current, keyed))
+        finally:
+            batch.unpersist()
         if counts_table:
             store.replace(counts_table, metrics.channel_trends(store.read(state_table)))
 
