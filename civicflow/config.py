@@ -29,6 +29,9 @@ class RunConfig:
     lookback_days: int = 7
     # Day ranges landed per cursor commit.
     days_per_commit: int = 7
+    # Merge only newly ingested raw rows into an existing clean table instead
+    # of rebuilding it from the whole raw table (same result, less work).
+    incremental_clean: bool = False
 
     @property
     def until(self) -> str:

@@ -206,6 +206,17 @@ def build_clean_table(raw: DataFrame) -> DataFrame:
     return clean_from_prepared(prepare_records(raw))
 
 
+def merge_clean(clean: DataFrame, raw: DataFrame) -> DataFrame:
+    """The clean table after adding raw versions to those it was built from.
+
+    The latest-version order is total, so the latest of (clean rows plus new
+    versions) equals the latest over all versions: merging only the new raw
+    rows into the current clean table gives the same table as a full rebuild.
+    """
+    current = clean.select(*PREPARED_COLUMNS)
+    return clean_from_prepared(current.unionByName(prepare_records(raw).select(*PREPARED_COLUMNS)))
+
+
 def rejected_records(raw: DataFrame) -> DataFrame:
     """Raw rows whose id is missing or not an integer once cleaned."""
     cleaned_key = clean_text("unique_key")

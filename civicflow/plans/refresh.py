@@ -23,6 +23,7 @@ from civicflow.plans.descriptions import (
     COLUMN_DESCRIPTIONS, SUMMARY_GRAIN, SUMMARY_TABLES, TABLE_DESCRIPTIONS,
 )
 from civicflow.plans.tables import TableStore, new_run_id
+from civicflow.schema import INGESTED_AT
 from civicflow.sources import landing
 from civicflow.streaming.ingest import stream_landed_files
 
@@ -57,8 +58,16 @@ def log_quality(store: TableStore, checks: dict, run_at: dt.datetime | None = No
 
 
 def refresh_clean_table(spark: SparkSession, raw: DataFrame, store: TableStore,
-                        report: RefreshReport | None = None) -> RefreshReport:
-    """Clean, quarantine bad ids, deduplicate, check, log, gate, then upsert."""
+                        report: RefreshReport | None = None,
+                        incremental: bool = False) -> RefreshReport:
+    """Clean, quarantine bad ids, deduplicate, check, log, gate, then upsert.
+
+    With ``incremental`` and an existing clean table, only raw rows ingested
+    after the clean table's newest ingest time are cleaned and merged into
+    it (see :func:`cleaning.merge_clean`); the raw table is append-only with
+    increasing ingest times, so the result equals a full rebuild while the
+    filter lets the Parquet reader skip every older file.
+    """
     report = report or RefreshReport()
     # Raw and rejected row counts are observed while the rejects are written:
     # that write reads every raw row in its final stage, where Spark applies
@@ -71,7 +80,14 @@ def refresh_clean_table(spark: SparkSession, raw: DataFrame, store: TableStore,
     counts = seen.get
 
     staged_path = f"{store.root}/_staging/clean/{new_run_id()}"
-    cleaning.build_clean_table(raw).write.parquet(staged_path)
+    if incremental and store.exists("clean"):
+        current = store.read("clean")
+        newest = current.agg(F.max(INGESTED_AT)).first()[0]
+        fresh = raw if newest is None else raw.where(F.col(INGESTED_AT) > F.lit(newest))
+        candidate = cleaning.merge_clean(current, fresh)
+    else:
+        candidate = cleaning.build_clean_table(raw)
+    candidate.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
 
     checks = quality.quality_gate(staged).first().asDict()
@@ -132,7 +148,7 @@ def refresh_marts(spark: SparkSession, clean: DataFrame, fetches: DataFrame, sto
 def refresh_all(spark: SparkSession, raw: DataFrame, fetches: DataFrame, store: TableStore,
                 config: RunConfig) -> RefreshReport:
     """Clean-table refresh, then summaries from the clean snapshot just published."""
-    report = refresh_clean_table(spark, raw, store)
+    report = refresh_clean_table(spark, raw, store, incremental=config.incremental_clean)
     refresh_marts(spark, store.read("clean"), fetches, store, config, prune=True, report=report)
     return report
 
