@@ -25,10 +25,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     many splits and is returned unchanged, so this round-robin shuffle only
     ever moves small inputs.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) read the input as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_raw_json(spark: SparkSession, *paths: str) -> DataFrame:
