@@ -297,6 +297,7 @@ class Workspace:
     """A fresh folder and catalog schema for one run, under the shared checkpoint folder."""
 
     def __init__(self, spark: SparkSession, job: str):
+        use_utc(spark)
         run = new_run_id().lower()
         self.root = f"{checkpoint_root(spark)}/civicflow/{job}/{run}"
         self.store = TableStore(spark, f"{self.root}/tables", schema=f"cf_{job}_{run}")

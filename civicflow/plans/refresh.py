@@ -24,6 +24,7 @@ from civicflow.plans.descriptions import (
 )
 from civicflow.plans.tables import TableStore, new_run_id
 from civicflow.schema import INGESTED_AT
+from civicflow.session import use_utc
 from civicflow.sources import landing
 from civicflow.streaming.ingest import stream_landed_files
 
@@ -68,6 +69,7 @@ def refresh_clean_table(spark: SparkSession, raw: DataFrame, store: TableStore,
     increasing ingest times, so the result equals a full rebuild while the
     filter lets the Parquet reader skip every older file.
     """
+    use_utc(spark)
     report = report or RefreshReport()
     # Raw and rejected row counts are observed while the rejects are written:
     # that write reads every raw row in its final stage, where Spark applies
@@ -129,6 +131,7 @@ def refresh_marts(spark: SparkSession, clean: DataFrame, fetches: DataFrame, sto
     ``prune`` a summary is replaced in full, so grains that no longer occur
     disappear.  The daily series is always replaced in full.
     """
+    use_utc(spark)
     report = report or RefreshReport()
     series = weather.daily_series(fetches, config.series_start, config.series_end, config.today)
     store.replace("daily_series", series)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from civicflow.config import RunConfig
 from civicflow.sources import extraction
 from civicflow.sources.extraction import ExtractPlan
+from civicflow.session import use_utc
 
 
 class CursorStore:
@@ -95,6 +96,7 @@ def ingest_from_source(spark: SparkSession, source, cursor: CursorStore,
     the records are written, so the source is read once per batch.  An
     empty batch leaves the cursor as it was.
     """
+    use_utc(spark)
     plan = extraction.plan_extract(cursor.read(), config.start_date, config.until)
     ingest_date = ingest_date or config.as_of[:10]
     if days_per_commit is None:

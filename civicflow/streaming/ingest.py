@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from civicflow.schema import INGESTED_AT, SOURCE_FILE, raw_schema
+from civicflow.session import use_utc
 
 
 def landed_stream(spark: SparkSession, landing_root: str,
@@ -29,6 +30,7 @@ def landed_stream(spark: SparkSession, landing_root: str,
 def stream_landed_files(spark: SparkSession, landing_root: str, raw_path: str,
                         checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Append every unseen landed file to the raw table once, then stop."""
+    use_utc(spark)
     query = (landed_stream(spark, landing_root, max_files_per_trigger)
              .writeStream.format("parquet")
              .option("path", raw_path)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from civicflow.operators import cleaning, metrics
 from civicflow.plans.tables import TableStore
 from civicflow.schema import raw_table_schema
+from civicflow.session import use_utc
 
 
 def raw_stream(spark: SparkSession, raw_path: str, file_glob: str | None = None,
@@ -46,6 +47,7 @@ def stream_latest_state(spark: SparkSession, raw_path: str, store: TableStore, c
                         file_glob: str | None = None,
                         max_files_per_trigger: int | None = None) -> None:
     """Drain the raw stream into the latest-state table (and channel counts), then stop."""
+    use_utc(spark)
     prepared = cleaning.prepare_records(
         raw_stream(spark, raw_path, file_glob, max_files_per_trigger))
     rejects_root = f"{store.root}/{state_table}_rejects"
