@@ -52,128 +52,159 @@ def _series(spark, data_dir, config: RunConfig) -> DataFrame:
 # ------------------------------------------------------------ cleaning
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table as stored, every row and column unchanged."""
     return read_table(spark, data_dir, RAW)
 
 
 def select_rename(spark, data_dir):
+    """The 15 raw columns the clean layer keeps, under their clean names."""
     return cleaning.select_rename(_raw(spark, data_dir))
 
 
 def collapse_whitespace(spark, data_dir):
+    """Renamed columns with whitespace runs collapsed and edges trimmed (times untouched)."""
     return cleaning.cleaned_text_columns(_raw(spark, data_dir), "collapse")
 
 
 def nullify_placeholders(spark, data_dir):
+    """As collapse_whitespace, with placeholder texts such as 'N/A' turned into null."""
     return cleaning.cleaned_text_columns(_raw(spark, data_dir), "placeholders")
 
 
 def normalize_case(spark, data_dir):
+    """As nullify_placeholders, with borough, city and channel title-cased and agency upper-cased."""
     return cleaning.cleaned_text_columns(_raw(spark, data_dir), "case")
 
 
 def cast_key(spark, data_dir):
+    """Raw id text beside its 64-bit integer reading; null when it is not an integer."""
     return cleaning.cast_key(_raw(spark, data_dir))
 
 
 def parse_timestamps(spark, data_dir):
+    """Raw created, closed and updated texts beside their parsed UTC times."""
     return cleaning.parse_timestamps(_raw(spark, data_dir))
 
 
 def reconcile_status(spark, data_dir):
+    """Status derived from the close time, beside the source status it replaces."""
     return cleaning.reconcile_status(_raw(spark, data_dir))
 
 
 def prepare_records(spark, data_dir):
+    """Every raw row fully cleaned and typed; no row added or removed."""
     return _prepared(spark, data_dir)
 
 
 def latest_per_key(spark, data_dir):
+    """Each request's latest delivered version (rows with usable ids only)."""
     return cleaning.latest_per_key(_prepared(spark, data_dir))
 
 
 def flag_duration_bounds(spark, data_dir):
+    """Per prepared row: whole-second duration and whether it is within bounds."""
     return cleaning.duration_report(_prepared(spark, data_dir))
 
 
 def resolution_hours(spark, data_dir):
+    """Per prepared row: duration, bounds flag and resolution hours."""
     return cleaning.resolution_hours(_prepared(spark, data_dir))
 
 
 def finalize_records(spark, data_dir):
+    """Latest version per id (null ids as one group) with flag and hours."""
     return cleaning.finalize_records(_prepared(spark, data_dir))
 
 
 def build_clean_table(spark, data_dir):
+    """The clean table: one typed, cleaned, latest-state row per request id."""
     return _clean(spark, data_dir)
 
 
 def rejected_records(spark, data_dir):
+    """Raw rows whose id is missing or not an integer, with the reason."""
     return cleaning.rejected_records(_raw(spark, data_dir))
 
 
 def flagged_durations(spark, data_dir):
+    """Clean requests with a negative or longer-than-five-years duration, for review."""
     return cleaning.flagged_durations(_clean(spark, data_dir))
 
 
 def open_ticket_age(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Whole hours each open request has been open at the as-of time."""
     return cleaning.open_ticket_age(_clean(spark, data_dir), config.as_of)
 
 
 # ------------------------------------------------------------ summaries
 
 def closed_stats_monthly(spark, data_dir):
+    """Closed count, median and p90 hours per agency, type and closing month."""
     return metrics.closed_stats_monthly(_clean(spark, data_dir))
 
 
 def open_backlog_stats(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Open count and median open age per agency and type."""
     return metrics.open_backlog_stats(_clean(spark, data_dir), config.as_of)
 
 
 def agency_performance(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Monthly resolution statistics per agency and type beside the open backlog."""
     return metrics.agency_performance(_clean(spark, data_dir), config.as_of)
 
 
 def agency_performance_approx(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """agency_performance with sketch quantiles for very large groups."""
     return metrics.agency_performance(_clean(spark, data_dir), config.as_of, approx=True)
 
 
 def borough_metrics(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Closed and open counts and quantiles per borough and type, all periods."""
     return metrics.borough_metrics(_clean(spark, data_dir), config.as_of)
 
 
 def borough_metrics_approx(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """borough_metrics with sketch quantiles for very large groups."""
     return metrics.borough_metrics(_clean(spark, data_dir), config.as_of, approx=True)
 
 
 def borough_weighted_median(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """One closure-weighted resolution time per borough, missing boroughs labelled."""
     return metrics.borough_weighted_median(borough_metrics(spark, data_dir, config))
 
 
 def channel_trends(spark, data_dir):
+    """Requests per intake channel and creation month."""
     return metrics.channel_trends(_clean(spark, data_dir))
 
 
 def channel_share(spark, data_dir):
+    """Each channel's share of its creation month's requests."""
     return metrics.channel_share(channel_trends(spark, data_dir))
 
 
 def daily_category_volume(spark, data_dir):
+    """Heating requests per creation day."""
     return metrics.daily_category_volume(_clean(spark, data_dir))
 
 
 def slowest_agencies(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """The ten slowest agency and type pairs in the last complete month."""
     return metrics.slowest_agencies(agency_performance(spark, data_dir, config), config.as_of)
 
 
 def backlog_by_agency(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Open backlog of the agencies' qualifying pairs in the last complete month, top ten."""
     return metrics.backlog_by_agency(agency_performance(spark, data_dir, config), config.as_of)
 
 
 def instant_closures(spark, data_dir):
+    """Agency, type and month groups closing requests within a minute of creation."""
     return metrics.instant_closures(_clean(spark, data_dir))
 
 
 def mart_reconciliation(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Whether the agency summary's counts add back to the clean table's, per pair."""
     clean = _clean(spark, data_dir)
     return metrics.mart_reconciliation(metrics.agency_performance(clean, config.as_of), clean)
 
@@ -181,23 +212,28 @@ def mart_reconciliation(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
 # -------------------------------------------------------------- weather
 
 def transpose_parallel_arrays(spark, data_dir):
+    """Every weather payload as one row per position of its arrays."""
     return weather.transpose_parallel_arrays(read_table(spark, data_dir, FETCHES))
 
 
 def daily_series_scan(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Daily temperatures for the configured range from the latest weather fetch."""
     return _series(spark, data_dir, config)
 
 
 def daily_volume_vs_weather(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Daily heating requests beside daily temperatures; quiet days as zero."""
     return weather.daily_volume_vs_weather(_series(spark, data_dir, config),
                                            daily_category_volume(spark, data_dir))
 
 
 def heat_temperature_correlation(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Correlation of daily heating requests with daily mean temperature."""
     return weather.heat_temperature_correlation(daily_volume_vs_weather(spark, data_dir, config))
 
 
 def heat_days_missing_weather(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Heating-request days that have no temperature row."""
     return weather.heat_days_missing_weather(daily_category_volume(spark, data_dir),
                                              _series(spark, data_dir, config))
 
@@ -205,34 +241,42 @@ def heat_days_missing_weather(spark, data_dir, config: RunConfig = DEFAULT_CONFI
 # -------------------------------------------------------------- quality
 
 def duplicate_count(spark, data_dir):
+    """Raw rows beyond the first per request id (a missing id counts as one id)."""
     return quality.duplicate_count(_prepared(spark, data_dir))
 
 
 def bounds_violation_count(spark, data_dir):
+    """Clean requests whose duration is flagged as out of bounds."""
     return quality.bounds_violation_count(_clean(spark, data_dir))
 
 
 def freshness_summary(spark, data_dir):
+    """Latest ingest time and row count of the clean table."""
     return quality.freshness_summary(_clean(spark, data_dir))
 
 
 def quality_report(spark, data_dir):
+    """Duplicates, bounds violations, freshness and row count of the clean table."""
     return quality.quality_report(_clean(spark, data_dir))
 
 
 def row_reconciliation(spark, data_dir):
+    """Row counts at each cleaning stage."""
     return quality.row_reconciliation(_prepared(spark, data_dir))
 
 
 def placeholder_profile(spark, data_dir):
+    """Per cleaned text column: source nulls and placeholders cleaning nulled."""
     return quality.placeholder_profile(_raw(spark, data_dir))
 
 
 def redelivery_profile(spark, data_dir):
+    """Number of requests per count of delivered raw versions."""
     return quality.redelivery_profile(_prepared(spark, data_dir))
 
 
 def status_mismatch_report(spark, data_dir):
+    """Source status text against the presence of a close time."""
     prepared = cleaning.prepare_records(_raw(spark, data_dir), keep_source_status=True)
     return quality.status_mismatch_report(cleaning.latest_per_key(prepared))
 
@@ -240,11 +284,13 @@ def status_mismatch_report(spark, data_dir):
 # ------------------------------------------------------- source checks
 
 def stale_open_tickets(spark, data_dir):
+    """Requests open in the clean table that the source now shows closed."""
     return source_checks.stale_open_tickets(_clean(spark, data_dir),
                                             read_table(spark, data_dir, FEED))
 
 
 def late_entered_requests(spark, data_dir):
+    """Source rows entered more than a day after their creation time."""
     use_utc(spark)
     return source_checks.late_entered_requests(read_table(spark, data_dir, FEED))
 
@@ -265,27 +311,32 @@ def _feed(spark, data_dir) -> DataFrame:
 
 def paged_range_scan(spark, data_dir, since: str = RESCAN_SINCE,
                      config: RunConfig = DEFAULT_CONFIG):
+    """Source rows of a re-scan window with their day range, position and page."""
     return extraction.paged_range_scan(_feed(spark, data_dir), since, config.until,
                                        config.page_size)
 
 
 def incremental_extract(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Bounds, row count and next cursor of the extraction the stored cursor implies."""
     return extraction.incremental_extract(_feed(spark, data_dir),
                                           _extract_plan(spark, data_dir, config))
 
 
 def ingest_run_summary(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Per day range of that extraction: records, pages and the cursor after it."""
     plan = _extract_plan(spark, data_dir, config)
     return extraction.ingest_run_summary(spark, _feed(spark, data_dir), plan.since, plan.until,
                                          config.page_size)
 
 
 def cursor_progress(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """A day-by-day backfill from the configured start, with the cursor after each day."""
     return extraction.ingest_run_summary(spark, _feed(spark, data_dir), config.start_date,
                                          config.until, page_size=None)
 
 
 def extract_by_update_time(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Source rows changed since the cursor minus a look-back, by last-change time."""
     cursor = read_table(spark, data_dir, CURSOR).first()["max_created_date"]
     return extraction.extract_by_update_time(_feed(spark, data_dir), cursor,
                                              config.lookback_days, config.until)
@@ -309,6 +360,7 @@ class Workspace:
 
 
 def landing_write(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Extracted records landed as gzip JSON lines, read back with their file names."""
     ws = Workspace(spark, "landing_write")
     plan = _extract_plan(spark, data_dir, config)
     records = extraction.select_interval(_feed(spark, data_dir), plan.since, plan.until)
@@ -319,6 +371,7 @@ def landing_write(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
 
 
 def ingest_from_source(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Extract, land and commit the cursor; the landed rows read back."""
     ws = Workspace(spark, "ingest_from_source")
     cursor = landing.CursorStore(ws.store, seed=read_table(spark, data_dir, CURSOR))
     landing.ingest_from_source(spark, _feed(spark, data_dir), cursor, ws.landing, config,
@@ -329,12 +382,14 @@ def ingest_from_source(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
 
 
 def refresh_clean_table(spark, data_dir):
+    """Refresh the clean table from the raw table into a fresh store; its rows."""
     ws = Workspace(spark, "refresh_clean_table")
     refresh.refresh_clean_table(spark, _raw(spark, data_dir), ws.store)
     return ws.store.read("clean")
 
 
 def refresh_marts(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Publish the summaries and daily series from the clean rows; row counts."""
     ws = Workspace(spark, "refresh_marts")
     report = refresh.refresh_marts(spark, _clean(spark, data_dir),
                                    read_table(spark, data_dir, FETCHES), ws.store, config)
@@ -342,6 +397,7 @@ def refresh_marts(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
 
 
 def refresh_all(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Clean-table refresh then summaries, into a fresh store; row counts."""
     ws = Workspace(spark, "refresh_all")
     report = refresh.refresh_all(spark, _raw(spark, data_dir),
                                  read_table(spark, data_dir, FETCHES), ws.store, config)
@@ -349,6 +405,7 @@ def refresh_all(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
 
 
 def publish_documented_table(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Catalog descriptions of the published summaries, read back."""
     ws = Workspace(spark, "publish_documented_table")
     refresh.refresh_marts(spark, _clean(spark, data_dir), read_table(spark, data_dir, FETCHES),
                           ws.store, config)
@@ -371,6 +428,7 @@ def end_to_end_refresh(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
 
 
 def stream_latest_state(spark, data_dir):
+    """The raw table streamed into a latest-state table; its rows."""
     ws = Workspace(spark, "stream_latest_state")
     latest_state.stream_latest_state(spark, data_dir, ws.store, ws.checkpoint("latest"),
                                      counts_table=None, file_glob=f"{RAW}.parquet")
@@ -378,6 +436,7 @@ def stream_latest_state(spark, data_dir):
 
 
 def stream_channel_counts(spark, data_dir):
+    """Channel counts maintained over the raw stream; their rows."""
     ws = Workspace(spark, "stream_channel_counts")
     latest_state.stream_latest_state(spark, data_dir, ws.store, ws.checkpoint("latest"),
                                      file_glob=f"{RAW}.parquet")
@@ -401,12 +460,15 @@ def quality_gate(spark, data_dir):
 
 
 def backlog_age_bands(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Open requests per agency, type and age band at the as-of time."""
     return metrics.backlog_age_bands(_clean(spark, data_dir), config.as_of)
 
 
 def resolution_trend(spark, data_dir):
+    """Month-over-month change of median resolution hours per agency and type."""
     return metrics.resolution_trend(metrics.closed_stats_monthly(_clean(spark, data_dir)))
 
 
 def reopened_requests(spark, data_dir):
+    """Requests delivered closed and later delivered open again."""
     return quality.reopened_requests(_prepared(spark, data_dir))
