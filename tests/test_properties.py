@@ -72,3 +72,22 @@ def test_null_safe_upsert_is_idempotent(spark, scratch_root, source_rows):
     assert sorted(map(tuple, s.read("t").collect()), key=repr) == once
     keys = [k for k, _ in once]
     assert len(keys) == len(set(keys))
+
+
+rows_for_ranking = st.lists(
+    st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", None]), st.integers(0, 5)),
+    min_size=1, max_size=60)
+
+
+@SETTINGS
+@given(rows_for_ranking, st.integers(1, 9))
+def test_positions_match_row_number(spark, rows, partitions):
+    from pyspark.sql import Window, functions as F
+    from civicflow.operators.ranking import position_within_groups
+    data = [(g, t, f"id{i:03d}") for i, (g, t) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g string, t long, id string")
+    got = position_within_groups(df, ["g"], ["t", "id"], num_partitions=partitions)
+    expected = df.withColumn("position", F.row_number().over(
+        Window.partitionBy("g").orderBy("t", "id")) - 1)
+    assert sorted(map(tuple, got.collect()), key=repr) == \
+        sorted(map(tuple, expected.collect()), key=repr)
