@@ -206,15 +206,40 @@ def build_clean_table(raw: DataFrame) -> DataFrame:
     return clean_from_prepared(prepare_records(raw))
 
 
+def merge_latest(current: DataFrame | None, versions: DataFrame,
+                 key: str = "complaint_id") -> DataFrame:
+    """Stored latest-state rows updated with new versions of the same columns.
+
+    Only stored rows whose key occurs among the new versions are ranked again
+    with them; the others are copied through.  When the new keys are few,
+    adaptive execution broadcasts them after measuring their size, so the
+    stored state is filtered in one pass instead of being shuffled.
+    """
+    latest = keep_latest(versions, key)
+    if current is None:
+        return latest
+    keys = latest.select(key)
+    untouched = current.join(keys, key, "left_anti")
+    touched = current.join(keys, key, "left_semi")
+    return untouched.unionByName(keep_latest(touched.unionByName(latest), key))
+
+
 def merge_clean(clean: DataFrame, raw: DataFrame) -> DataFrame:
     """The clean table after adding raw versions to those it was built from.
 
     The latest-version order is total, so the latest of (clean rows plus new
     versions) equals the latest over all versions: merging only the new raw
     rows into the current clean table gives the same table as a full rebuild.
+    Untouched clean rows keep their flag and hours, which depend on the row
+    alone.
     """
-    current = clean.select(*PREPARED_COLUMNS)
-    return clean_from_prepared(current.unionByName(prepare_records(raw).select(*PREPARED_COLUMNS)))
+    fresh = prepare_records(raw).select(*PREPARED_COLUMNS).where(F.col("complaint_id").isNotNull())
+    latest = keep_latest(fresh)
+    keys = latest.select("complaint_id")
+    untouched = clean.select(*CLEAN_COLUMNS).join(keys, "complaint_id", "left_anti")
+    touched = clean.select(*PREPARED_COLUMNS).join(keys, "complaint_id", "left_semi")
+    updated = add_resolution_hours(keep_latest(touched.unionByName(latest)))
+    return untouched.unionByName(updated.select(*CLEAN_COLUMNS))
 
 
 def rejected_records(raw: DataFrame) -> DataFrame:

@@ -33,14 +33,6 @@ def raw_stream(spark: SparkSession, raw_path: str, file_glob: str | None = None,
     return reader.parquet(raw_path)
 
 
-def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Latest version per id over the stored state and a batch of prepared rows."""
-    latest = cleaning.keep_latest(batch)
-    if current is None:
-        return latest
-    return cleaning.keep_latest(current.unionByName(latest))
-
-
 def stream_latest_state(spark: SparkSession, raw_path: str, store: TableStore, checkpoint: str,
                         state_table: str = "latest_state",
                         counts_table: str | None = "channel_counts",
@@ -60,7 +52,7 @@ def stream_latest_state(spark: SparkSession, raw_path: str, store: TableStore, c
                   .write.mode("overwrite").parquet(f"{rejects_root}/batch={batch_id}"))
             keyed = batch.where(F.col("complaint_id").isNotNull())
             current = store.read(state_table) if store.exists(state_table) else None
-            store.replace(state_table, merge_latest(current, keyed))
+            store.replace(state_table, cleaning.merge_latest(current, keyed))
         finally:
             batch.unpersist()
         if counts_table:
