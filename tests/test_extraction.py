@@ -53,6 +53,7 @@ def test_plan_resumes_or_restarts():
 
 
 def feed(spark, created):
+    # Source records made up for the test.
     return spark.createDataFrame(
         [(f"row-{i}", str(i), c, None) for i, c in enumerate(created)],
         "row_id string, unique_key string, created_date string, closed_date string")

@@ -12,6 +12,7 @@ from tests.rows import raw_df
 
 
 def records(spark, keys):
+    # Landed records made up for the test.
     return spark.createDataFrame([(str(k), "2026-07-30T10:00:00.000") for k in keys],
                                  "unique_key string, created_date string")
 
@@ -64,3 +65,14 @@ def test_stream_state_equals_batch_dedup_across_batches_and_restart(spark, scrat
     counts = {(r.intake_channel, r.complaint_count) for r in store.read("channel_counts").collect()}
     assert counts == {(r.intake_channel, r.complaint_count)
                       for r in metrics.channel_trends(expected).collect()}
+
+
+def test_stream_rejects_land_once(spark, scratch):
+    folder = os.path.join(scratch, "raw")
+    store = TableStore(spark, os.path.join(scratch, "t"), schema="t_rejects")
+    cp = os.path.join(scratch, "cp")
+    _write_batches(spark, folder, [[{"unique_key": "x1"}, {"unique_key": "1"}], [{"unique_key": None}]])
+    stream_latest_state(spark, folder, store, cp, max_files_per_trigger=1)
+    stream_latest_state(spark, folder, store, cp, max_files_per_trigger=1)
+    assert spark.read.parquet(os.path.join(store.root, "latest_state_rejects")).count() == 2
+    assert store.read("latest_state").count() == 1
