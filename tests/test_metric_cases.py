@@ -127,3 +127,14 @@ def test_weighted_median_labels_missing_boroughs(spark):
     got = {r.borough: (r.weighted_median_hours, r.closed_count)
            for r in metrics.borough_weighted_median(boroughs).collect()}
     assert got == {"Unspecified/Missing": (15.0, 4), "Queens": (None, 0)}
+
+
+def test_heat_days_missing_weather_keeps_null_and_unmatched_days(spark):
+    series = spark.createDataFrame([(dt.date(2026, 7, 1), 1.0, 0.0, 0.5)],
+                                   "date date, temperature_2m_max double, "
+                                   "temperature_2m_min double, temperature_2m_mean double")
+    df = clean_df(spark, {"complaint_id": 1}, {"complaint_id": 2, "created_at": None},
+                  {"complaint_id": 3, "created_at": dt.datetime(2026, 8, 3)})
+    got = {(r.date, r.complaint_count) for r in weather.heat_days_missing_weather(
+        metrics.daily_category_volume(df), series).collect()}
+    assert got == {(None, 1), (dt.date(2026, 8, 3), 1)}
