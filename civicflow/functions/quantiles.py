@@ -29,12 +29,9 @@ def median_hours(hundredths: Column | str) -> Column:
     return hundredths_to_hours(F.round(mid, 0))
 
 
-def p90_hours(hundredths: Column | str) -> Column:
-    """Exact 90th percentile: the smallest value with at least 90% at or below."""
-    name = hundredths if isinstance(hundredths, str) else None
-    if name is None:
-        raise TypeError("p90_hours takes a column name")
-    value = F.expr(f"percentile_disc(0.9) WITHIN GROUP (ORDER BY `{name}`)")
+def p90_hours(hundredths: str) -> Column:
+    """Exact 90th percentile of a named column: the smallest value with at least 90% at or below."""
+    value = F.expr(f"percentile_disc(0.9) WITHIN GROUP (ORDER BY `{hundredths}`)")
     return hundredths_to_hours(F.round(value, 0))
 
 
