@@ -1,19 +1,21 @@
 """Summary tables over the clean request table.
 
-Each summary is one aggregation over the clean table: Spark aggregates
-partially on the map side and shuffles only group-sized partial results, so
-a hot complaint type or agency never reaches a reducer as raw rows.  The
-small aggregated results are then joined or ranked.
+Counts are one aggregation over the clean table, combined map-side before
+the shuffle, so a hot complaint type or agency never reaches a reducer as
+raw rows.  Exact quantiles come from a two-phase computation whose largest
+task is bounded by a group's distinct values (see ``group_quantiles``).  The
+small per-group results are then joined or ranked.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from civicflow.functions.quantiles import (
-    DEFAULT_APPROX_ACCURACY, approx_hours, median_hours, p90_hours,
+from civicflow.functions.quantiles import DEFAULT_APPROX_ACCURACY, approx_hours
+from civicflow.functions.times import (
+    hundredths_to_hours, month_start, timestamp_lit, whole_hours_between,
 )
-from civicflow.functions.times import month_start, timestamp_lit, whole_hours_between
+from civicflow.operators.group_quantiles import exact_quantiles
 from civicflow.schema import HEATING_TYPE, MISSING_BOROUGH_LABEL
 
 PAIR = ("agency", "complaint_type")
@@ -24,47 +26,79 @@ _H100 = "_hours_x100"
 _AGE = "_open_age"
 
 
-def _stat_inputs(clean: DataFrame, as_of: str, *keys: Column | str) -> DataFrame:
-    """Group keys plus resolution hundredths and open age, pruned to what is used."""
+def _stat_inputs(clean: DataFrame, as_of: str | None, *keys: Column | str) -> DataFrame:
+    """Group keys plus resolution hundredths and open age (none without ``as_of``)."""
     is_open = F.col("closed_at").isNull()
+    age = (F.lit(None).cast("bigint") if as_of is None
+           else F.when(is_open, whole_hours_between("created_at", timestamp_lit(as_of))))
     return clean.select(
         *keys, "closed_at",
-        (F.col("response_time_hours") * 100).cast("bigint").alias(_H100),
-        F.when(is_open, whole_hours_between("created_at", timestamp_lit(as_of))).alias(_AGE))
+        (F.col("response_time_hours") * 100).cast("bigint").alias(_H100), age.alias(_AGE))
 
 
-def _median_age(approx: bool, accuracy: int) -> Column:
-    if approx:
-        return F.percentile_approx(_AGE, 0.5, accuracy).cast("decimal(10,2)")
-    return F.percentile(_AGE, F.lit(0.5)).cast("decimal(10,2)")
+def _approx_hours(accuracy: int) -> list[Column]:
+    return [approx_hours(_H100, 0.5, accuracy).alias("median_response_time_hours"),
+            approx_hours(_H100, 0.9, accuracy).alias("p90_response_hours")]
 
 
-def _hours_stats(approx: bool, accuracy: int) -> list[Column]:
-    if approx:
-        return [approx_hours(_H100, 0.5, accuracy).alias("median_response_time_hours"),
-                approx_hours(_H100, 0.9, accuracy).alias("p90_response_hours")]
-    return [median_hours(_H100).alias("median_response_time_hours"),
-            p90_hours(_H100).alias("p90_response_hours")]
+def _approx_age(accuracy: int) -> Column:
+    return F.percentile_approx(_AGE, 0.5, accuracy).cast("decimal(10,2)").alias(
+        "median_open_age_hours")
+
+
+def _exact_grouped(inputs: DataFrame, keys: list[str]) -> DataFrame:
+    """Closed and open counts and exact quantiles per group, in one two-phase pass.
+
+    A closed row contributes its resolution hundredths and an open row its
+    age, tagged by kind, so one per-(group, kind, value) count and one
+    running count give both the counts and every quantile.
+    """
+    is_open = F.col("closed_at").isNull()
+    tagged = inputs.select(
+        *keys, F.when(is_open, F.lit("age")).otherwise(F.lit("hours")).alias("_kind"),
+        F.when(is_open, F.col(_AGE)).otherwise(F.col(_H100)).alias("_value"))
+    q = exact_quantiles(tagged, [*keys, "_kind"], "_value", cluster=keys)
+    hours, age = F.col("_kind") == "hours", F.col("_kind") == "age"
+    median_h = hundredths_to_hours(F.floor((F.col("_lo") + F.col("_hi") + 1) / 2))
+    median_a = ((F.col("_lo") + F.col("_hi")).cast("decimal(20,0)") / F.lit(2)).cast("decimal(10,2)")
+    return q.groupBy(*keys).agg(
+        F.coalesce(F.max(F.when(hours, F.col("_rows"))), F.lit(0)).alias("closed_count"),
+        F.max(F.when(hours, median_h)).alias("median_response_time_hours"),
+        F.max(F.when(hours, hundredths_to_hours(F.col("_p90")))).alias("p90_response_hours"),
+        F.coalesce(F.max(F.when(age, F.col("_rows"))), F.lit(0)).alias("open_count"),
+        F.max(F.when(age, median_a)).alias("median_open_age_hours"))
+
+
+def _grouped(inputs: DataFrame, keys: list[str], approx: bool, accuracy: int) -> DataFrame:
+    """Counts and quantiles per group of ``keys``.
+
+    Exact quantiles come from :func:`exact_quantiles` (two phases, safe for
+    hot groups); approximate ones are mergeable sketches computed in the same
+    aggregation as the counts.
+    """
+    if not approx:
+        return _exact_grouped(inputs, keys)
+    return inputs.groupBy(*keys).agg(
+        F.count("closed_at").alias("closed_count"), *_approx_hours(accuracy),
+        F.count_if(F.col("closed_at").isNull()).alias("open_count"), _approx_age(accuracy))
 
 
 def closed_stats_monthly(clean: DataFrame, approx: bool = False,
                          accuracy: int = DEFAULT_APPROX_ACCURACY) -> DataFrame:
     """Closed count, median and p90 hours per agency, type and closing month."""
-    closed = clean.where(F.col("closed_at").isNotNull()).select(
-        *PAIR, month_start("closed_at").alias("month"),
-        (F.col("response_time_hours") * 100).cast("bigint").alias(_H100))
-    return closed.groupBy(*PAIR, "month").agg(
-        F.count(F.lit(1)).alias("closed_count"), *_hours_stats(approx, accuracy))
+    keys = [*PAIR, "month"]
+    inputs = _stat_inputs(clean.where(F.col("closed_at").isNotNull()), None,
+                          *PAIR, month_start("closed_at").alias("month"))
+    out = _grouped(inputs, keys, approx, accuracy)
+    return out.select(*keys, "closed_count", "median_response_time_hours", "p90_response_hours")
 
 
 def open_backlog_stats(clean: DataFrame, as_of: str, approx: bool = False,
                        accuracy: int = DEFAULT_APPROX_ACCURACY) -> DataFrame:
     """Open count and median open age in hours per agency and type at ``as_of``."""
-    opened = clean.where(F.col("closed_at").isNull()).select(
-        *PAIR, whole_hours_between("created_at", timestamp_lit(as_of)).alias(_AGE))
-    return opened.groupBy(*PAIR).agg(
-        F.count(F.lit(1)).alias("open_count"),
-        _median_age(approx, accuracy).alias("median_open_age_hours"))
+    inputs = _stat_inputs(clean.where(F.col("closed_at").isNull()), as_of, *PAIR)
+    out = _grouped(inputs, list(PAIR), approx, accuracy)
+    return out.select(*PAIR, "open_count", "median_open_age_hours")
 
 
 def agency_performance(clean: DataFrame, as_of: str, approx: bool = False,
@@ -72,18 +106,16 @@ def agency_performance(clean: DataFrame, as_of: str, approx: bool = False,
     """Monthly closed statistics per agency and type, beside the open backlog.
 
     Equivalent to a null-safe full outer join of :func:`closed_stats_monthly`
-    and :func:`open_backlog_stats`, computed in one scan: open requests have
-    no closing month, so grouping by (agency, type, closing month) puts them
-    in the pair's null-month group.  A window over the small aggregated
-    result then repeats each pair's open snapshot on its month rows, and the
-    null-month row survives only for pairs that never closed a request.
+    and :func:`open_backlog_stats`, computed from one projection of the
+    clean table: open requests have no closing month, so grouping by
+    (agency, type, closing month) puts them in the pair's null-month group.
+    A window over the small grouped result then repeats each pair's open
+    snapshot on its month rows, and the null-month row survives only for
+    pairs that never closed a request.
     """
+    keys = [*PAIR, "month"]
     inputs = _stat_inputs(clean, as_of, *PAIR, month_start("closed_at").alias("month"))
-    grouped = inputs.groupBy(*PAIR, "month").agg(
-        F.count("closed_at").alias("closed_count"),
-        *_hours_stats(approx, accuracy),
-        F.count_if(F.col("closed_at").isNull()).alias("open_count"),
-        _median_age(approx, accuracy).alias("median_open_age_hours"))
+    grouped = _grouped(inputs, keys, approx, accuracy)
     pair = Window.partitionBy(*PAIR)
     spread = grouped.withColumns({
         "open_count": F.max("open_count").over(pair),
@@ -97,12 +129,9 @@ def agency_performance(clean: DataFrame, as_of: str, approx: bool = False,
 def borough_metrics(clean: DataFrame, as_of: str, approx: bool = False,
                     accuracy: int = DEFAULT_APPROX_ACCURACY) -> DataFrame:
     """Closed and open counts and quantiles per borough and type, all periods."""
-    inputs = _stat_inputs(clean, as_of, "borough", "complaint_type")
-    return inputs.groupBy("borough", "complaint_type").agg(
-        F.count("closed_at").alias("closed_count"),
-        *_hours_stats(approx, accuracy),
-        F.count_if(F.col("closed_at").isNull()).alias("open_count"),
-        _median_age(approx, accuracy).alias("median_open_age_hours"))
+    keys = ["borough", "complaint_type"]
+    inputs = _stat_inputs(clean, as_of, *keys)
+    return _grouped(inputs, keys, approx, accuracy).select(*keys, *STAT_COLUMNS)
 
 
 def channel_trends(clean: DataFrame) -> DataFrame:
