@@ -17,13 +17,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+# A scan of at most this many splits holds at most this many times
+# spark.sql.files.maxPartitionBytes (about 2 GB by default): small enough to
+# spread with one cheap shuffle.
+SMALL_INPUT_SPLITS = 16
+# Upper bound on the partitions a small input is spread over.
+MAX_SPREAD_PARTITIONS = 256
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
+    """Spread a small scan that yields fewer tasks than the cluster has cores.
 
     A small table stored as one unsplittable file is read by one task, which
-    then does all of the per-row cleaning alone.  A large table already has
-    many splits and is returned unchanged, so this round-robin shuffle only
-    ever moves small inputs.
+    then does all of the per-row cleaning alone.  Only scans of at most
+    ``SMALL_INPUT_SPLITS`` splits are spread, so the round-robin shuffle
+    moves a bounded amount of data; larger tables keep their scan
+    parallelism and are never reshuffled.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -31,15 +40,6 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without the RDD API (Spark Connect) read the input as it is.
         return df
-    return df.repartition(cores) if splits < cores else df
-
-
-def read_raw_json(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read landed JSON-lines files (gzip or plain) with the fixed raw schema.
-
-    All 44 fields are nullable text and nothing is trimmed or converted.  A
-    nested object, such as ``location``, arrives as its JSON text; unknown
-    fields are ignored, absent ones are null, and a line that is not JSON
-    gives a row of nulls.
-    """
-    return spark.read.schema(raw_schema()).option("mode", "PERMISSIVE").json(list(paths))
+    if splits <= SMALL_INPUT_SPLITS and splits < cores:
+        return df.repartition(min(cores, MAX_SPREAD_PARTITIONS))
+    return df
