@@ -1,12 +1,8 @@
-"""Quantile aggregate expressions over integer hundredths of an hour.
+"""Column expressions for sketch-based quantiles of hundredths of an hour.
 
-Hours are aggregated as integer hundredths so the exact median's midpoint is
-an exact half and rounds half up without binary noise.  The exact
-aggregates keep a value->count map per group; because values are hundredths
-of an hour bounded by the five-year duration limit, a group's map holds at
-most a few million entries however many rows the group has, and Spark
-merges partial maps map-side before the shuffle.  The approximate variants
-use the mergeable quantile sketch with bounded memory per group.
+Resolution hours are aggregated as integer hundredths, so a quantile read
+from a sketch converts back to ``decimal(10,2)`` hours exactly.  Exact
+quantiles are computed by the ``operators.group_quantiles`` operator.
 """
 
 from __future__ import annotations
@@ -15,28 +11,13 @@ from pyspark.sql import Column, functions as F
 
 from civicflow.functions.times import hundredths_to_hours
 
-# Relative rank error of the approximate quantiles is 1 / accuracy.
-DEFAULT_APPROX_ACCURACY = 10_000
+# Size parameter of the KLL sketches used by the approximate summaries: rank
+# error about 0.01% of n in practice, well inside a 0.1% bound; groups of
+# fewer values than this are kept exactly.
+DEFAULT_SKETCH_K = 4096
 
 
-def _c(col: Column | str) -> Column:
-    return F.col(col) if isinstance(col, str) else col
-
-
-def median_hours(hundredths: Column | str) -> Column:
-    """Exact median (mean of the two middle values), rounded half up."""
-    mid = F.percentile(_c(hundredths), F.lit(0.5))
-    return hundredths_to_hours(F.round(mid, 0))
-
-
-def p90_hours(hundredths: str) -> Column:
-    """Exact 90th percentile of a named column: the smallest value with at least 90% at or below."""
-    value = F.expr(f"percentile_disc(0.9) WITHIN GROUP (ORDER BY `{hundredths}`)")
-    return hundredths_to_hours(F.round(value, 0))
-
-
-def approx_hours(hundredths: Column | str, fraction: float,
-                 accuracy: int = DEFAULT_APPROX_ACCURACY) -> Column:
-    """An observed value whose rank is within n / accuracy of the exact rank."""
-    value = F.percentile_approx(_c(hundredths), fraction, accuracy)
-    return hundredths_to_hours(value)
+def sketch_hours(sketch: Column, values: Column, fraction: float) -> Column:
+    """Hours at ``fraction`` of a merged KLL sketch of hundredths; null when it saw no value."""
+    return F.when(values > 0, hundredths_to_hours(
+        F.kll_sketch_get_quantile_bigint(sketch, F.lit(fraction))))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from civicflow.functions.quantiles import DEFAULT_APPROX_ACCURACY, approx_hours
+from civicflow.functions.quantiles import DEFAULT_SKETCH_K, sketch_hours
 from civicflow.functions.times import (
     hundredths_to_hours, month_start, timestamp_lit, whole_hours_between,
 )
@@ -32,18 +32,39 @@ def _stat_inputs(clean: DataFrame, as_of: str | None, *keys: Column | str) -> Da
     age = (F.lit(None).cast("bigint") if as_of is None
            else F.when(is_open, whole_hours_between("created_at", timestamp_lit(as_of))))
     return clean.select(
-        *keys, "closed_at",
+        *keys, "complaint_id", "closed_at",
         (F.col("response_time_hours") * 100).cast("bigint").alias(_H100), age.alias(_AGE))
 
 
-def _approx_hours(accuracy: int) -> list[Column]:
-    return [approx_hours(_H100, 0.5, accuracy).alias("median_response_time_hours"),
-            approx_hours(_H100, 0.9, accuracy).alias("p90_response_hours")]
+# Salt buckets of the approximate summaries: a hot group's rows are sketched
+# in this many parts in parallel, and its final merge combines this many sketches.
+SKETCH_SALTS = 64
 
 
-def _approx_age(accuracy: int) -> Column:
-    return F.percentile_approx(_AGE, 0.5, accuracy).cast("decimal(10,2)").alias(
-        "median_open_age_hours")
+def _approx_grouped(inputs: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Counts and KLL-sketch quantiles per group, merged in two levels.
+
+    Sketches are built per (group, salt) - combined map-side, then shuffled
+    by salt so a hot group spreads over ``SKETCH_SALTS`` reducers - and the
+    per-salt sketches are merged per group.  Quantiles are observed values.
+    """
+    is_open = F.col("closed_at").isNull()
+    salted = inputs.withColumn("_salt", F.pmod(F.xxhash64("complaint_id"), F.lit(SKETCH_SALTS)))
+    parts = salted.groupBy(*keys, "_salt").agg(
+        F.count("closed_at").alias("_closed"), F.count_if(is_open).alias("_open"),
+        F.kll_sketch_agg_bigint(_H100, k).alias("_hs"), F.count(_H100).alias("_hn"),
+        F.kll_sketch_agg_bigint(_AGE, k).alias("_as"), F.count(_AGE).alias("_an"))
+    merged = parts.groupBy(*keys).agg(
+        F.sum("_closed").alias("closed_count"), F.sum("_open").alias("open_count"),
+        F.kll_merge_agg_bigint("_hs").alias("_hs"), F.sum("_hn").alias("_hn"),
+        F.kll_merge_agg_bigint("_as").alias("_as"), F.sum("_an").alias("_an"))
+    age = F.when(F.col("_an") > 0, F.kll_sketch_get_quantile_bigint("_as", F.lit(0.5)))
+    return merged.select(
+        *keys, F.col("closed_count").cast("bigint").alias("closed_count"),
+        sketch_hours(F.col("_hs"), F.col("_hn"), 0.5).alias("median_response_time_hours"),
+        sketch_hours(F.col("_hs"), F.col("_hn"), 0.9).alias("p90_response_hours"),
+        F.col("open_count").cast("bigint").alias("open_count"),
+        age.cast("decimal(10,2)").alias("median_open_age_hours"))
 
 
 def _exact_grouped(inputs: DataFrame, keys: list[str]) -> DataFrame:
@@ -69,40 +90,36 @@ def _exact_grouped(inputs: DataFrame, keys: list[str]) -> DataFrame:
         F.max(F.when(age, median_a)).alias("median_open_age_hours"))
 
 
-def _grouped(inputs: DataFrame, keys: list[str], approx: bool, accuracy: int) -> DataFrame:
+def _grouped(inputs: DataFrame, keys: list[str], approx: bool, k: int) -> DataFrame:
     """Counts and quantiles per group of ``keys``.
 
-    Exact quantiles come from :func:`exact_quantiles` (two phases, safe for
-    hot groups); approximate ones are mergeable sketches computed in the same
-    aggregation as the counts.
+    Exact quantiles come from :func:`exact_quantiles` (two phases, bounded by
+    distinct values); approximate ones from salted, two-level KLL sketches
+    (bounded memory per group whatever its values).
     """
-    if not approx:
-        return _exact_grouped(inputs, keys)
-    return inputs.groupBy(*keys).agg(
-        F.count("closed_at").alias("closed_count"), *_approx_hours(accuracy),
-        F.count_if(F.col("closed_at").isNull()).alias("open_count"), _approx_age(accuracy))
+    return _approx_grouped(inputs, keys, k) if approx else _exact_grouped(inputs, keys)
 
 
 def closed_stats_monthly(clean: DataFrame, approx: bool = False,
-                         accuracy: int = DEFAULT_APPROX_ACCURACY) -> DataFrame:
+                         k: int = DEFAULT_SKETCH_K) -> DataFrame:
     """Closed count, median and p90 hours per agency, type and closing month."""
     keys = [*PAIR, "month"]
     inputs = _stat_inputs(clean.where(F.col("closed_at").isNotNull()), None,
                           *PAIR, month_start("closed_at").alias("month"))
-    out = _grouped(inputs, keys, approx, accuracy)
+    out = _grouped(inputs, keys, approx, k)
     return out.select(*keys, "closed_count", "median_response_time_hours", "p90_response_hours")
 
 
 def open_backlog_stats(clean: DataFrame, as_of: str, approx: bool = False,
-                       accuracy: int = DEFAULT_APPROX_ACCURACY) -> DataFrame:
+                       k: int = DEFAULT_SKETCH_K) -> DataFrame:
     """Open count and median open age in hours per agency and type at ``as_of``."""
     inputs = _stat_inputs(clean.where(F.col("closed_at").isNull()), as_of, *PAIR)
-    out = _grouped(inputs, list(PAIR), approx, accuracy)
+    out = _grouped(inputs, list(PAIR), approx, k)
     return out.select(*PAIR, "open_count", "median_open_age_hours")
 
 
 def agency_performance(clean: DataFrame, as_of: str, approx: bool = False,
-                       accuracy: int = DEFAULT_APPROX_ACCURACY) -> DataFrame:
+                       k: int = DEFAULT_SKETCH_K) -> DataFrame:
     """Monthly closed statistics per agency and type, beside the open backlog.
 
     Equivalent to a null-safe full outer join of :func:`closed_stats_monthly`
@@ -115,7 +132,7 @@ def agency_performance(clean: DataFrame, as_of: str, approx: bool = False,
     """
     keys = [*PAIR, "month"]
     inputs = _stat_inputs(clean, as_of, *PAIR, month_start("closed_at").alias("month"))
-    grouped = _grouped(inputs, keys, approx, accuracy)
+    grouped = _grouped(inputs, keys, approx, k)
     pair = Window.partitionBy(*PAIR)
     spread = grouped.withColumns({
         "open_count": F.max("open_count").over(pair),
@@ -127,11 +144,11 @@ def agency_performance(clean: DataFrame, as_of: str, approx: bool = False,
 
 
 def borough_metrics(clean: DataFrame, as_of: str, approx: bool = False,
-                    accuracy: int = DEFAULT_APPROX_ACCURACY) -> DataFrame:
+                    k: int = DEFAULT_SKETCH_K) -> DataFrame:
     """Closed and open counts and quantiles per borough and type, all periods."""
     keys = ["borough", "complaint_type"]
     inputs = _stat_inputs(clean, as_of, *keys)
-    return _grouped(inputs, keys, approx, accuracy).select(*keys, *STAT_COLUMNS)
+    return _grouped(inputs, keys, approx, k).select(*keys, *STAT_COLUMNS)
 
 
 def channel_trends(clean: DataFrame) -> DataFrame:

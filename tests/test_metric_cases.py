@@ -138,3 +138,40 @@ def test_heat_days_missing_weather_keeps_null_and_unmatched_days(spark):
     got = {(r.date, r.complaint_count) for r in weather.heat_days_missing_weather(
         metrics.daily_category_volume(df), series).collect()}
     assert got == {(None, 1), (dt.date(2026, 8, 3), 1)}
+
+
+def _rank_ok(values, got, fraction):
+    import bisect
+    if not values:
+        return got is None
+    n = len(values)
+    lo, hi = bisect.bisect_left(values, got), bisect.bisect_right(values, got)
+    target, slack = fraction * n, max(1.0, 0.001 * n)
+    return lo < hi and lo - slack <= target <= hi + slack
+
+
+def test_approximate_borough_metrics_stay_within_rank_bounds(spark, data_root):
+    import os
+    from collections import defaultdict
+    from civicflow.operators import cleaning
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.01", "request_versions.parquet"))
+    clean = cleaning.build_clean_table(raw)
+    hours, ages = defaultdict(list), defaultdict(list)
+    age = cleaning.open_age_hours(AS_OF).alias("age")
+    for r in clean.select("borough", "complaint_type", "closed_at", "response_time_hours", age).collect():
+        key = (r.borough, r.complaint_type)
+        if r.closed_at is not None and r.response_time_hours is not None:
+            hours[key].append(r.response_time_hours)
+        if r.closed_at is None and r.age is not None:
+            ages[key].append(Decimal(r.age))
+    exact = {(r.borough, r.complaint_type): r for r in metrics.borough_metrics(clean, AS_OF).collect()}
+    approx = {(r.borough, r.complaint_type): r
+              for r in metrics.borough_metrics(clean, AS_OF, approx=True).collect()}
+    assert exact.keys() == approx.keys()
+    for key, r in approx.items():
+        e = exact[key]
+        assert (r.closed_count, r.open_count) == (e.closed_count, e.open_count)
+        h, a = sorted(hours[key]), sorted(ages[key])
+        assert _rank_ok(h, r.median_response_time_hours, 0.5)
+        assert _rank_ok(h, r.p90_response_hours, 0.9)
+        assert _rank_ok(a, r.median_open_age_hours, 0.5)
