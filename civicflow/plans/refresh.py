@@ -12,6 +12,7 @@ tables, and only the quality log grows.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
@@ -137,13 +138,21 @@ def refresh_marts(spark: SparkSession, clean: DataFrame, fetches: DataFrame, sto
     store.replace("daily_series", series)
     _describe(store, "daily_series")
     stored_series = store.read("daily_series")
-    for name, df in compute_marts(clean, stored_series, config).items():
+
+    def publish(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         if prune:
             store.replace(name, df)
         else:
             store.upsert(name, df, SUMMARY_GRAIN[name], null_safe=True)
         _describe(store, name)
-        report.tables[name] = store.read(name).count()
+        return name, store.read(name).count()
+
+    # The summaries are independent, so their jobs run side by side; each
+    # table still commits and is described on its own.
+    marts = compute_marts(clean, stored_series, config)
+    with ThreadPoolExecutor(max_workers=len(marts)) as pool:
+        report.tables.update(dict(pool.map(publish, marts.items())))
     report.tables["daily_series"] = stored_series.count()
     return report
 
