@@ -2,7 +2,7 @@
 
 The checks stay lazy DataFrames so a caller can fuse them into one scan,
 log them and only then act; :func:`enforce_quality_gate` is the one place
-that brings a row to the driver, and that row is a handful of counts.
+that brings a row to the Spark driver, and that row is a handful of counts.
 """
 
 from __future__ import annotations
