@@ -91,3 +91,29 @@ def test_positions_match_row_number(spark, rows, partitions):
         Window.partitionBy("g").orderBy("t", "id")) - 1)
     assert sorted(map(tuple, got.collect()), key=repr) == \
         sorted(map(tuple, expected.collect()), key=repr)
+
+
+quantile_rows = st.lists(
+    st.tuples(st.sampled_from(["hot", "hot", "a", None]),
+              st.one_of(st.none(), st.integers(0, 40))), min_size=1, max_size=80)
+
+
+@SETTINGS
+@given(quantile_rows)
+def test_exact_quantiles_match_brute_force(spark, rows):
+    from collections import defaultdict
+    from civicflow.operators.group_quantiles import exact_quantiles
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {r.g: (r._rows, r._lo, r._hi, r._p90) for r in exact_quantiles(df, ["g"], "v").collect()}
+    groups = defaultdict(list)
+    for g, v in rows:
+        groups[g].append(v)
+    expected = {}
+    for g, vs in groups.items():
+        xs = sorted(v for v in vs if v is not None)
+        n = len(xs)
+        if n == 0:
+            expected[g] = (len(vs), None, None, None)
+        else:
+            expected[g] = (len(vs), xs[(n + 1) // 2 - 1], xs[n // 2], xs[(9 * n + 9) // 10 - 1])
+    assert got == expected
