@@ -79,8 +79,6 @@ def refresh_clean_table(spark: SparkSession, raw: DataFrame, store: TableStore,
     observed = raw.observe(
         seen, F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(to_bigint_strict(clean_text("unique_key")).isNull()).alias("rejected_rows"))
-    store.replace("rejects", cleaning.rejected_records(observed))
-    counts = seen.get
 
     staged_path = f"{store.root}/_staging/clean/{new_run_id()}"
     if incremental and store.exists("clean"):
@@ -90,7 +88,14 @@ def refresh_clean_table(spark: SparkSession, raw: DataFrame, store: TableStore,
         candidate = cleaning.merge_clean(current, fresh)
     else:
         candidate = cleaning.build_clean_table(raw)
-    candidate.write.parquet(staged_path)
+
+    # The rejects and the staged clean result are independent writes.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        rejects = pool.submit(store.replace, "rejects", cleaning.rejected_records(observed))
+        staging = pool.submit(candidate.write.parquet, staged_path)
+        rejects.result()
+        staging.result()
+    counts = seen.get
     staged = spark.read.parquet(staged_path)
 
     checks = quality.quality_gate(staged).first().asDict()
