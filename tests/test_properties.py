@@ -117,3 +117,14 @@ def test_exact_quantiles_match_brute_force(spark, rows):
         else:
             expected[g] = (len(vs), xs[(n + 1) // 2 - 1], xs[n // 2], xs[(9 * n + 9) // 10 - 1])
     assert got == expected
+
+
+@SETTINGS
+@given(versions, versions)
+def test_merging_batches_equals_one_deduplication(spark, first, second):
+    earlier = cleaning.prepare_records(raw_df(spark, *first)).where("complaint_id IS NOT NULL")
+    later = cleaning.prepare_records(raw_df(spark, *second)).where("complaint_id IS NOT NULL")
+    merged = cleaning.merge_latest(cleaning.merge_latest(None, earlier), later)
+    together = cleaning.keep_latest(earlier.unionByName(later))
+    assert sorted(map(tuple, merged.collect()), key=repr) == \
+        sorted(map(tuple, together.collect()), key=repr)
