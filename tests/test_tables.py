@@ -114,14 +114,18 @@ def test_end_to_end_rerun_only_appends_a_log_row(spark, scratch, data_root):
         assert sorted(map(tuple, s.read(name).collect()), key=repr) == rows_before, name
 
 
-def test_incremental_refresh_equals_full_rebuild(spark, scratch, data_root):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_incremental_refresh_equals_full_rebuild(spark, scratch, data_root, folder):
     from pyspark.sql import functions as F
-    raw = spark.read.parquet(os.path.join(data_root, "sf0.01", "request_versions.parquet"))
+    data = os.path.join(data_root, folder)
+    if not os.path.isdir(data):
+        data = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
+    raw = spark.read.parquet(os.path.join(data, "request_versions.parquet"))
     cut = F.col("_ingested_at") < F.lit("2026-03-01").cast("timestamp")
-    s = store(spark, scratch, "incremental")
+    s = store(spark, scratch, f"incremental_{folder.replace('.', '_')}")
     refresh.refresh_clean_table(spark, raw.where(cut), s)
     report = refresh.refresh_clean_table(spark, raw, s, incremental=True)
-    full = store(spark, scratch, "full")
+    full = store(spark, scratch, f"full_{folder.replace('.', '_')}")
     refresh.refresh_clean_table(spark, raw, full)
     assert sorted(map(tuple, s.read("clean").collect()), key=repr) == \
         sorted(map(tuple, full.read("clean").collect()), key=repr)
