@@ -76,3 +76,18 @@ def test_stream_rejects_land_once(spark, scratch):
     stream_latest_state(spark, folder, store, cp, max_files_per_trigger=1)
     assert spark.read.parquet(os.path.join(store.root, "latest_state_rejects")).count() == 2
     assert store.read("latest_state").count() == 1
+
+
+def test_stream_over_odd_tables_equals_batch_dedup(spark, scratch, data_root):
+    data = os.path.join(data_root, "odd")
+    if not os.path.isdir(data):
+        data = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    store = TableStore(spark, os.path.join(scratch, "t"), schema="t_stream_odd")
+    stream_latest_state(spark, data, store, os.path.join(scratch, "cp"),
+                        file_glob="request_versions.parquet")
+    raw = spark.read.parquet(os.path.join(data, "request_versions.parquet"))
+    expected = cleaning.latest_per_key(cleaning.prepare_records(raw))
+    assert sorted(map(tuple, store.read("latest_state").collect()), key=repr) == \
+        sorted(map(tuple, expected.collect()), key=repr)
+    counts = sorted(map(tuple, store.read("channel_counts").collect()), key=repr)
+    assert counts == sorted(map(tuple, metrics.channel_trends(expected).collect()), key=repr)
