@@ -24,12 +24,14 @@ from civicflow.sources.raw import read_table
 
 
 def job_names() -> list[str]:
+    """Names of the jobs in :mod:`civicflow.plans.jobs`."""
     return sorted(n for n, f in vars(jobs).items()
                   if inspect.isfunction(f) and f.__module__ == jobs.__name__
                   and not n.startswith("_"))
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen command."""
     parser = argparse.ArgumentParser(prog="civicflow")
     parser.add_argument("--master", help="Spark master, for example local[*]")
     commands = parser.add_subparsers(dest="command", required=True)

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class RunConfig:
+    """Settings of one refresh run; see the module description."""
+
     # Configured start of extraction; a change of it restarts the cursor.
     start_date: str = "2025-10-01T00:00:00"
     # Instant the snapshot describes: open ages are measured to it, and

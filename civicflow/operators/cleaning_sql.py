@@ -34,10 +34,12 @@ def title(x: str) -> str:
 
 
 def strict_bigint(x: str) -> str:
+    """Optional sign and digits as a 64-bit integer, else null."""
     return f"(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN try_cast({x} AS BIGINT) END)"
 
 
 def local_time(x: str) -> str:
+    """ISO local date-time (or bare date) text as a timestamp, else null."""
     pattern = r"\d{4}-\d{2}-\d{2}([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?"
     return f"(CASE WHEN regexp_full_match({x}, '{pattern}') THEN try_cast({x} AS TIMESTAMP) END)"
 

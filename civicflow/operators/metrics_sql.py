@@ -12,24 +12,28 @@ from civicflow.operators.cleaning_sql import CLEAN_CTE, OPEN_AGE
 
 
 def median_hours(lst: str) -> str:
+    """Median of a sorted list of hundredths, half up, as decimal hours."""
     n = f"len({lst})"
     return (f"CASE WHEN {n} > 0 THEN CAST(CAST(({lst}[({n} + 1) // 2] + {lst}[{n} // 2 + 1] + 1) // 2 "
             f"AS DECIMAL(12,0)) * 0.01 AS DECIMAL(10,2)) END")
 
 
 def p90_hours(lst: str) -> str:
+    """Value at sorted position ceil(0.9 n) of a list of hundredths, as decimal hours."""
     n = f"len({lst})"
     return (f"CASE WHEN {n} > 0 THEN CAST(CAST({lst}[(9 * {n} + 9) // 10] AS DECIMAL(12,0)) * 0.01 "
             f"AS DECIMAL(10,2)) END")
 
 
 def median_age(lst: str) -> str:
+    """Median of a sorted list of whole-hour ages, as decimal hours."""
     n = f"len({lst})"
     return (f"CASE WHEN {n} > 0 THEN CAST(CAST({lst}[({n} + 1) // 2] + {lst}[{n} // 2 + 1] "
             f"AS DECIMAL(18,0)) * 0.5 AS DECIMAL(10,2)) END")
 
 
 def sorted_list(x: str) -> str:
+    """Aggregate: the sorted list of the non-null values."""
     return f"list_sort(list({x}) FILTER (WHERE {x} IS NOT NULL))"
 
 

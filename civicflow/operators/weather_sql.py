@@ -40,6 +40,7 @@ DAILY_SERIES_SCAN_SQL = f"WITH {SERIES_CTE} SELECT * FROM series"
 
 
 def round2(x: str) -> str:
+    """A double rounded half up to two places as written in decimal."""
     return f"CAST(round(CAST({x} AS DECIMAL(18,6)), 2) AS DOUBLE)"
 
 

@@ -356,6 +356,7 @@ class Workspace:
         self.raw = f"{self.root}/raw"
 
     def checkpoint(self, name: str) -> str:
+        """Checkpoint folder of one stream of this run."""
         return f"{self.root}/checkpoints/{name}"
 
 

@@ -41,6 +41,7 @@ class RefreshReport:
     checks: dict = field(default_factory=dict)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """Table names and row counts as a small DataFrame."""
         return spark.createDataFrame(list(self.tables.items()),
                                      "table_name string, row_count bigint")
 

@@ -24,14 +24,17 @@ class DuplicateKeyError(ValueError):
 
 
 def quote_identifier(name: str) -> str:
+    """A SQL identifier in backquotes, inner backquotes doubled."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def quote_text(text: str) -> str:
+    """A SQL string literal with backslashes and quotes escaped."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def new_run_id() -> str:
+    """A unique, time-ordered id for one run's folders."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return f"{stamp}_{uuid.uuid4().hex[:8]}"
 
@@ -56,15 +59,19 @@ class TableStore:
 
     # ------------------------------------------------------------ naming
     def ident(self, name: str) -> str:
+        """Quoted ``schema.table`` name."""
         return f"{quote_identifier(self.schema)}.{quote_identifier(name)}"
 
     def exists(self, name: str) -> bool:
+        """Whether the table is registered in the catalog."""
         return self.spark.catalog.tableExists(f"{self.schema}.{name}")
 
     def read(self, name: str) -> DataFrame:
+        """The table's current snapshot."""
         return self.spark.read.table(self.ident(name))
 
     def location(self, name: str) -> str:
+        """Folder of the table's current snapshot."""
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.ident(name)}").collect()
         return next(r["data_type"] for r in rows if r["col_name"] == "Location")
 

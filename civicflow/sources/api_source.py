@@ -40,6 +40,8 @@ SYSTEM_FIELDS = ("row_id", "row_created_at", "row_updated_at")
 
 @dataclass
 class TimeRange(InputPartition):
+    """One ``(start, end]`` range, read by one task."""
+
     start: str
     end: str
 
@@ -60,11 +62,14 @@ def time_ranges(since: str, until: str, range_hours: int = 24) -> list[tuple[str
 
 
 def load_function(path: str):
+    """The callable named ``"module:function"``."""
     module, _, name = path.partition(":")
     return getattr(importlib.import_module(module), name)
 
 
 class RequestApiReader(DataSourceReader):
+    """Plans one partition per time range and pages through each on an executor."""
+
     def __init__(self, options, schema):
         self.since = options["since"]
         self.until = options["until"]
@@ -75,9 +80,11 @@ class RequestApiReader(DataSourceReader):
         self.fields = [f.name for f in schema.fields]
 
     def partitions(self):
+        """One input partition per time range of ``(since, until]``."""
         return [TimeRange(s, e) for s, e in time_ranges(self.since, self.until, self.range_hours)]
 
     def read(self, partition: TimeRange) -> Iterator[tuple]:
+        """Rows of one range, page after page, until a short page."""
         fetch = load_function(self.fetch)
         if self.fetch_arg is not None:
             fetch = fetch(self.fetch_arg)
@@ -107,12 +114,15 @@ class RequestApiSource(DataSource):
 
     @classmethod
     def name(cls) -> str:
+        """Format name for ``spark.read.format``."""
         return "civicflow_requests"
 
     def schema(self) -> str:
+        """System fields and the 44 request fields, all text."""
         return ", ".join(f"{f} string" for f in (*SYSTEM_FIELDS, *RAW_FIELDS))
 
     def reader(self, schema):
+        """The batch reader for these options."""
         return RequestApiReader(self.options, schema)
 
 
