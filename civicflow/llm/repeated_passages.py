@@ -211,28 +211,36 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block_bytes: int
 
     def candidates(block: pa.Table, shared: pa.Table) -> pa.Table:
         known = np.sort(opened(shared)[0])
-        names, least = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for rows, doc, hashes, _ in rows_of(block):
+
+        def keep(hashes, inside):
+            inside[inside] = held(known, representatives(hashes, window)[inside])
+            return inside
+        found = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+        for rows, doc, hashes, _ in rows_of(block.sort_by("doc_id")):
             inside = spans_text(rows, window)
             inside[inside] = held(known, representatives(hashes, window)[inside])
-            own, ids = window_hashes(hashes, window)[inside], doc[:len(inside)][inside]
-            names, least = least_ids(np.concatenate([names, own]), np.concatenate([least, ids]))
-        return letters(block["block"][0].as_py() if len(block) else 0, blocks, names, least)
+            found.append((window_hashes(hashes, window)[inside], doc[:len(inside)][inside]))
+        names, ids = map(np.concatenate, zip(*found))
+        names, first = np.unique(names, return_index=True)  # of several the first, with the smallest id
+        return letters(block["block"][0].as_py() if len(block) else 0, blocks, names, ids[first])
 
     def cleaned(block: pa.Table, earlier: pa.Table) -> pa.Table:
-        names, least = opened(earlier)
-        for rows, doc, hashes, _ in rows_of(block):
-            inside = spans_text(rows, window)
-            names, least = least_ids(np.concatenate([names, window_hashes(hashes, window)[inside]]),
-                                     np.concatenate([least, doc[:len(inside)][inside]]))
-        texts, removed, sizes = [], [], []
-        for rows, doc, hashes, group in rows_of(block):
-            inside = spans_text(rows, window)
-            at = np.flatnonzero(inside)
-            repeats = at[least[np.searchsorted(names, window_hashes(hashes, window)[at])] < doc[at]]
+        block = block.sort_by("doc_id")
+        slices = list(rows_of(block))
+        inside = [spans_text(rows, window) for rows, *_ in slices]
+        # Copies in other blocks come first: they are told only where they have smaller ids.
+        other, ids = opened(earlier)
+        names = np.concatenate([other, *[window_hashes(s[2], window)[i] for s, i in zip(slices, inside)]])
+        ids = np.concatenate([ids, *[s[1][:len(i)][i] for s, i in zip(slices, inside)]])
+        _, first, place = np.unique(names, return_index=True, return_inverse=True)
+        repeated = (ids[first][place] < ids)[len(other):]
+        texts, removed, sizes, done = [], [], [], 0
+        for (rows, _, _, group), within in zip(slices, inside):
+            at = np.flatnonzero(within)
+            repeats, done = at[repeated[done:done + len(at)]], done + len(at)
             cover = np.zeros(len(rows) + 1, np.int64)
-            np.add.at(cover, repeats, 1)
-            np.add.at(cover, repeats + window, -1)
+            cover[repeats] += 1
+            cover[repeats + window] -= 1
             covered = cover[:-1].cumsum() > 0
             cuts = np.flatnonzero(np.diff(rows)) + 1
             for text, gone in zip(group, np.split(covered, cuts)):

@@ -92,7 +92,7 @@ def gray_rank(code):
     return code.bitwiseXOR(F.lit(-2**63))
 
 
-def link_fingerprints(codes: DataFrame, max_bits: int = 2, block_codes: int = 16384) -> DataFrame:
+def link_fingerprints(codes: DataFrame, max_bits: int = 2, block_codes: int = 65536) -> DataFrame:
     """Links ``(a, b)`` that connect all codes within ``max_bits`` of each other.
 
     ``codes`` has distinct bigint codes in ``code``.  Within a block the links
