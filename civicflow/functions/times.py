@@ -13,8 +13,8 @@ from pyspark.sql import Column, functions as F
 
 # ISO-8601 local date-time without zone (date, 'T' or space, time, up to six
 # fraction digits), or a bare date.
-_LOCAL_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?$"
-_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+_LOCAL_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?\z"
+_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 
 _MICROS_PER_HOUR = 3_600_000_000
 

@@ -76,12 +76,12 @@ def heat_temperature_correlation(comparison: DataFrame,
     count = F.col("complaint_count").cast("double")
     stats = rows.agg(
         F.count(F.lit(1)).alias("days"),
-        F.corr(count, F.col(temperature)).alias("_r"),
-        F.var_pop(count).alias("_vc"),
-        F.var_pop(temperature).alias("_vt"))
+        F.covar_pop(count, F.col(temperature)).alias("_covariance"),
+        (F.stddev_pop(count) * F.stddev_pop(temperature)).alias("_spread"),
+        ((F.min(count) < F.max(count)) & (F.min(temperature) < F.max(temperature))).alias("_varies"))
     return stats.select(
         "days",
-        F.when((F.col("days") >= 2) & (F.col("_vc") > 0) & (F.col("_vt") > 0), F.col("_r"))
+        F.when((F.col("days") >= 2) & F.col("_varies"), F.try_divide("_covariance", "_spread"))
          .alias("correlation"))
 
 

@@ -428,19 +428,23 @@ def end_to_end_refresh(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
     return report.to_frame(spark)
 
 
+def _raw_files(data_dir: str) -> str:
+    """The raw table as a path that a file stream accepts, be it one file or a folder of files."""
+    return f"{data_dir}/{RAW}.parque[t]"
+
+
 def stream_latest_state(spark, data_dir):
     """The raw table streamed into a latest-state table; its rows."""
     ws = Workspace(spark, "stream_latest_state")
-    latest_state.stream_latest_state(spark, data_dir, ws.store, ws.checkpoint("latest"),
-                                     counts_table=None, file_glob=f"{RAW}.parquet")
+    latest_state.stream_latest_state(spark, _raw_files(data_dir), ws.store, ws.checkpoint("latest"),
+                                     counts_table=None)
     return ws.store.read("latest_state")
 
 
 def stream_channel_counts(spark, data_dir):
     """Channel counts maintained over the raw stream; their rows."""
     ws = Workspace(spark, "stream_channel_counts")
-    latest_state.stream_latest_state(spark, data_dir, ws.store, ws.checkpoint("latest"),
-                                     file_glob=f"{RAW}.parquet")
+    latest_state.stream_latest_state(spark, _raw_files(data_dir), ws.store, ws.checkpoint("latest"))
     return ws.store.read("channel_counts")
 
 

@@ -24,7 +24,7 @@ from civicflow.plans.descriptions import (
     COLUMN_DESCRIPTIONS, SUMMARY_GRAIN, SUMMARY_TABLES, TABLE_DESCRIPTIONS,
 )
 from civicflow.plans.tables import TableStore, new_run_id
-from civicflow.schema import INGESTED_AT
+from civicflow.schema import INGESTED_AT, raw_table_schema
 from civicflow.session import use_utc
 from civicflow.sources import landing
 from civicflow.streaming.ingest import stream_landed_files
@@ -53,7 +53,7 @@ def _describe(store: TableStore, name: str) -> None:
 
 def log_quality(store: TableStore, checks: dict, run_at: dt.datetime | None = None) -> None:
     """Append one immutable check row, stamped with the run time in UTC."""
-    run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_at = run_at or dt.datetime.now(dt.timezone.utc)
     row = (run_at, checks["duplicate_count"], checks["bounds_violation_count"],
            checks["latest_ingested_at"], checks["total_rows"])
     store.append("quality_log", store.spark.createDataFrame([row], QUALITY_LOG_SCHEMA))
@@ -190,7 +190,7 @@ def end_to_end(spark: SparkSession, source, cursor, landing_root: str, raw_path:
     landing.ingest_from_source(spark, source, cursor, landing_root, config,
                                days_per_commit=config.days_per_commit)
     stream_landed_files(spark, landing_root, raw_path, raw_checkpoint)
-    raw = spark.read.parquet(raw_path)
+    raw = spark.read.schema(raw_table_schema()).parquet(raw_path)
     if existing_raw is not None:
         raw = existing_raw.unionByName(raw)
     report = refresh_all(spark, raw, fetches, store, config)

@@ -63,8 +63,13 @@ def day_range_of(instant: Column, since: str, until: str) -> tuple[Column, Colum
 
 def select_interval(source: DataFrame, since: str, until: str,
                     created: str = "created_date") -> DataFrame:
-    """Source rows created in ``(since, until]``, with ``_created`` parsed."""
-    return (source.withColumn("_created", parse_local_time(created))
+    """Source rows created in ``(since, until]``, with ``_created`` parsed.
+
+    Times start with the date, so comparing the text with the two dates drops
+    no row, and the scan can skip data by it.
+    """
+    dates = (F.col(created) >= since[:10]) & (F.col(created) <= until[:10] + "~")
+    return (source.where(dates).withColumn("_created", parse_local_time(created))
                   .where(in_interval(F.col("_created"), since, until)))
 
 

@@ -51,7 +51,7 @@ class CursorStore:
     def commit(self, max_created_date: str, start_date: str, sequence: int = 0) -> None:
         """Append one commit; earlier commits stay as history."""
         row = self.store.spark.createDataFrame(
-            [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sequence,
+            [(dt.datetime.now(dt.timezone.utc), sequence,
               max_created_date, start_date)],
             "committed_at timestamp, sequence bigint, max_created_date string, start_date string")
         self.store.append(self.table, row.coalesce(1))
@@ -74,7 +74,7 @@ def land_records(records: DataFrame, landing_root: str, ingest_date: str,
 
 def read_landed(spark: SparkSession, landing_root: str, schema) -> DataFrame:
     """Landed records with their ingest date and file base name."""
-    return (spark.read.schema(schema).json(f"{landing_root.rstrip('/')}/ingest_date=*")
+    return (spark.read.schema(schema).option("recursiveFileLookup", "true").json(landing_root)
                  .withColumn("ingest_date",
                              F.regexp_extract(F.col("_metadata.file_path"),
                                               r"ingest_date=(\d{4}-\d{2}-\d{2})", 1).cast("date"))
@@ -103,12 +103,13 @@ def ingest_from_source(spark: SparkSession, source, cursor: CursorStore,
         bounds = [(plan.since, plan.until)]
     else:
         ranges = extraction.day_ranges(spark, plan.since, plan.until)
-        ends = [r["chunk_end"] for r in ranges.orderBy("chunk_end").collect()]
+        # Text, because collected timestamps shift to the time zone of this process.
+        ends = [r["end"].replace(" ", "T") for r in ranges.orderBy("chunk_end").select(
+            F.col("chunk_end").cast("string").alias("end")).collect()]
         cuts = ends[days_per_commit - 1::days_per_commit]
         if ends and (not cuts or cuts[-1] != ends[-1]):
             cuts.append(ends[-1])
-        texts = [c.isoformat(sep="T") for c in cuts]
-        bounds = list(zip([plan.since] + texts[:-1], texts))
+        bounds = list(zip([plan.since] + cuts[:-1], cuts)) or [(plan.since, plan.until)]
     for number, (since, until) in enumerate(bounds):
         records = source(since, until) if callable(source) else source
         rows = extraction.select_interval(records, since, until)
