@@ -23,15 +23,15 @@ def test_select_rename_keeps_fifteen_columns(spark):
 
 
 def test_whitespace_collapses_and_edge_tab_vanishes(spark):
-    df = raw_df(spark, {"descriptor": "\tENTIRE \n\n BUILDING\x0b", "agency_name": "a b"})
+    df = raw_df(spark, {"descriptor": "\tBin \n\n left  full\x0b", "agency_name": "a b"})
     row = one(cleaning.cleaned_text_columns(df, "collapse"))
-    assert row.description == "ENTIRE BUILDING"
+    assert row.description == "Bin left full"
     assert row.agency_name == "a b"
 
 
 def test_time_text_is_left_alone_by_text_cleaning(spark):
-    row = one(cleaning.cleaned_text_columns(raw_df(spark, {"created_date": "  garbage  "}), "collapse"))
-    assert row.created_at == "  garbage  "
+    row = one(cleaning.cleaned_text_columns(raw_df(spark, {"created_date": " next  Tuesday "}), "collapse"))
+    assert row.created_at == " next  Tuesday "
 
 
 def test_placeholders_become_null_but_words_containing_them_do_not(spark):
@@ -42,13 +42,13 @@ def test_placeholders_become_null_but_words_containing_them_do_not(spark):
     assert row.incident_address == "Unknown Street"
 
 
-def test_case_normalisation(spark):
-    df = raw_df(spark, {"agency": "hpd", "borough": "BROOKLYN", "city": "new york",
-                        "open_data_channel_type": "mc-DONALD online", "complaint_type": "heat"})
-    row = one(cleaning.cleaned_text_columns(df, "case"))
-    assert (row.agency, row.borough, row.city) == ("HPD", "Brooklyn", "New York")
-    assert row.intake_channel == "Mc-donald Online"
-    assert row.complaint_type == "heat"
+def test_case_rules_differ_by_column(spark):
+    mixed = "sTATEN iSLAND-south 2b"
+    columns = ("agency", "borough", "city", "open_data_channel_type", "complaint_type", "descriptor")
+    row = one(cleaning.cleaned_text_columns(raw_df(spark, dict.fromkeys(columns, mixed)), "case"))
+    assert row.agency == mixed.upper()
+    assert {row.borough, row.city, row.intake_channel} == {"Staten Island-south 2b"}
+    assert {row.complaint_type, row.description} == {mixed}
 
 
 def test_key_and_time_parsing(spark):
@@ -64,13 +64,14 @@ def test_key_and_time_parsing(spark):
         dt.datetime(2025, 10, 1, 12, 30, 0, 123456), None, None, dt.datetime(2025, 10, 1), None]
 
 
-def test_status_truth_table(spark):
-    closed = "2025-10-02T00:00:00.000"
-    df = raw_df(spark, {"status": None, "closed_date": closed}, {"status": None},
-                {"status": "Assigned", "closed_date": closed}, {"status": "Assigned"},
-                {"status": "Closed"})
-    got = [r.status for r in cleaning.reconcile_status(df).collect()]
-    assert got == ["Closed", "Open", "Closed", "Assigned", "Closed"]
+def test_a_close_time_decides_the_status_before_the_source_does(spark):
+    said = ["In  Progress", "Pending", "", " n/a ", None]
+    times = {"2026-03-20T17:00:00": True, "soon": False, None: False}
+    df = raw_df(spark, *[{"unique_key": str(i), "status": status, "closed_date": time}
+                         for i, (status, time) in enumerate((s, t) for s in said for t in times)])
+    got = [r.status for r in cleaning.reconcile_status(df).orderBy("complaint_id").collect()]
+    left_open = ["In Progress", "Pending", "Open", "Open", "Open"]
+    assert got == ["Closed" if done else status for status in left_open for done in times.values()]
 
 
 def test_latest_version_wins_by_update_then_ingest(spark):
@@ -86,7 +87,7 @@ def test_latest_version_wins_by_update_then_ingest(spark):
          "agency": "has update"})
     got = {r.complaint_id: r.agency for r in
            cleaning.latest_per_key(cleaning.prepare_records(df)).collect()}
-    assert got == {1: "NEW", 2: "LATE", 3: "HAS UPDATE"}
+    assert got == {5021: "NEW", 2: "LATE", 3: "HAS UPDATE"}
 
 
 def test_latest_version_ignores_order_and_partitioning(spark):
@@ -130,13 +131,10 @@ def test_duration_bounds_and_hours(spark):
     assert got["3618 s"] == (3618, True, Decimal("1.01"))
 
 
-def test_clean_table_keeps_the_closed_version(spark):
-    df = raw_df(spark,
-                {"closed_date": "2025-10-01T02:00:00.000",
-                 "resolution_action_updated_date": "2025-10-01T02:00:00.000"},
-                {"_ingested_at": dt.datetime(2025, 12, 31)})
-    row = one(cleaning.build_clean_table(df))
-    assert row.status == "Closed" and row.response_time_hours == Decimal("2.00")
+def test_a_later_delivery_without_an_update_does_not_reopen_a_request(spark):
+    closed = dict.fromkeys(("closed_date", "resolution_action_updated_date"), "2026-03-14T10:15:00")
+    row = one(cleaning.build_clean_table(raw_df(spark, closed, {"_ingested_at": dt.datetime(2026, 6, 1)})))
+    assert (row.status, row.response_time_hours) == ("Closed", Decimal("0.75"))
 
 
 def test_bad_ids_are_rejected_with_a_reason(spark):

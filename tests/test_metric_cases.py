@@ -16,41 +16,52 @@ CLEAN = ("complaint_id long, created_at timestamp, closed_at timestamp, agency s
 def clean_df(spark, *rows):
     # Clean request rows made up for the test.
     base = {"complaint_id": 1, "created_at": dt.datetime(2026, 7, 1), "closed_at": None,
-            "agency": "HPD", "complaint_type": "HEAT/HOT WATER", "borough": "Brooklyn",
-            "intake_channel": "Phone", "_duration_valid": True, "response_time_hours": None,
+            "agency": "DSNY", "complaint_type": "Missed Collection", "borough": "Queens",
+            "intake_channel": "Mobile", "_duration_valid": True, "response_time_hours": None,
             "_ingested_at": dt.datetime(2026, 7, 27)}
     names = [c.split()[0] for c in CLEAN.split(", ")]
     return spark.createDataFrame([tuple({**base, **r}[n] for n in names) for r in rows], CLEAN)
 
 
-def closed(i, hours, **kw):
-    created = dt.datetime(2026, 7, 1)
+def closed(i, hours, created=dt.datetime(2026, 7, 1), **kw):
     return {"complaint_id": i, "created_at": created,
             "closed_at": created + dt.timedelta(hours=float(hours)),
             "response_time_hours": Decimal(str(hours)), **kw}
 
 
-def test_open_snapshot_repeats_on_month_rows(spark):
-    df = clean_df(spark, closed(1, 2), {"complaint_id": 2, "created_at": dt.datetime(2026, 7, 31, 12)})
-    row, = metrics.agency_performance(df, AS_OF).collect()
-    assert (row.closed_count, row.open_count) == (1, 1)
-    assert row.median_open_age_hours == Decimal("12.00")
+def opened(hours_ago, **kw):
+    return {"created_at": dt.datetime(2026, 8, 1) - dt.timedelta(hours=hours_ago), **kw}
 
 
-def test_closed_only_pair_gets_zero_open(spark):
-    row, = metrics.agency_performance(clean_df(spark, closed(1, 2)), AS_OF).collect()
-    assert (row.open_count, row.median_open_age_hours) == (0, None)
+def in_month(month, *hours, **kw):
+    return [closed(i, h, dt.datetime(2026, month, 3), **kw) for i, h in enumerate(hours)]
 
 
-def test_open_only_pair_gets_one_null_month_row(spark):
-    row, = metrics.agency_performance(clean_df(spark, {"complaint_id": 3}), AS_OF).collect()
-    assert (row.month, row.closed_count, row.median_response_time_hours) == (None, 0, None)
+FLAGGED = {"_duration_valid": False, "response_time_hours": None}
 
 
-def test_null_keys_match_null_keys(spark):
-    df = clean_df(spark, closed(1, 2, agency=None), {"complaint_id": 2, "agency": None})
-    rows = metrics.agency_performance(df, AS_OF).collect()
-    assert len(rows) == 1 and rows[0].open_count == 1 and rows[0].closed_count == 1
+def test_each_closing_month_has_its_own_hours_and_the_same_backlog(spark):
+    late = closed(9, 1, dt.datetime(2026, 5, 31, 23, 30))  # closes in June
+    df = clean_df(spark, *in_month(5, 31, 4, 10), *in_month(6, 9, 2, 5), late,
+                  {**closed(8, 7, dt.datetime(2026, 6, 9)), **FLAGGED}, opened(36), opened(72.5))
+    got = {r.month.month: tuple(r)[3:] for r in metrics.agency_performance(df, AS_OF).collect()}
+    backlog = (2, Decimal("54.00"))
+    assert got == {5: (3, Decimal("10.00"), Decimal("31.00"), *backlog),
+                   6: (5, Decimal("3.50"), Decimal("9.00"), *backlog)}
+
+
+def test_pairs_share_nothing_even_where_agency_or_type_is_unknown(spark):
+    pairs = [(None, "Graffiti"), ("DOT", None), (None, None), ("DOT", "Graffiti")]
+    rows = []
+    for n, (agency, kind) in enumerate(pairs):
+        names = {"agency": agency, "complaint_type": kind}
+        rows += in_month(4, *range(1, n + 1), **names) + [opened(10 * n, **names)] * (n % 3)
+    got = {(r.agency, r.complaint_type): (r.month is None, r.closed_count, r.open_count, r.median_open_age_hours)
+           for r in metrics.agency_performance(clean_df(spark, *rows), AS_OF).collect()}
+    assert got == {("DOT", None): (False, 1, 1, Decimal("10.00")), (None, None): (False, 2, 2, Decimal("20.00")),
+                   ("DOT", "Graffiti"): (False, 3, 0, None)}
+    waiting, = metrics.agency_performance(clean_df(spark, opened(5), opened(8)), AS_OF).collect()
+    assert tuple(waiting)[2:] == (None, 0, None, None, 2, Decimal("6.50"))
 
 
 def test_exact_median_and_p90(spark):
@@ -71,25 +82,27 @@ def test_approximate_quantiles_are_observed_values(spark):
     assert abs(row.p90_response_hours - Decimal("9.00")) <= Decimal("0.01")
 
 
-def test_borough_null_group_and_counts(spark):
-    df = clean_df(spark, closed(1, 2, borough=None), {"complaint_id": 2, "borough": None},
-                  {"complaint_id": 3})
-    got = {r.borough: (r.closed_count, r.open_count) for r in metrics.borough_metrics(df, AS_OF).collect()}
-    assert got == {None: (1, 1), "Brooklyn": (0, 1)}
+def test_borough_hours_span_all_months(spark):
+    df = clean_df(spark, *in_month(2, 1, 3, borough="Bronx"), *in_month(6, 8, 20, borough="Bronx"),
+                  {**closed(7, 1), **FLAGGED, "borough": None}, opened(3, borough=None))
+    got = {r.borough: tuple(r)[2:] for r in metrics.borough_metrics(df, AS_OF).collect()}
+    assert got == {"Bronx": (4, Decimal("5.50"), Decimal("20.00"), 0, None),
+                   None: (1, None, None, 1, Decimal("3.00"))}
 
 
-def test_channel_null_group(spark):
-    df = clean_df(spark, {"complaint_id": 1, "intake_channel": None}, {"complaint_id": 2})
-    got = {r.intake_channel: r.complaint_count for r in metrics.channel_trends(df).collect()}
-    assert got == {None: 1, "Phone": 1}
+def test_channels_are_counted_by_creation_month(spark):
+    days = [dt.datetime(2026, 1, 31, 23, 59), dt.datetime(2026, 2, 1), dt.datetime(2026, 2, 28), None]
+    df = clean_df(spark, *[{"created_at": d, "intake_channel": c} for d in days for c in ("Online", None, None)])
+    got = {(r.intake_channel, r.month and r.month.month): r.complaint_count
+           for r in metrics.channel_trends(df).collect()}
+    assert got == {(c, m): n * k for c, n in (("Online", 1), (None, 2)) for m, k in ((1, 1), (2, 2), (None, 1))}
 
 
 def test_weather_join_counts_quiet_days_as_zero(spark):
     series = spark.createDataFrame(
         [(dt.date(2026, 7, 1), 30.0, 20.0, 25.004), (dt.date(2026, 7, 2), 31.0, 21.0, 2.675)],
         "date date, temperature_2m_max double, temperature_2m_min double, temperature_2m_mean double")
-    df = clean_df(spark, {"complaint_id": 1}, {"complaint_id": 2, "complaint_type": "Noise",
-                                               "created_at": dt.datetime(2026, 7, 2)})
+    df = clean_df(spark, {"complaint_type": "HEAT/HOT WATER"}, {"created_at": dt.datetime(2026, 7, 2)})
     got = {r.date: (r.complaint_count, r.temperature_2m_mean) for r in
            weather.daily_volume_vs_weather(series, metrics.daily_category_volume(df)).collect()}
     assert got == {dt.date(2026, 7, 1): (1, 25.0), dt.date(2026, 7, 2): (0, 2.68)}
@@ -133,8 +146,8 @@ def test_heat_days_missing_weather_keeps_null_and_unmatched_days(spark):
     series = spark.createDataFrame([(dt.date(2026, 7, 1), 1.0, 0.0, 0.5)],
                                    "date date, temperature_2m_max double, "
                                    "temperature_2m_min double, temperature_2m_mean double")
-    df = clean_df(spark, {"complaint_id": 1}, {"complaint_id": 2, "created_at": None},
-                  {"complaint_id": 3, "created_at": dt.datetime(2026, 8, 3)})
+    df = clean_df(spark, *[{"complaint_type": "HEAT/HOT WATER", "created_at": day}
+                           for day in (dt.datetime(2026, 7, 1), None, dt.datetime(2026, 8, 3))])
     got = {(r.date, r.complaint_count) for r in weather.heat_days_missing_weather(
         metrics.daily_category_volume(df), series).collect()}
     assert got == {(None, 1), (dt.date(2026, 8, 3), 1)}
