@@ -10,17 +10,21 @@ turns local numbers into positions within the group.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window, functions as F
 
+from civicflow.session import checkpoint_root
+
 
 def position_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[str],
                            name: str = "position", num_partitions: int | None = None) -> DataFrame:
     """Add the 0-based position of each row inside its group.
 
     ``group_cols + order_cols`` must order the rows totally (include a unique
-    column), which makes the result independent of input order and of task
-    retries: range bounds, the sort and therefore every local number are
-    recomputed identically.
+    column), which makes the result independent of input order.  The numbered
+    ranges are stored in the shared checkpoint folder when this is called, so
+    the counts and the rows always speak of the same ranges.
     """
     keys = [*group_cols, *order_cols]
     if num_partitions is None:
@@ -29,16 +33,13 @@ def position_within_groups(df: DataFrame, group_cols: list[str], order_cols: lis
                 .sortWithinPartitions(*keys)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_seq", F.monotonically_increasing_id()))
+    path = f"{checkpoint_root(df.sparkSession)}/civicflow/positions/{uuid.uuid4().hex}"
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     # At most (partitions + groups) rows, because every task holds a
     # contiguous key range; adaptive execution broadcasts it when small.
-    # The first sequence number is taken from a struct led by _seq and
-    # holding every column: its minimum is the smallest _seq, and because it
-    # references all columns this branch keeps the same columns as the main
-    # branch, so both read one shared range shuffle instead of scanning and
-    # shuffling the input twice.
-    first = F.min(F.struct(F.col("_seq"), *[F.col(c) for c in df.columns]))["_seq"]
     counts = ranged.groupBy("_part", *group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), first.alias("_first"))
+        F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     before = (Window.partitionBy(*group_cols).orderBy("_part")
                     .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -389,10 +389,17 @@ def refresh_clean_table(spark, data_dir):
     return ws.store.read("clean")
 
 
+def _stored_clean(spark, data_dir, ws: Workspace) -> DataFrame:
+    """The clean rows, computed once however many summaries read them."""
+    path = f"{ws.root}/staging/clean"
+    _clean(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def refresh_marts(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
     """Publish the summaries and daily series from the clean rows; row counts."""
     ws = Workspace(spark, "refresh_marts")
-    report = refresh.refresh_marts(spark, _clean(spark, data_dir),
+    report = refresh.refresh_marts(spark, _stored_clean(spark, data_dir, ws),
                                    read_table(spark, data_dir, FETCHES), ws.store, config)
     return report.to_frame(spark)
 
@@ -408,7 +415,7 @@ def refresh_all(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
 def publish_documented_table(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
     """Catalog descriptions of the published summaries, read back."""
     ws = Workspace(spark, "publish_documented_table")
-    refresh.refresh_marts(spark, _clean(spark, data_dir), read_table(spark, data_dir, FETCHES),
+    refresh.refresh_marts(spark, _stored_clean(spark, data_dir, ws), read_table(spark, data_dir, FETCHES),
                           ws.store, config)
     return refresh.published_descriptions(ws.store)
 
@@ -455,9 +462,7 @@ def quality_gate(spark, data_dir):
     a request id repeats.
     """
     ws = Workspace(spark, "quality_gate")
-    staged_path = f"{ws.root}/staging/clean"
-    _clean(spark, data_dir).write.parquet(staged_path)
-    checks = quality.quality_gate(spark.read.parquet(staged_path))
+    checks = quality.quality_gate(_stored_clean(spark, data_dir, ws))
     row = checks.first().asDict()
     refresh.log_quality(ws.store, row)
     quality.enforce_quality_gate(row)

@@ -24,7 +24,7 @@ from civicflow.plans.descriptions import (
     COLUMN_DESCRIPTIONS, SUMMARY_GRAIN, SUMMARY_TABLES, TABLE_DESCRIPTIONS,
 )
 from civicflow.plans.tables import TableStore, new_run_id
-from civicflow.schema import INGESTED_AT, raw_table_schema
+from civicflow.schema import INGESTED_AT, SOURCE_FILE, raw_table_schema
 from civicflow.session import use_utc
 from civicflow.sources import landing
 from civicflow.streaming.ingest import stream_landed_files
@@ -32,6 +32,9 @@ from civicflow.streaming.ingest import stream_landed_files
 QUALITY_LOG_SCHEMA = ("run_at timestamp, duplicate_count bigint, bounds_violation_count bigint, "
                       "latest_ingested_at timestamp, total_rows bigint")
 
+# Rows that arrived together: one landed file, read at one time.
+DELIVERY = (SOURCE_FILE, INGESTED_AT)
+
 
 @dataclass
 class RefreshReport:
@@ -60,16 +63,25 @@ def log_quality(store: TableStore, checks: dict, run_at: dt.datetime | None = No
     _describe(store, "quality_log")
 
 
+def _unmerged(raw: DataFrame, delivered: DataFrame, store: TableStore) -> DataFrame:
+    """Raw rows of all deliveries whose row count differs from the one last merged."""
+    if not store.exists("merged_deliveries"):
+        return raw
+    merged = store.read("merged_deliveries").alias("m")
+    new = delivered.alias("d").join(merged, [F.col(f"d.{c}").eqNullSafe(F.col(f"m.{c}")) for c in delivered.columns],
+                                    "left_anti").alias("n")
+    return raw.alias("r").join(new, [F.col(f"r.{c}").eqNullSafe(F.col(f"n.{c}")) for c in DELIVERY], "left_semi")
+
+
 def refresh_clean_table(spark: SparkSession, raw: DataFrame, store: TableStore,
                         report: RefreshReport | None = None,
                         incremental: bool = False) -> RefreshReport:
     """Clean, quarantine bad ids, deduplicate, check, log, gate, then upsert.
 
-    With ``incremental`` and an existing clean table, only raw rows ingested
-    after the clean table's newest ingest time are cleaned and merged into
-    it (see :func:`cleaning.merge_clean`); the raw table is append-only with
-    increasing ingest times, so the result equals a full rebuild while the
-    filter lets the Parquet reader skip every older file.
+    With ``incremental`` and an existing clean table, only deliveries that are
+    new or have grown since the last refresh are cleaned and merged into it
+    (see :func:`cleaning.merge_clean`).  The raw table is append-only, so the
+    result equals a full rebuild, whatever ingest times late rows carry.
     """
     use_utc(spark)
     report = report or RefreshReport()
@@ -82,11 +94,9 @@ def refresh_clean_table(spark: SparkSession, raw: DataFrame, store: TableStore,
         F.count_if(to_bigint_strict(clean_text("unique_key")).isNull()).alias("rejected_rows"))
 
     staged_path = f"{store.root}/_staging/clean/{new_run_id()}"
+    delivered = raw.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("raw_rows"))
     if incremental and store.exists("clean"):
-        current = store.read("clean")
-        newest = current.agg(F.max(INGESTED_AT)).first()[0]
-        fresh = raw if newest is None else raw.where(F.col(INGESTED_AT) > F.lit(newest))
-        candidate = cleaning.merge_clean(current, fresh)
+        candidate = cleaning.merge_clean(store.read("clean"), _unmerged(raw, delivered, store))
     else:
         candidate = cleaning.build_clean_table(raw)
 
@@ -107,6 +117,7 @@ def refresh_clean_table(spark: SparkSession, raw: DataFrame, store: TableStore,
              "removed_by_dedup": counts["raw_rows"] - counts["rejected_rows"] - checks["total_rows"]}
 
     store.upsert("clean", staged, ["complaint_id"], check_unique=False)
+    store.replace("merged_deliveries", delivered)
     _describe(store, "clean")
     report.stages.update(stage)
     report.checks = checks

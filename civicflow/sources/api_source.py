@@ -30,6 +30,7 @@ import importlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from civicflow.schema import RAW_FIELDS
@@ -47,18 +48,14 @@ class TimeRange(InputPartition):
 
 
 def time_ranges(since: str, until: str, range_hours: int = 24) -> list[tuple[str, str]]:
-    """``(since, until]`` cut at midnights and at every ``range_hours`` hours of the clock."""
-    start = dt.datetime.fromisoformat(since)
-    stop = dt.datetime.fromisoformat(until)
-    step = dt.timedelta(hours=min(range_hours, 24))
-    ranges = []
-    while start < stop:
-        day = start.replace(hour=0, minute=0, second=0, microsecond=0)
-        next_step = day + step * ((start - day) // step + 1)
-        end = min(next_step, day + dt.timedelta(days=1), stop)
-        ranges.append((start.isoformat(), end.isoformat()))
-        start = end
-    return ranges
+    """``(since, until]`` cut where the clock's hour is a multiple of ``range_hours``, so always at midnight."""
+    first, last = pd.Timestamp(since), pd.Timestamp(until)
+    if first >= last:
+        return []
+    hours = pd.date_range(first.ceil("h"), last, freq="h", inclusive="left")
+    cuts = hours[(hours > first) & (hours.hour % range_hours == 0)]
+    edges = [t.isoformat() for t in (first, *cuts, last)]
+    return list(zip(edges, edges[1:]))
 
 
 def load_function(path: str):
@@ -126,36 +123,6 @@ class RequestApiSource(DataSource):
         return RequestApiReader(self.options, schema)
 
 
-def _missing(value) -> bool:
-    import pandas as pd
-    return value is None or (not isinstance(value, (dict, list, str)) and pd.isna(value))
-
-
-def snapshot_fetcher(path: str):
-    """A fetch function replaying a stored Parquet snapshot of the source.
-
-    For backfills from an archived export and for tests: it answers each
-    page request like the API would, filtering by creation time and paging
-    in (creation time, row id) order.  A coarse filter on the creation text
-    lets the Parquet reader skip row groups outside the requested days.
-    """
-    def fetch(start: str, end: str, offset: int, limit: int) -> list[dict]:
-        import pandas as pd
-        import pyarrow.parquet as pq
-
-        lo = dt.datetime.fromisoformat(start)
-        hi = dt.datetime.fromisoformat(end)
-        coarse = [("created_date", ">=", lo.date().isoformat()),
-                  ("created_date", "<", (hi.date() + dt.timedelta(days=1)).isoformat())]
-        frame = pq.read_table(path, filters=coarse).to_pandas()
-        created = pd.to_datetime(frame["created_date"], format="ISO8601", errors="coerce")
-        chosen = frame.assign(_created=created)[(created > lo) & (created <= hi)]
-        page = chosen.sort_values(["_created", "row_id"]).iloc[offset:offset + limit]
-        return [{k: (None if _missing(v) else v) for k, v in record.items()}
-                for record in page.drop(columns="_created").to_dict("records")]
-    return fetch
-
-
 def api_reader(spark, fetch: str, fetch_arg: str | None = None, page_size: int = 50_000,
                range_hours: int = 24):
     """A ``(since, until) -> DataFrame`` reader of the API, for incremental ingest."""

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import Window, functions as F
 
 from civicflow.config import RunConfig
@@ -107,7 +108,7 @@ def test_api_source_reads_every_row_of_the_interval_once(spark, data_root):
     spark.dataSource.register(RequestApiSource)
     df = (spark.read.format("civicflow_requests")
           .option("since", "2026-07-01T00:00:00").option("until", "2026-08-01T00:00:00")
-          .option("fetch", "civicflow.sources.api_source:snapshot_fetcher")
+          .option("fetch", "tests.snapshot:page_fetcher")
           .option("fetch_arg", path).option("page_size", "7").option("range_hours", "6").load())
     got = sorted(r.row_id for r in df.select("row_id").collect())
     expected = extraction.select_interval(spark.read.parquet(path), "2026-07-01T00:00:00",
@@ -122,7 +123,7 @@ def test_ingest_through_the_api_source(spark, scratch, data_root):
     store = TableStore(spark, os.path.join(scratch, "t"), schema="t_api")
     cursor = landing.CursorStore(store)
     cfg = RunConfig(start_date="2026-07-20T00:00:00", as_of="2026-08-01 00:00:00")
-    read = api_reader(spark, "civicflow.sources.api_source:snapshot_fetcher", path, page_size=5)
+    read = api_reader(spark, "tests.snapshot:page_fetcher", path, page_size=5)
     root = os.path.join(scratch, "landing")
     landing.ingest_from_source(spark, read, cursor, root, cfg, days_per_commit=4)
     expected = extraction.select_interval(spark.read.parquet(path), cfg.start_date, cfg.until)
@@ -130,3 +131,17 @@ def test_ingest_through_the_api_source(spark, scratch, data_root):
     assert sorted(r.row_id for r in landed.collect()) == sorted(r.row_id for r in expected.collect())
     latest = expected.orderBy(F.col("_created").desc(), F.col("created_date").desc()).first()
     assert cursor.read()["max_created_date"] == latest.created_date
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_positions_do_not_depend_on_shared_shuffles(spark, reuse):
+    count = 1_000_000
+    df = spark.range(count).select("id", (F.col("id") % 2).alias("g")).repartition(5)
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        ranked = position_within_groups(df, ["g"], ["id"], num_partitions=9)
+        right = F.col("position") == F.floor(F.col("id") / 2)
+        assert tuple(ranked.agg(F.count("*"), F.count_if(right)).first()) == (count, count)
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)

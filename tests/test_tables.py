@@ -62,17 +62,27 @@ def test_descriptions_survive_rewrites_and_quotes(spark, scratch):
     assert spark.catalog.getTable("t_describe.t").description.startswith("It's a 'quoted'")
 
 
-def test_gate_logs_then_fails_and_keeps_clean_table(spark, scratch):
+def test_repeated_ids_stop_the_refresh_before_the_clean_table_changes(spark, scratch, monkeypatch):
     s = store(spark, scratch, "gate")
-    good = raw_df(spark, {"unique_key": "1"}, {"unique_key": "2"})
-    refresh.refresh_clean_table(spark, good, s)
+    refresh.refresh_clean_table(spark, raw_df(spark, {"unique_key": "1"}, {"unique_key": "2"}), s)
     before = rows(s.read("clean"), "complaint_id")
+    build = refresh.cleaning.build_clean_table
+    monkeypatch.setattr(refresh.cleaning, "build_clean_table", lambda raw: build(raw).union(build(raw)))
     with pytest.raises(quality.QualityGateError):
-        refresh.log_quality(s, {"duplicate_count": 1, "bounds_violation_count": 0,
-                                "latest_ingested_at": dt.datetime(2026, 1, 1), "total_rows": 2})
-        quality.enforce_quality_gate({"duplicate_count": 1})
+        refresh.refresh_clean_table(spark, raw_df(spark, {"unique_key": "3"}), s)
     assert rows(s.read("clean"), "complaint_id") == before
-    assert s.read("quality_log").count() == 2
+    assert sorted(rows(s.read("quality_log"), "duplicate_count")) == [(0,), (1,)]
+
+
+def test_late_rows_with_old_ingest_times_reach_the_clean_table(spark, scratch):
+    s = store(spark, scratch, "late")
+    day = dt.datetime(2026, 5, 1)
+    raw = [{"unique_key": "1", "_ingested_at": day}, {"unique_key": "2", "_source_file": None}]
+    late = [{"unique_key": "3", "_ingested_at": day}, {"unique_key": "4", "_source_file": None},
+            {"unique_key": "5", "_ingested_at": day - dt.timedelta(days=9)}]
+    refresh.refresh_clean_table(spark, raw_df(spark, *raw), s)
+    refresh.refresh_clean_table(spark, raw_df(spark, *raw, *late), s, incremental=True)
+    assert sorted(r.complaint_id for r in s.read("clean").collect()) == [1, 2, 3, 4, 5]
 
 
 def test_clean_refresh_rerun_changes_only_the_log(spark, scratch):
