@@ -21,31 +21,30 @@ TABLE_DESCRIPTIONS = {
 
 COLUMN_DESCRIPTIONS = {
     "agency_performance": {
-        "agency": "Agency code, upper-cased; null when the source gave none.",
-        "complaint_type": "Complaint category as the source spells it.",
-        "month": "Closing month (close time truncated to the month); null for a pair "
-                 "with open requests but no closure yet.",
-        "closed_count": "Requests closed in the month; 0 when none.",
-        "median_response_time_hours": "Median hours from creation to close in the month.",
-        "p90_response_hours": "90th-percentile hours from creation to close in the month.",
-        "open_count": "Requests of the pair open at the as-of time; a snapshot repeated on "
-                      "each month row, never to be summed across months.",
-        "median_open_age_hours": "Median whole hours the pair's open requests have been open.",
+        "agency": "Code of the agency in charge, in capitals. Empty if unknown.",
+        "complaint_type": "What the request is about, in the source's own words.",
+        "month": "First day of the month that the figures on closures cover. Empty if the agency "
+                 "has never closed a request of this type.",
+        "closed_count": "How many requests were closed that month, with or without a usable duration.",
+        "median_response_time_hours": "Half of that month's closures took at most this many hours.",
+        "p90_response_hours": "Nine in ten of that month's closures took at most this many hours.",
+        "open_count": "Backlog when the table was computed. It does not depend on the month, so use "
+                      "one row of an agency and type, not their sum.",
+        "median_open_age_hours": "Half of the backlog has waited at most this many full hours.",
     },
     "borough_metrics": {
-        "borough": "Borough, title-cased; null when missing or unspecified at the source.",
-        "complaint_type": "Complaint category as the source spells it.",
-        "closed_count": "Closed requests of the borough and type.",
-        "median_response_time_hours": "Median hours from creation to close.",
-        "p90_response_hours": "90th-percentile hours from creation to close.",
-        "open_count": "Requests still open at the as-of time.",
-        "median_open_age_hours": "Median whole hours the open requests have been open.",
+        "borough": "Where the request applies. Empty if the source does not say.",
+        "complaint_type": "What the request is about, in the source's own words.",
+        "closed_count": "How many requests have been closed, with or without a usable duration.",
+        "median_response_time_hours": "Half of the closures took at most this many hours.",
+        "p90_response_hours": "Nine in ten closures took at most this many hours.",
+        "open_count": "Backlog when the table was computed.",
+        "median_open_age_hours": "Half of the backlog has waited at most this many full hours.",
     },
     "channel_trends": {
-        "intake_channel": "How the request arrived (for example Online, Phone, Mobile); "
-                          "null when unknown.",
-        "month": "Creation month (creation time truncated to the month).",
-        "complaint_count": "Requests created in the month through the channel.",
+        "intake_channel": "The way in which people sent the request. Empty if unknown.",
+        "month": "First day of the month in which the requests came in.",
+        "complaint_count": "How many requests came in this way that month.",
     },
     "daily_volume_vs_weather": {
         "date": "Calendar day of the temperature series.",
