@@ -91,7 +91,9 @@ def texts_in_slices(ids: list[int | None], texts: list[str | None]):
     """Yield (row and document id of each word, hashes of the words, texts) for groups of texts.
 
     Each text gets a leading word of its own that no other text has, so no
-    window that spans two texts occurs twice.
+    window that spans two texts occurs twice.  One more such word closes the
+    group, with a row of its own, so that every text has a word behind it and
+    its last words get the same symbols wherever it stands.
     """
     start = 0
     while start < len(texts):
@@ -99,11 +101,11 @@ def texts_in_slices(ids: list[int | None], texts: list[str | None]):
         while start + len(group) < len(texts) and size < SLICE_BYTES:
             group.append((texts[start + len(group)] or "").encode())
             size += len(group[-1])
-        hashes, starts = hash_words(b" ".join(b"- " + text for text in group))
-        leads = np.searchsorted(starts, np.cumsum([0] + [len(text) + 3 for text in group[:-1]]))
-        rows = np.repeat(np.arange(len(group)), np.diff(leads, append=len(hashes)))
-        own = np.array([NO_ID if i is None else i for i in ids[start:start + len(group)]])
-        hashes[leads] = mix(own.view(np.uint64) * STEP + np.arange(start, start + len(group), dtype=np.uint64))
+        hashes, starts = hash_words(b" ".join([*(b"- " + text for text in group), b"-"]))
+        leads = np.searchsorted(starts, np.cumsum([0] + [len(text) + 3 for text in group]))
+        rows = np.repeat(np.arange(len(leads)), np.diff(leads, append=len(hashes)))
+        own = np.array([NO_ID if i is None else i for i in [*ids[start:start + len(group)], None]])
+        hashes[leads] = mix(own.view(np.uint64) * STEP + np.arange(start, start + len(leads), dtype=np.uint64))
         yield rows, own[rows], hashes, group
         start += len(group)
 

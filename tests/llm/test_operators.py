@@ -85,6 +85,16 @@ def test_repeated_passages_equal_brute_force(spark, texts, block_bytes):
     assert repeated_passages.remove_repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_shared_endings_go_wherever_a_text_is_held(spark):
+    draw = random.Random(8)
+    words = lambda n: " ".join("w%d" % draw.randrange(10**6) for _ in range(n))
+    starts, endings = [words(20) for _ in range(80)], [words(13) for _ in range(40)]
+    docs = documents(spark, [f"{start} {endings[i % 40]}" for i, start in enumerate(starts)])
+    found = repeated_passages.remove_repeated_passages(docs, block_bytes=600).orderBy("doc_id").collect()
+    assert [r.n_removed for r in found] == [0] * 40 + [13] * 40
+    assert [r.text for r in found[40:]] == starts[40:]
+
+
 def test_packing_gives_every_token_once_without_padding(spark, texts):
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
