@@ -152,6 +152,31 @@ def test_repeated_lines_go_and_first_occurrences_stay(spark):
     assert line_dedup.remove_repeated_lines(documents(spark, [])).count() == 0
 
 
+def edits(a, b):
+    """Levenshtein distance, one row of the table at a time."""
+    b, places = np.array(list(b)), np.arange(len(b) + 1)
+    row = places
+    for i, letter in enumerate(a, 1):
+        best = np.r_[i, np.minimum(row[1:] + 1, row[:-1] + (b != letter))]
+        row = np.minimum.accumulate(best - places) + places
+    return row[-1]
+
+
+def test_near_copies_of_lines_of_any_length_are_found(spark):
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choices("abcdefghij", k=draw.randint(2, 10)))
+    lines = [[word() for _ in range(draw.randint(10, 100))] for _ in range(300)]
+    copies = [list(line) for line in lines]
+    for copy in copies:
+        for place in draw.sample(range(len(copy)), draw.randint(1, len(copy) // 5)):
+            copy[place] = word()
+    lines, copies = [" ".join(x) for x in lines], [" ".join(x) for x in copies]
+    near = {i for i, (a, b) in enumerate(zip(lines, copies), 1001) if edits(a, b) <= 0.2 * max(len(a), len(b))}
+    found = line_dedup.repeated_lines(documents(spark, lines).union(documents(spark, copies, 1001)))
+    found = {r.doc_id for r in found.collect()}
+    assert found <= near and len(found) >= 0.97 * len(near) > 200
+
+
 def test_archives_return_every_payload(spark, scratch):
     pages = [(1, "http://a", "x" * 200), (2, "http://b", "x" * 200), (3, None, None), (4, "u v", "é\r\n\r\n" * 40_000), (5, "c", "s"), (6, "d", "s")]
     warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"), f"{scratch}/a", records_per_file=2)
