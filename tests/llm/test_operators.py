@@ -177,6 +177,11 @@ def test_near_copies_of_lines_of_any_length_are_found(spark):
     assert found <= near and len(found) >= 0.97 * len(near) > 200
 
 
+def test_lines_are_compared_without_regard_to_white_space(spark):
+    docs = documents(spark, ["One line", "one line\r", "\tone\tline", "one" + " " * 9 + "line "])
+    assert [r[0] for r in docs.select(line_dedup.normalised(docs.text)).distinct().collect()] == ["one line"]
+
+
 def test_archives_return_every_payload(spark, scratch):
     pages = [(1, "http://a", "x" * 200), (2, "http://b", "x" * 200), (3, None, None), (4, "u v", "é\r\n\r\n" * 40_000), (5, "c", "s"), (6, "d", "s")]
     warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"), f"{scratch}/a", records_per_file=2)
