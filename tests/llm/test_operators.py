@@ -177,6 +177,14 @@ def test_near_copies_of_lines_of_any_length_are_found(spark):
     assert found <= near and len(found) >= 0.97 * len(near) > 200
 
 
+def test_reordered_lines_are_compared_with_each_other(spark):
+    texts = [["%s%d" % (name, i) for i in range(400)] for name in ("word", "term", "item", "name", "part", "unit")]
+    edited = [[*words[:7], "other", *words[8:]] for words in texts]
+    lines = [" ".join(x) for words in texts + edited for x in (words, words[::-1])]
+    found = line_dedup.repeated_lines(documents(spark, lines)).collect()
+    assert sorted(r.doc_id for r in found) == list(range(13, 25))
+
+
 def test_lines_are_compared_without_regard_to_white_space(spark):
     docs = documents(spark, ["One line", "one line\r", "\tone\tline", "one" + " " * 9 + "line "])
     assert [r[0] for r in docs.select(line_dedup.normalised(docs.text)).distinct().collect()] == ["one line"]
