@@ -25,6 +25,10 @@ class RunConfig:
     series_start: str = "2025-09-24"
     series_end: str = "2026-07-31"
     today: str = "2026-08-01"
+    # Hours within which a closed request counts as resolved in time.
+    target_hours: int = 72
+    # Days after a closing during which a new request counts as raised again.
+    raised_again_days: int = 30
     # Rows per landed file, and the extraction look-back when extracting by
     # last-change time.
     page_size: int = 50_000

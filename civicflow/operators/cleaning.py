@@ -57,25 +57,26 @@ def _reconciled_status(closed_at: Column, source_status: Column) -> Column:
             .otherwise(F.coalesce(source_status, F.lit("Open"))))
 
 
-def prepare_records(raw: DataFrame, keep_source_status: bool = False) -> DataFrame:
+def prepare_records(raw: DataFrame, keep_source_status: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """All per-row cleaning; the row count is unchanged.
 
     Text is whitespace-collapsed, placeholder-nulled and case-normalised, the
     id becomes a 64-bit integer, times are parsed, and status is derived from
     the close time.  With ``keep_source_status`` the cleaned source status is
-    kept as an extra ``source_status`` column.
+    kept as an extra ``source_status`` column.  The raw columns named in
+    ``keep`` follow unchanged.
 
     The steps are separate projections so each column's regular expression
     runs once per row; Spark fuses them into one code-generated stage.
     """
-    renamed = select_rename(raw)
+    renamed = raw.select(*[F.col(src).alias(dst) for src, dst in KEPT_COLUMNS], *keep)
     collapsed = renamed.select(*[
         collapse_ws(c).alias(c) if c in TEXT_COLUMNS
         else parse_local_time(c).alias(c) if c in TIME_COLUMNS
-        else F.col(c) for c in PREPARED_COLUMNS])
+        else F.col(c) for c in PREPARED_COLUMNS], *keep)
     nulled = collapsed.select(*[
         nullify_placeholder(c).alias(c) if c in TEXT_COLUMNS else F.col(c)
-        for c in PREPARED_COLUMNS])
+        for c in PREPARED_COLUMNS], *keep)
     final = {c: title_words(c) for c in TITLE_CASE_COLUMNS}
     final.update({c: F.upper(c) for c in UPPER_CASE_COLUMNS})
     final["complaint_id"] = to_bigint_strict("complaint_id")
@@ -83,7 +84,7 @@ def prepare_records(raw: DataFrame, keep_source_status: bool = False) -> DataFra
     columns = [final.get(c, F.col(c)).alias(c) for c in PREPARED_COLUMNS]
     if keep_source_status:
         columns.append(F.col("status").alias("source_status"))
-    return nulled.select(*columns)
+    return nulled.select(*columns, *keep)
 
 
 def cast_key(raw: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ prepared AS (
          {clean('status')} AS source_status
   FROM renamed)"""
 
-_LATEST_ORDER = ", ".join(
+LATEST_ORDER = ", ".join(
     f"{c} DESC NULLS LAST" for c in
     ("last_updated_at", "_ingested_at", "_source_file", "created_at", "closed_at", "agency",
      "agency_name", "complaint_type", "description", "borough", "status", "intake_channel",
@@ -85,7 +85,7 @@ _SECONDS = ("(epoch_us(date_trunc('second', closed_at)) "
 LATEST_CTE = PREPARED_CTE + f""",
 latest AS (
   SELECT * FROM prepared WHERE complaint_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY complaint_id ORDER BY {_LATEST_ORDER}) = 1),
+  QUALIFY row_number() OVER (PARTITION BY complaint_id ORDER BY {LATEST_ORDER}) = 1),
 flagged AS (
   SELECT *, {_SECONDS} AS duration_seconds FROM latest),
 clean AS (
@@ -151,7 +151,7 @@ FROM d"""
 FINALIZE_RECORDS_SQL = f"""WITH {PREPARED_CTE},
 latest_all AS (
   SELECT * FROM prepared
-  QUALIFY row_number() OVER (PARTITION BY complaint_id ORDER BY {_LATEST_ORDER}) = 1),
+  QUALIFY row_number() OVER (PARTITION BY complaint_id ORDER BY {LATEST_ORDER}) = 1),
 d AS (SELECT *, {_SECONDS} AS duration_seconds FROM latest_all)
 SELECT {', '.join(PREPARED_COLUMNS)},
        coalesce(duration_seconds BETWEEN 0 AND 157788000, true) AS _duration_valid,

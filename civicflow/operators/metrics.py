@@ -90,6 +90,12 @@ def _exact_grouped(inputs: DataFrame, keys: list[str]) -> DataFrame:
         F.max(F.when(age, median_a)).alias("median_open_age_hours"))
 
 
+def hours_quantiles(clean: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact median and 90th percentile of the resolution hours per group of ``keys``."""
+    return _exact_grouped(_stat_inputs(clean.where(F.col("closed_at").isNotNull()), None, *keys), keys).select(
+        *keys, "median_response_time_hours", "p90_response_hours")
+
+
 def _grouped(inputs: DataFrame, keys: list[str], approx: bool, k: int) -> DataFrame:
     """Counts and quantiles per group of ``keys``.
 
@@ -265,6 +271,27 @@ def mart_reconciliation(performance: DataFrame, clean: DataFrame) -> DataFrame:
         (F.col("mart_closed") == F.col("clean_closed")) & (F.col("mart_open") == F.col("clean_open")))
 
 
+def closure_within_target(clean: DataFrame, target_hours: int = 72) -> DataFrame:
+    """Share of closed requests resolved within ``target_hours``, per agency, type and closing month.
+
+    Closures without a usable duration are counted but not measured; the share
+    is null where none is measured.
+    """
+    hours = F.col("response_time_hours")
+    counts = (clean.where(F.col("closed_at").isNotNull())
+                   .groupBy(*PAIR, month_start("closed_at").alias("month"))
+                   .agg(F.count(F.lit(1)).alias("closed_count"), F.count(hours).alias("measured_count"),
+                        F.count_if(hours <= target_hours).alias("within_target_count")))
+    return counts.withColumn("within_target_share", F.try_divide("within_target_count", "measured_count"))
+
+
+def channel_by_borough(clean: DataFrame) -> DataFrame:
+    """Requests per borough and intake channel, with the channel's share of its borough."""
+    counts = clean.groupBy("borough", "intake_channel").agg(F.count(F.lit(1)).alias("complaint_count"))
+    total = F.sum("complaint_count").over(Window.partitionBy("borough"))
+    return counts.withColumn("share", F.col("complaint_count") / total)
+
+
 # Upper bounds, in whole hours, of the open-age bands; older requests fall in the last band.
 AGE_BANDS = (("under 1 day", 24), ("1-7 days", 168), ("7-30 days", 720), ("30-90 days", 2160))
 OLDEST_BAND = "90 days or more"

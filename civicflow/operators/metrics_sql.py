@@ -196,3 +196,15 @@ SELECT agency, complaint_type, month, closed_count, median_response_time_hours,
        median_response_time_hours - lag(median_response_time_hours) OVER w AS median_change_hours
 FROM closed_stats
 WINDOW w AS (PARTITION BY agency, complaint_type ORDER BY month)"""
+
+CLOSURE_WITHIN_TARGET_SQL = f"""WITH {CLEAN_CTE}
+SELECT agency, complaint_type, date_trunc('month', closed_at) AS month, count(*) AS closed_count,
+       count(response_time_hours) AS measured_count,
+       count(*) FILTER (WHERE response_time_hours <= 72) AS within_target_count,
+       count(*) FILTER (WHERE response_time_hours <= 72) / nullif(count(response_time_hours), 0) AS within_target_share
+FROM clean WHERE closed_at IS NOT NULL GROUP BY 1, 2, 3"""
+
+CHANNEL_BY_BOROUGH_SQL = f"""WITH {CLEAN_CTE}
+SELECT borough, intake_channel, count(*) AS complaint_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY borough) AS share
+FROM clean GROUP BY 1, 2"""

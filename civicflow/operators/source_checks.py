@@ -7,10 +7,11 @@ missed.  These jobs measure both gaps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from civicflow.functions.text import clean_text, to_bigint_strict
 from civicflow.functions.times import parse_local_time
+from civicflow.sources.extraction import select_interval
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -30,11 +31,35 @@ def stale_open_tickets(clean: DataFrame, feed: DataFrame) -> DataFrame:
     return still_open.join(closures, "complaint_id", "inner")
 
 
+def _lag_micros(created: Column) -> Column:
+    return F.unix_micros("row_created_at") - F.unix_micros(created)
+
+
 def late_entered_requests(feed: DataFrame, min_lag_hours: int = 24) -> DataFrame:
     """Source rows entered more than ``min_lag_hours`` after their creation time."""
     created = parse_local_time("created_date")
-    lag_micros = F.unix_micros("row_created_at") - F.unix_micros(created)
+    lag_micros = _lag_micros(created)
     return (feed.where(lag_micros > F.lit(min_lag_hours * _MICROS_PER_HOUR))
                 .select("row_id", "unique_key", created.alias("created_at"), "row_created_at",
                         F.floor(lag_micros / F.lit(_MICROS_PER_HOUR)).cast("bigint")
                          .alias("lag_hours")))
+
+
+def extraction_gaps(raw: DataFrame, feed: DataFrame, since: str, until: str, min_lag_hours: int = 24) -> DataFrame:
+    """Per creation day: source records created in ``(since, until]``, and those never delivered.
+
+    A record is missing when no raw row has its request id; one without a
+    usable id always is.  Missing records entered more than ``min_lag_hours``
+    after their creation are known late entries, which extraction by creation
+    time skips; the others are unexplained.  Days without gaps have a row too.
+    """
+    request_id = to_bigint_strict(clean_text("unique_key"))
+    # Distinct ids, so a request delivered many times joins once.
+    delivered = raw.select(request_id.alias("_id")).where(F.col("_id").isNotNull()).distinct().withColumn("_found", F.lit(True))
+    covered = select_interval(feed, since, until).select(
+        F.to_date("_created").alias("date"), request_id.alias("_id"),
+        F.coalesce(_lag_micros(F.col("_created")) > min_lag_hours * _MICROS_PER_HOUR, F.lit(False)).alias("_late"))
+    missing = F.col("_found").isNull()
+    return covered.join(delivered, "_id", "left").groupBy("date").agg(
+        F.count(F.lit(1)).alias("source_records"), F.count_if(missing & F.col("_late")).alias("missing_late"),
+        F.count_if(missing & ~F.col("_late")).alias("missing_unexplained"))

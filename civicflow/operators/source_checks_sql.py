@@ -22,3 +22,18 @@ SELECT row_id, unique_key, created_at, row_created_at,
        (epoch_us(row_created_at) - epoch_us(created_at)) // 3600000000 AS lag_hours
 FROM f
 WHERE epoch_us(row_created_at) - epoch_us(created_at) > 86400000000"""
+
+EXTRACTION_GAPS_SQL = f"""WITH delivered AS (
+  SELECT {strict_bigint(clean('unique_key'))} AS id FROM request_versions),
+covered AS (
+  SELECT {strict_bigint(clean('unique_key'))} AS id, {local_time('created_date')} AS created_at,
+         epoch_us(timezone('UTC', row_created_at)) - epoch_us({local_time('created_date')}) > 86400000000 AS late
+  FROM request_feed, extract_cursor
+  WHERE {local_time('created_date')} > {local_time('start_date')}
+    AND {local_time('created_date')} <= {local_time('max_created_date')}),
+judged AS (
+  SELECT *, id IS NULL OR id NOT IN (SELECT id FROM delivered WHERE id IS NOT NULL) AS missing FROM covered)
+SELECT CAST(created_at AS DATE) AS date, count(*) AS source_records,
+       count(*) FILTER (WHERE missing AND late) AS missing_late,
+       count(*) FILTER (WHERE missing AND NOT late) AS missing_unexplained
+FROM judged GROUP BY 1"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from civicflow.functions.times import parse_date_text
+from civicflow.operators import metrics
+from civicflow.schema import HEATING_TYPE
 
 # Daily variables a weather payload carries beside its time array.
 DAILY_VARIABLES = ("temperature_2m_max", "temperature_2m_min", "temperature_2m_mean")
@@ -88,3 +90,24 @@ def heat_temperature_correlation(comparison: DataFrame,
 def heat_days_missing_weather(volume: DataFrame, series: DataFrame) -> DataFrame:
     """Request days (or a null day) with no row in the temperature series."""
     return volume.join(series.select("date"), "date", "left_anti").select("date", "complaint_count")
+
+
+def heat_response_by_temperature(series: DataFrame, clean: DataFrame, band_width: int = 5) -> DataFrame:
+    """Heating requests and their resolution hours by how cold the day of creation was.
+
+    A day belongs to the band of ``band_width`` degrees that holds its mean
+    temperature, lower bound included; days without a mean form a band of
+    their own.  Quiet days count, and requests created on no day of the series
+    are left out.
+    """
+    band = (F.floor(F.col("temperature_2m_mean") / band_width) * band_width).cast("int")
+    days = series.select("date", band.alias("band_start"))
+    requests = (clean.where(F.col("complaint_type") == HEATING_TYPE)
+                     .withColumn("date", F.to_date("created_at")).join(days, "date"))
+    volume = requests.groupBy("date").agg(F.count(F.lit(1)).alias("_requests"))
+    counts = days.join(volume, "date", "left").groupBy("band_start").agg(
+        F.count(F.lit(1)).alias("days"), F.coalesce(F.sum("_requests"), F.lit(0)).alias("complaint_count"))
+    hours = metrics.hours_quantiles(requests, ["band_start"]).withColumnRenamed("band_start", "_band")
+    return counts.join(hours, F.col("band_start").eqNullSafe(F.col("_band")), "left").select(
+        "band_start", "days", "complaint_count", (F.col("complaint_count") / F.col("days")).alias("complaints_per_day"),
+        "median_response_time_hours", "p90_response_hours")

@@ -8,7 +8,7 @@ approximation.
 from __future__ import annotations
 
 from civicflow.operators.cleaning_sql import CLEAN_CTE
-from civicflow.operators.metrics_sql import HEAT_PART
+from civicflow.operators.metrics_sql import HEAT_PART, median_hours, p90_hours, sorted_list
 
 VARIABLES = ("temperature_2m_max", "temperature_2m_min", "temperature_2m_mean")
 
@@ -66,3 +66,14 @@ HEAT_DAYS_MISSING_WEATHER_SQL = f"""WITH {CLEAN_CTE}{HEAT_PART},
 {SERIES_CTE}
 SELECT date, complaint_count FROM heat
 WHERE date IS NULL OR date NOT IN (SELECT date FROM series)"""
+
+HEAT_RESPONSE_BY_TEMPERATURE_SQL = f"""WITH {CLEAN_CTE}, {SERIES_CTE},
+bands AS (SELECT date, CAST(floor(temperature_2m_mean / 5) * 5 AS INTEGER) AS band_start FROM series),
+days AS (SELECT band_start, count(*) AS days FROM bands GROUP BY 1),
+requests AS (
+  SELECT band_start, count(*) AS n, {sorted_list('CAST(response_time_hours * 100 AS BIGINT)')} AS hl
+  FROM clean JOIN bands ON date = CAST(created_at AS DATE)
+  WHERE complaint_type = 'HEAT/HOT WATER' GROUP BY 1)
+SELECT d.band_start, days, coalesce(n, 0) AS complaint_count, coalesce(n, 0) / days AS complaints_per_day,
+       {median_hours('hl')} AS median_response_time_hours, {p90_hours('hl')} AS p90_response_hours
+FROM days d LEFT JOIN requests r ON r.band_start IS NOT DISTINCT FROM d.band_start"""

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.config import DEFAULT_CONFIG, RunConfig
-from civicflow.operators import cleaning, metrics, quality, source_checks, weather
+from civicflow.operators import (
+    backlog, cleaning, history, metrics, places, quality, source_checks, weather,
+)
 from civicflow.plans import refresh
 from civicflow.plans.tables import TableStore, new_run_id
 from civicflow.session import checkpoint_root, use_utc
@@ -209,6 +211,41 @@ def mart_reconciliation(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
     return metrics.mart_reconciliation(metrics.agency_performance(clean, config.as_of), clean)
 
 
+def closure_within_target(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Share of closed requests resolved within the target hours, per agency, type and month."""
+    return metrics.closure_within_target(_clean(spark, data_dir), config.target_hours)
+
+
+def channel_by_borough(spark, data_dir):
+    """Requests per borough and intake channel, with the channel's share of its borough."""
+    return metrics.channel_by_borough(_clean(spark, data_dir))
+
+
+def wait_until_closed(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Median and p90 wait until closed per agency and type, open requests counted in."""
+    return backlog.wait_until_closed(_clean(spark, data_dir), config.as_of)
+
+
+def daily_open_backlog(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Requests opened, closed and still open per agency at the end of every day."""
+    return backlog.daily_open_backlog(_clean(spark, data_dir), config.start_date[:10], config.series_end)
+
+
+def raised_again(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Closed requests followed by a new one for the same problem at the same address."""
+    return backlog.raised_again(_clean(spark, data_dir), config.raised_again_days)
+
+
+def request_history(spark, data_dir):
+    """Every state a request was known in, with the period during which it was current."""
+    return history.request_history(_prepared(spark, data_dir))
+
+
+def request_places(spark, data_dir):
+    """Coordinates, address and community board of every request."""
+    return places.request_places(_raw(spark, data_dir))
+
+
 # -------------------------------------------------------------- weather
 
 def transpose_parallel_arrays(spark, data_dir):
@@ -238,6 +275,11 @@ def heat_days_missing_weather(spark, data_dir, config: RunConfig = DEFAULT_CONFI
                                              _series(spark, data_dir, config))
 
 
+def heat_response_by_temperature(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Volume and resolution hours of heating requests by how cold the day was."""
+    return weather.heat_response_by_temperature(_series(spark, data_dir, config), _clean(spark, data_dir))
+
+
 # -------------------------------------------------------------- quality
 
 def duplicate_count(spark, data_dir):
@@ -295,6 +337,13 @@ def late_entered_requests(spark, data_dir):
     return source_checks.late_entered_requests(read_table(spark, data_dir, FEED))
 
 
+def extraction_gaps(spark, data_dir):
+    """Per creation day: source records within the cursor's reach, and those never delivered."""
+    use_utc(spark)
+    state = read_table(spark, data_dir, CURSOR).first()
+    return source_checks.extraction_gaps(read_table(spark, data_dir, RAW), read_table(spark, data_dir, FEED),
+                                         state["start_date"], state["max_created_date"])
+
 
 # ----------------------------------------------------------- extraction
 

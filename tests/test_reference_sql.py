@@ -9,7 +9,7 @@ import os
 import pytest
 
 from civicflow.operators import (
-    cleaning_sql, metrics_sql, quality_sql, source_checks_sql, weather_sql,
+    backlog_sql, cleaning_sql, history_sql, metrics_sql, places_sql, quality_sql, source_checks_sql, weather_sql,
 )
 from civicflow.plans import jobs, refresh_sql
 from civicflow.sources import extraction_sql
@@ -63,6 +63,15 @@ CASES = {
     "reopened_requests": quality_sql.REOPENED_REQUESTS_SQL,
     "stale_open_tickets": source_checks_sql.STALE_OPEN_TICKETS_SQL,
     "late_entered_requests": source_checks_sql.LATE_ENTERED_REQUESTS_SQL,
+    "closure_within_target": metrics_sql.CLOSURE_WITHIN_TARGET_SQL,
+    "channel_by_borough": metrics_sql.CHANNEL_BY_BOROUGH_SQL,
+    "wait_until_closed": backlog_sql.WAIT_UNTIL_CLOSED_SQL,
+    "daily_open_backlog": backlog_sql.DAILY_OPEN_BACKLOG_SQL,
+    "raised_again": backlog_sql.RAISED_AGAIN_SQL,
+    "request_history": history_sql.REQUEST_HISTORY_SQL,
+    "request_places": places_sql.REQUEST_PLACES_SQL,
+    "heat_response_by_temperature": weather_sql.HEAT_RESPONSE_BY_TEMPERATURE_SQL,
+    "extraction_gaps": source_checks_sql.EXTRACTION_GAPS_SQL,
     "table_scan": refresh_sql.TABLE_SCAN_SQL,
     "refresh_clean_table": refresh_sql.REFRESH_CLEAN_TABLE_SQL,
     "quality_gate": refresh_sql.QUALITY_GATE_SQL,
