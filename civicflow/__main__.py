@@ -4,21 +4,28 @@
     python -m civicflow run agency_performance /data/folder --show 20
     python -m civicflow run channel_trends /data/folder --out /data/out/channel_trends
     python -m civicflow refresh /data/folder /warehouse/civicflow --schema civicflow
+    python -m civicflow update /data/folder /warehouse/civicflow --as-of "2026-08-03 08:00:00"
 
 ``run`` writes the job's rows as Parquet with ``--out`` (a new folder) or
 prints the first rows with ``--show``.  ``refresh`` runs the clean-table
 refresh and the summaries into the tables of ``--schema`` under the given
-root, and prints the row count of every table it wrote.
+root, and prints the row count of every table it wrote.  ``update`` is the
+scheduled run: it extracts the source requests created since the last update of
+that root, appends them to its raw table and refreshes everything.  Both
+measure open ages at ``--as-of``, by default the current time.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
+from dataclasses import replace
 
 from civicflow.config import RunConfig
 from civicflow.plans import jobs, refresh
 from civicflow.plans.tables import TableStore
+from civicflow.plans.workspace import Workspace
 from civicflow.session import build_session
 from civicflow.sources.raw import read_table
 
@@ -41,12 +48,16 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("data_dir")
     run.add_argument("--out", help="write the rows as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print without --out")
-    full = commands.add_parser("refresh", help="refresh the clean table and the summaries")
-    full.add_argument("data_dir")
-    full.add_argument("root", help="folder holding the published tables")
-    full.add_argument("--schema", default="civicflow")
-    full.add_argument("--incremental", action="store_true",
-                      help="merge only newly ingested raw rows into the clean table")
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    for name, text in (("refresh", "refresh the clean table and the summaries"),
+                       ("update", "extract new requests, then refresh everything")):
+        command = commands.add_parser(name, help=text)
+        command.add_argument("data_dir")
+        command.add_argument("root", help="folder holding the published tables")
+        command.add_argument("--schema", default="civicflow")
+        command.add_argument("--as-of", default=now, help="time of the run, as 'yyyy-MM-dd HH:mm:ss' in UTC")
+    commands.choices["refresh"].add_argument(
+        "--incremental", action="store_true", help="merge only newly ingested raw rows into the clean table")
     args = parser.parse_args(argv)
 
     if args.command == "jobs":
@@ -61,10 +72,15 @@ def main(argv: list[str] | None = None) -> None:
         else:
             df.show(args.show, truncate=False)
         return
-    store = TableStore(spark, args.root, schema=args.schema)
-    report = refresh.refresh_all(spark, read_table(spark, args.data_dir, jobs.RAW),
-                                 read_table(spark, args.data_dir, jobs.FETCHES), store,
-                                 RunConfig(incremental_clean=args.incremental))
+    fetches = read_table(spark, args.data_dir, jobs.FETCHES)
+    if args.command == "update":
+        workspace = Workspace(spark, args.root, args.schema)
+        report = refresh.scheduled_run(spark, read_table(spark, args.data_dir, jobs.FEED), workspace, fetches, args.as_of)
+        print(f"{report.ingest.records} new records in {report.ingest.pages} pages, cursor now {report.ingest.new_cursor}")
+    else:
+        store = TableStore(spark, args.root, schema=args.schema)
+        report = refresh.refresh_all(spark, read_table(spark, args.data_dir, jobs.RAW), fetches, store,
+                                     replace(RunConfig().at(args.as_of), incremental_clean=args.incremental))
     for name, rows in report.tables.items():
         print(f"{name:28s} {rows}")
 

@@ -9,7 +9,7 @@ published snapshot (requests created from 2025-10-01 up to the as-of time
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class RunConfig:
     page_size: int = 50_000
     lookback_days: int = 7
     # Day ranges landed per cursor commit.
-    days_per_commit: int = 7
+    days_per_commit: int = 31
     # Merge only newly ingested raw rows into an existing clean table instead
     # of rebuilding it from the whole raw table (same result, less work).
     incremental_clean: bool = False
@@ -44,5 +44,9 @@ class RunConfig:
         """Upper extraction bound as ISO text (``yyyy-MM-ddTHH:mm:ss``)."""
         return self.as_of.replace(" ", "T")
 
+    def at(self, as_of: str) -> RunConfig:
+        """The same settings for a run at ``as_of`` (``yyyy-MM-dd HH:mm:ss``, UTC)."""
+        return replace(self, as_of=as_of, series_end=as_of[:10], today=as_of[:10])
+
 
 DEFAULT_CONFIG = RunConfig()

@@ -124,6 +124,12 @@ def open_backlog_stats(clean: DataFrame, as_of: str, approx: bool = False,
     return out.select(*PAIR, "open_count", "median_open_age_hours")
 
 
+def median_open_age(clean: DataFrame, as_of: str) -> DataFrame:
+    """One row: the median open age in hours at ``as_of`` over all open requests, null if there are none."""
+    inputs = _stat_inputs(clean.where(F.col("closed_at").isNull()), as_of, F.lit(0).alias("_all"))
+    return _exact_grouped(inputs, ["_all"]).agg(F.max("median_open_age_hours").alias("median_open_age_hours"))
+
+
 def agency_performance(clean: DataFrame, as_of: str, approx: bool = False,
                        k: int = DEFAULT_SKETCH_K) -> DataFrame:
     """Monthly closed statistics per agency and type, beside the open backlog.

@@ -2,15 +2,16 @@
 
 Extraction follows creation time, so requests closed after they were
 extracted, or entered at the source days after their creation time, can be
-missed.  These jobs measure both gaps.
+missed.  These operators measure both gaps and close them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from civicflow.functions.text import clean_text, to_bigint_strict
 from civicflow.functions.times import parse_local_time
+from civicflow.operators.history import STATE_COLUMNS
 from civicflow.sources.extraction import select_interval
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -63,3 +64,20 @@ def extraction_gaps(raw: DataFrame, feed: DataFrame, since: str, until: str, min
     return covered.join(delivered, "_id", "left").groupBy("date").agg(
         F.count(F.lit(1)).alias("source_records"), F.count_if(missing & F.col("_late")).alias("missing_late"),
         F.count_if(missing & ~F.col("_late")).alias("missing_unexplained"))
+
+
+def current_records(feed: DataFrame) -> DataFrame:
+    """The source's records as extraction lands them: one per usable request id, the last changed."""
+    newest = Window.partitionBy("_id").orderBy(F.col("row_updated_at").desc_nulls_last(), F.col("row_id").desc_nulls_last())
+    return (feed.withColumn("_id", to_bigint_strict(clean_text("unique_key"))).where(F.col("_id").isNotNull())
+                .withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
+                .drop("_id", "_rank", "row_created_at", "row_updated_at"))
+
+
+def changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Clean requests without their lineage, and whether each is new, changed or the same as ``before``."""
+    old = before.select(F.col("complaint_id").alias("_id"), F.struct(*STATE_COLUMNS).alias("_old"))
+    change = (F.when(F.col("_id").isNull(), "new").when(F.struct(*STATE_COLUMNS) != F.col("_old"), "changed")
+               .otherwise("same"))
+    return after.join(old, F.col("complaint_id") == F.col("_id"), "left").select(
+        "complaint_id", *STATE_COLUMNS, "_duration_valid", "response_time_hours", change.alias("change"))

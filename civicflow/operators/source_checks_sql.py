@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from civicflow.operators.cleaning_sql import CLEAN_CTE, clean, local_time, strict_bigint
+from civicflow.operators.cleaning_sql import BUILD_CLEAN_TABLE_SQL, CLEAN_CTE, clean, local_time, strict_bigint
 
 STALE_OPEN_TICKETS_SQL = f"""WITH {CLEAN_CTE},
 closures AS (
@@ -37,3 +37,23 @@ SELECT CAST(created_at AS DATE) AS date, count(*) AS source_records,
        count(*) FILTER (WHERE missing AND late) AS missing_late,
        count(*) FILTER (WHERE missing AND NOT late) AS missing_unexplained
 FROM judged GROUP BY 1"""
+
+_RAW_FIELDS = ("unique_key, created_date, closed_date, resolution_action_updated_date, agency, agency_name, complaint_type, "
+               "descriptor, borough, status, open_data_channel_type, incident_address, city")
+_STATE = ("created_at, closed_at, last_updated_at, agency, agency_name, complaint_type, description, borough, status, "
+          "intake_channel, incident_address, city")
+_CLEAN_AFTER = BUILD_CLEAN_TABLE_SQL.replace("FROM request_versions)", "FROM enlarged)")
+
+CATCH_UP_FROM_SOURCE_SQL = f"""WITH current_records AS (
+  SELECT * FROM request_feed WHERE {strict_bigint(clean('unique_key'))} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY {strict_bigint(clean('unique_key'))}
+                             ORDER BY row_updated_at DESC NULLS LAST, row_id DESC) = 1),
+enlarged AS (
+  SELECT {_RAW_FIELDS}, _ingested_at, _source_file FROM request_versions
+  UNION ALL
+  SELECT {_RAW_FIELDS}, (SELECT max(_ingested_at) FROM request_versions) + INTERVAL 1 DAY, 'source' FROM current_records),
+before AS ({BUILD_CLEAN_TABLE_SQL}),
+after AS ({_CLEAN_AFTER})
+SELECT complaint_id, {_STATE}, _duration_valid, response_time_hours,
+       CASE WHEN b.id IS NULL THEN 'new' WHEN b.state IS DISTINCT FROM row({_STATE}) THEN 'changed' ELSE 'same' END AS change
+FROM after LEFT JOIN (SELECT complaint_id AS id, row({_STATE}) AS state FROM before) b ON b.id = complaint_id"""

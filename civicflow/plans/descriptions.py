@@ -15,6 +15,7 @@ TABLE_DESCRIPTIONS = {
         "requests show 0."),
     "daily_series": "Daily maximum, minimum and mean temperature in degrees Celsius.",
     "quality_log": "One row per clean-table refresh with its data-quality checks; append-only.",
+    "run_log": "One row per scheduled run: what it extracted and how large the tables were afterwards; append-only.",
     "clean": "One latest-state row per service request, cleaned and typed.",
     "rejects": "Raw rows whose request id is missing or not an integer.",
 }

@@ -16,8 +16,8 @@ from civicflow.operators import (
     backlog, cleaning, history, metrics, places, quality, source_checks, weather,
 )
 from civicflow.plans import refresh
-from civicflow.plans.tables import TableStore, new_run_id
-from civicflow.session import checkpoint_root, use_utc
+from civicflow.plans.workspace import Workspace
+from civicflow.session import use_utc
 from civicflow.sources import extraction, landing
 from civicflow.sources.extraction import ExtractPlan
 from civicflow.sources.raw import read_table, spread_small_input
@@ -366,9 +366,12 @@ def paged_range_scan(spark, data_dir, since: str = RESCAN_SINCE,
 
 
 def incremental_extract(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
-    """Bounds, row count and next cursor of the extraction the stored cursor implies."""
-    return extraction.incremental_extract(_feed(spark, data_dir),
-                                          _extract_plan(spark, data_dir, config))
+    """Bounds, row count and next cursor of an extraction from the stored cursor, landed and committed."""
+    ws = Workspace.fresh(spark, "incremental_extract", cursor_seed=read_table(spark, data_dir, CURSOR))
+    report = landing.ingest_from_source(spark, _feed(spark, data_dir), ws.cursor, ws.landing, config)
+    plan = report.plan
+    return spark.createDataFrame([(plan.since, plan.until, report.records, report.new_cursor, plan.start_date)],
+                                 "since string, until string, records bigint, new_cursor string, start_date string")
 
 
 def ingest_run_summary(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
@@ -379,9 +382,10 @@ def ingest_run_summary(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
 
 
 def cursor_progress(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
-    """A day-by-day backfill from the configured start, with the cursor after each day."""
-    return extraction.ingest_run_summary(spark, _feed(spark, data_dir), config.start_date,
-                                         config.until, page_size=None)
+    """A backfill from the configured start, landed and committed, with the cursor after each day."""
+    ws = Workspace.fresh(spark, "cursor_progress")
+    report = landing.ingest_from_source(spark, _feed(spark, data_dir), ws.cursor, ws.landing, config)
+    return report.to_frame(spark).drop("pages")
 
 
 def extract_by_update_time(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
@@ -393,25 +397,9 @@ def extract_by_update_time(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
 
 # ------------------------------------------------ landing, tables, streams
 
-class Workspace:
-    """A fresh folder and catalog schema for one run, under the shared checkpoint folder."""
-
-    def __init__(self, spark: SparkSession, job: str):
-        use_utc(spark)
-        run = new_run_id().lower()
-        self.root = f"{checkpoint_root(spark)}/civicflow/{job}/{run}"
-        self.store = TableStore(spark, f"{self.root}/tables", schema=f"cf_{job}_{run}")
-        self.landing = f"{self.root}/landing"
-        self.raw = f"{self.root}/raw"
-
-    def checkpoint(self, name: str) -> str:
-        """Checkpoint folder of one stream of this run."""
-        return f"{self.root}/checkpoints/{name}"
-
-
 def landing_write(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
     """Extracted records landed as gzip JSON lines, read back with their file names."""
-    ws = Workspace(spark, "landing_write")
+    ws = Workspace.fresh(spark, "landing_write")
     plan = _extract_plan(spark, data_dir, config)
     records = extraction.select_interval(_feed(spark, data_dir), plan.since, plan.until)
     landing.land_records(records.drop("_created"), ws.landing, config.as_of[:10],
@@ -422,10 +410,8 @@ def landing_write(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
 
 def ingest_from_source(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
     """Extract, land and commit the cursor; the landed rows read back."""
-    ws = Workspace(spark, "ingest_from_source")
-    cursor = landing.CursorStore(ws.store, seed=read_table(spark, data_dir, CURSOR))
-    landing.ingest_from_source(spark, _feed(spark, data_dir), cursor, ws.landing, config,
-                               days_per_commit=config.days_per_commit)
+    ws = Workspace.fresh(spark, "ingest_from_source", cursor_seed=read_table(spark, data_dir, CURSOR))
+    landing.ingest_from_source(spark, _feed(spark, data_dir), ws.cursor, ws.landing, config)
     landed = landing.read_landed(spark, ws.landing,
                                  "row_id string, unique_key string, created_date string")
     return landed.select("row_id", "unique_key", "created_date", "ingest_date")
@@ -433,7 +419,7 @@ def ingest_from_source(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
 
 def refresh_clean_table(spark, data_dir):
     """Refresh the clean table from the raw table into a fresh store; its rows."""
-    ws = Workspace(spark, "refresh_clean_table")
+    ws = Workspace.fresh(spark, "refresh_clean_table")
     refresh.refresh_clean_table(spark, _raw(spark, data_dir), ws.store)
     return ws.store.read("clean")
 
@@ -447,7 +433,7 @@ def _stored_clean(spark, data_dir, ws: Workspace) -> DataFrame:
 
 def refresh_marts(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
     """Publish the summaries and daily series from the clean rows; row counts."""
-    ws = Workspace(spark, "refresh_marts")
+    ws = Workspace.fresh(spark, "refresh_marts")
     report = refresh.refresh_marts(spark, _stored_clean(spark, data_dir, ws),
                                    read_table(spark, data_dir, FETCHES), ws.store, config)
     return report.to_frame(spark)
@@ -455,7 +441,7 @@ def refresh_marts(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
 
 def refresh_all(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
     """Clean-table refresh then summaries, into a fresh store; row counts."""
-    ws = Workspace(spark, "refresh_all")
+    ws = Workspace.fresh(spark, "refresh_all")
     report = refresh.refresh_all(spark, _raw(spark, data_dir),
                                  read_table(spark, data_dir, FETCHES), ws.store, config)
     return report.to_frame(spark)
@@ -463,7 +449,7 @@ def refresh_all(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
 
 def publish_documented_table(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
     """Catalog descriptions of the published summaries, read back."""
-    ws = Workspace(spark, "publish_documented_table")
+    ws = Workspace.fresh(spark, "publish_documented_table")
     refresh.refresh_marts(spark, _stored_clean(spark, data_dir, ws), read_table(spark, data_dir, FETCHES),
                           ws.store, config)
     return refresh.published_descriptions(ws.store)
@@ -476,14 +462,18 @@ def end_to_end_refresh(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
     stream appends newly landed rows to a raw folder of this run, and the
     refresh reads both.
     """
-    ws = Workspace(spark, "end_to_end_refresh")
-    cursor = landing.CursorStore(ws.store, seed=read_table(spark, data_dir, CURSOR))
-    report = refresh.end_to_end(spark, _feed(spark, data_dir), cursor, ws.landing, ws.raw,
-                                ws.checkpoint("raw"), _raw(spark, data_dir),
-                                read_table(spark, data_dir, FETCHES), ws.store, config)
+    ws = Workspace.fresh(spark, "end_to_end_refresh", existing_raw=_raw(spark, data_dir),
+                         cursor_seed=read_table(spark, data_dir, CURSOR))
+    report = refresh.end_to_end(spark, _feed(spark, data_dir), ws, read_table(spark, data_dir, FETCHES), config)
     return report.to_frame(spark)
 
 
+def catch_up_from_source(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """The clean table brought up to the source's current records, and how each request changed."""
+    ws = Workspace.fresh(spark, "catch_up_from_source", existing_raw=_raw(spark, data_dir))
+    return refresh.catch_up(spark, read_table(spark, data_dir, FEED), ws, read_table(spark, data_dir, FETCHES), config)
+
+
 def _raw_files(data_dir: str) -> str:
     """The raw table as a path that a file stream accepts, be it one file or a folder of files."""
     return f"{data_dir}/{RAW}.parque[t]"
@@ -491,7 +481,7 @@ def _raw_files(data_dir: str) -> str:
 
 def stream_latest_state(spark, data_dir):
     """The raw table streamed into a latest-state table; its rows."""
-    ws = Workspace(spark, "stream_latest_state")
+    ws = Workspace.fresh(spark, "stream_latest_state")
     latest_state.stream_latest_state(spark, _raw_files(data_dir), ws.store, ws.checkpoint("latest"),
                                      counts_table=None)
     return ws.store.read("latest_state")
@@ -499,7 +489,7 @@ def stream_latest_state(spark, data_dir):
 
 def stream_channel_counts(spark, data_dir):
     """Channel counts maintained over the raw stream; their rows."""
-    ws = Workspace(spark, "stream_channel_counts")
+    ws = Workspace.fresh(spark, "stream_channel_counts")
     latest_state.stream_latest_state(spark, _raw_files(data_dir), ws.store, ws.checkpoint("latest"))
     return ws.store.read("channel_counts")
 
@@ -510,7 +500,7 @@ def quality_gate(spark, data_dir):
     Returns the check row with ``passed``; raises before any clean write when
     a request id repeats.
     """
-    ws = Workspace(spark, "quality_gate")
+    ws = Workspace.fresh(spark, "quality_gate")
     checks = quality.quality_gate(_stored_clean(spark, data_dir, ws))
     row = checks.first().asDict()
     refresh.log_quality(ws.store, row)

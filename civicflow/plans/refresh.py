@@ -13,21 +13,21 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from civicflow.config import RunConfig
+from civicflow.config import DEFAULT_CONFIG, RunConfig
 from civicflow.functions.text import clean_text, to_bigint_strict
-from civicflow.operators import cleaning, metrics, quality, weather
+from civicflow.operators import cleaning, metrics, quality, source_checks, weather
 from civicflow.plans.descriptions import (
     COLUMN_DESCRIPTIONS, SUMMARY_GRAIN, SUMMARY_TABLES, TABLE_DESCRIPTIONS,
 )
 from civicflow.plans.tables import TableStore, new_run_id
+from civicflow.plans.workspace import Workspace
 from civicflow.schema import INGESTED_AT, SOURCE_FILE, raw_table_schema
 from civicflow.session import use_utc
 from civicflow.sources import landing
-from civicflow.streaming.ingest import stream_landed_files
 
 QUALITY_LOG_SCHEMA = ("run_at timestamp, duplicate_count bigint, bounds_violation_count bigint, "
                       "latest_ingested_at timestamp, total_rows bigint")
@@ -38,10 +38,11 @@ DELIVERY = (SOURCE_FILE, INGESTED_AT)
 
 @dataclass
 class RefreshReport:
-    """Row counts of the tables a refresh wrote, and its stage counts."""
+    """Row counts of the tables a refresh wrote, its stage counts, and what it extracted, if anything."""
     tables: dict[str, int] = field(default_factory=dict)
     stages: dict[str, int] = field(default_factory=dict)
     checks: dict = field(default_factory=dict)
+    ingest: landing.IngestReport | None = None
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """Table names and row counts as a small DataFrame."""
@@ -187,24 +188,65 @@ def published_descriptions(store: TableStore) -> DataFrame:
     return store.descriptions(SUMMARY_TABLES)
 
 
-
-def end_to_end(spark: SparkSession, source, cursor, landing_root: str, raw_path: str,
-               raw_checkpoint: str, existing_raw: DataFrame | None, fetches: DataFrame,
-               store: TableStore, config: RunConfig) -> RefreshReport:
+def end_to_end(spark: SparkSession, source, workspace: Workspace, fetches: DataFrame,
+               config: RunConfig) -> RefreshReport:
     """Scheduled run: extract and land, stream into the raw table, refresh everything.
 
-    Each step starts only after the previous one succeeded.  The raw table is
-    ``existing_raw`` (if any) plus the stream's folder ``raw_path``.  A rerun
-    lands nothing new (the cursor has moved), the stream checkpoint appends
-    nothing, and the refresh rewrites identical tables and one more log row.
+    Each step starts only after the previous one succeeded.  A rerun lands
+    nothing new (the cursor has moved), the stream checkpoint appends nothing,
+    and the refresh rewrites identical tables and one more log row.
     """
-    landing.ingest_from_source(spark, source, cursor, landing_root, config,
-                               days_per_commit=config.days_per_commit)
-    stream_landed_files(spark, landing_root, raw_path, raw_checkpoint)
-    raw = spark.read.schema(raw_table_schema()).parquet(raw_path)
-    if existing_raw is not None:
-        raw = existing_raw.unionByName(raw)
-    report = refresh_all(spark, raw, fetches, store, config)
+    ingest = landing.ingest_from_source(spark, source, workspace.cursor, workspace.landing, config)
+    workspace.stream_landed()
+    raw = workspace.raw_rows()
+    report = refresh_all(spark, raw, fetches, workspace.store, config)
+    report.ingest = ingest
     report.tables["raw"] = raw.count()
-    report.tables["cursor"] = 1 if cursor.read() else 0
+    report.tables["cursor"] = 1 if workspace.cursor.read() else 0
     return report
+
+
+RUN_LOG_SCHEMA = ("run_at string, since string, records bigint, chunks bigint, pages bigint, new_cursor string, "
+                  "raw_rows bigint, clean_rows bigint")
+
+
+def scheduled_run(spark: SparkSession, source, workspace: Workspace, fetches: DataFrame, run_at: str,
+                  config: RunConfig = DEFAULT_CONFIG) -> RefreshReport:
+    """One run of the schedule at ``run_at`` over a lasting workspace, noted in its ``run_log`` table.
+
+    The run continues from the cursor, stream checkpoint and tables that the
+    previous one left, merges only new deliveries into the clean table, and
+    measures open ages at ``run_at``.
+    """
+    report = end_to_end(spark, source, workspace, fetches, replace(config.at(run_at), incremental_clean=True))
+    ingest, tables = report.ingest, report.tables
+    run = spark.createDataFrame(
+        [(run_at, ingest.plan.since, ingest.records, len(ingest.ranges), ingest.pages, ingest.new_cursor,
+          tables["raw"], tables["clean"])], RUN_LOG_SCHEMA)
+    open_age = metrics.median_open_age(workspace.store.read("clean"), run_at)
+    workspace.store.append("run_log", run.withColumn("run_at", F.col("run_at").cast("timestamp")).join(open_age, how="left"))
+    _describe(workspace.store, "run_log")
+    return report
+
+
+def catch_up(spark: SparkSession, source: DataFrame, workspace: Workspace, fetches: DataFrame,
+             config: RunConfig) -> DataFrame:
+    """Bring the tables up to the source's current records; every clean request and how it changed.
+
+    Extraction follows creation time, so it never sees later closures and late
+    entries.  Here all current records with a usable id, the last changed one
+    per id, are landed and streamed into the raw table as new versions, and
+    the clean table and summaries are refreshed from it.  ``change`` is
+    ``new``, ``changed`` or ``same``, by the request's state before.  A record
+    older than a delivered version changes nothing.
+    """
+    use_utc(spark)
+    store = workspace.store
+    if not store.exists("clean"):
+        refresh_clean_table(spark, workspace.raw_rows(), store)
+    # Later snapshots go to other folders, so this one stays readable.
+    before = spark.read.parquet(store.location("clean"))
+    landing.land_records(source_checks.current_records(source), workspace.landing, config.as_of[:10], config.page_size)
+    workspace.stream_landed()
+    refresh_all(spark, workspace.raw_rows(), fetches, store, replace(config, incremental_clean=True))
+    return source_checks.changes(before, store.read("clean"))

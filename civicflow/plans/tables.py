@@ -75,6 +75,35 @@ class TableStore:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.ident(name)}").collect()
         return next(r["data_type"] for r in rows if r["col_name"] == "Location")
 
+    # --------------------------------------------------------- recovery
+    def _list(self, path: str) -> list[str]:
+        """Names below ``path`` in any file system that Spark knows; none if it does not exist."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        place = hadoop.Path(path)
+        files = place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(f.getPath().getName() for f in files.listStatus(place)) if files.exists(place) else []
+
+    def has_files(self, path: str) -> bool:
+        """Whether a stream or job has written anything below ``path``."""
+        return bool(self._list(path))
+
+    def attach(self) -> None:
+        """Register tables that the folder holds and the catalog does not know.
+
+        Lets a new session with an empty catalog continue where an earlier one
+        stopped: each table gets its newest snapshot whose write was completed.
+        """
+        for name in self._list(self.root):
+            if name.startswith("_") or self.exists(name):
+                continue
+            folders = [f"{self.root}/{name}/{f}" for f in self._list(f"{self.root}/{name}")]
+            written = [f for f in folders if "_SUCCESS" in self._list(f)]
+            if written:
+                self._register(name, written[-1])
+
+    def _register(self, name: str, folder: str) -> None:
+        self.spark.sql(f"CREATE TABLE {self.ident(name)} USING parquet LOCATION {quote_text(folder)}")
+
     # ------------------------------------------------------------ writes
     def replace(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as a new snapshot, then point the table at it."""
@@ -84,8 +113,7 @@ class TableStore:
             self.spark.sql(f"ALTER TABLE {self.ident(name)} SET LOCATION {quote_text(folder)}")
             self.spark.catalog.refreshTable(f"{self.schema}.{name}")
         else:
-            self.spark.sql(f"CREATE TABLE {self.ident(name)} USING parquet "
-                           f"LOCATION {quote_text(folder)}")
+            self._register(name, folder)
         return folder
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -95,8 +123,7 @@ class TableStore:
         if self.exists(name):
             self.spark.catalog.refreshTable(f"{self.schema}.{name}")
         else:
-            self.spark.sql(f"CREATE TABLE {self.ident(name)} USING parquet "
-                           f"LOCATION {quote_text(folder)}")
+            self._register(name, folder)
 
     def upsert(self, name: str, source: DataFrame, keys: Sequence[str],
                null_safe: bool = False, check_unique: bool = True) -> str:

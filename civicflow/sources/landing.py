@@ -5,7 +5,7 @@ Landing is append-only: each Spark write adds new files named
 the write id is unique per run, so a rerun never overwrites a file, and
 ``maxRecordsPerFile`` caps a file at one page of records.
 
-The cursor is an append-only table of commits; the newest commit is the
+The cursor is an append-only table of landed day ranges; the newest is the
 state.  A commit is written only after the data it covers has landed, so a
 crash between the two re-extracts rows (absorbed by deduplication later)
 and never loses any.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
@@ -24,12 +25,52 @@ from civicflow.sources.extraction import ExtractPlan
 from civicflow.session import use_utc
 
 
+@dataclass(frozen=True)
+class DayRange:
+    """What an extraction found in one day range: times as text, and the cursor after the range."""
+    chunk_start: str
+    chunk_end: str
+    records: int
+    pages: int
+    cursor_after: str
+
+
+@dataclass(frozen=True)
+class IngestReport:
+    """An extraction run: its bounds and its day ranges, in time order."""
+    plan: ExtractPlan
+    ranges: list[DayRange]
+
+    @property
+    def records(self) -> int:
+        """Records landed by the run."""
+        return sum(r.records for r in self.ranges)
+
+    @property
+    def pages(self) -> int:
+        """Pages of records, counted per day range."""
+        return sum(r.pages for r in self.ranges)
+
+    @property
+    def new_cursor(self) -> str:
+        """Where the next run starts: the latest creation time landed, or the old cursor."""
+        return self.ranges[-1].cursor_after if self.ranges else self.plan.since
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per day range."""
+        rows = spark.createDataFrame([tuple(vars(r).values()) for r in self.ranges],
+                                     "chunk_start string, chunk_end string, records bigint, pages bigint, cursor_after string")
+        return rows.withColumns({c: F.col(c).cast("timestamp") for c in ("chunk_start", "chunk_end")})
+
+
 class CursorStore:
     """Extraction state: ``max_created_date`` and the ``start_date`` it belongs to.
 
-    Kept as an append-only table of commits in a :class:`TableStore`; the
-    newest commit is the state.  ``seed`` supplies the state before the first
-    commit (for example a state table carried over from an earlier system).
+    Kept as an append-only table with a row per day range landed, in a
+    :class:`TableStore`; the newest row with a creation time is the state, and
+    the table tells what each run found.  ``seed`` supplies the state before
+    the first commit (for example a state table carried over from an earlier
+    system).
     """
 
     def __init__(self, store, table: str = "extract_cursor", seed: DataFrame | None = None):
@@ -41,20 +82,22 @@ class CursorStore:
         """The newest committed state, else the seed table's row, else None."""
         row = None
         if self.store.exists(self.table):
-            commits = self.store.read(self.table)
+            commits = self.store.read(self.table).where(F.col("max_created_date").isNotNull())
             row = commits.orderBy(F.col("committed_at").desc(), F.col("sequence").desc()).first()
         if row is None and self.seed is not None:
             row = self.seed.select("max_created_date", "start_date").first()
         return None if row is None else {"max_created_date": row["max_created_date"],
                                          "start_date": row["start_date"]}
 
-    def commit(self, max_created_date: str, start_date: str, sequence: int = 0) -> None:
-        """Append one commit; earlier commits stay as history."""
-        row = self.store.spark.createDataFrame(
-            [(dt.datetime.now(dt.timezone.utc), sequence,
-              max_created_date, start_date)],
-            "committed_at timestamp, sequence bigint, max_created_date string, start_date string")
-        self.store.append(self.table, row.coalesce(1))
+    def commit(self, ranges: list[DayRange], start_date: str, since: str, sequence: int = 0) -> None:
+        """Append landed ranges; until a run has found a record, it leaves the state as it was."""
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = [(now, sequence + n, r.chunk_start, r.chunk_end, r.records, r.pages,
+                 None if r.cursor_after == since else r.cursor_after, start_date) for n, r in enumerate(ranges)]
+        log = self.store.spark.createDataFrame(
+            rows, "committed_at timestamp, sequence bigint, chunk_start string, chunk_end string, "
+                  "records bigint, pages bigint, max_created_date string, start_date string")
+        self.store.append(self.table, log.coalesce(1))
 
 
 def land_records(records: DataFrame, landing_root: str, ingest_date: str,
@@ -83,41 +126,44 @@ def read_landed(spark: SparkSession, landing_root: str, schema) -> DataFrame:
 
 def ingest_from_source(spark: SparkSession, source, cursor: CursorStore,
                        landing_root: str, config: RunConfig, ingest_date: str | None = None,
-                       days_per_commit: int | None = None) -> ExtractPlan:
+                       days_per_commit: int | None = None) -> IngestReport:
     """Extract rows created after the cursor, land them, then advance the cursor.
 
     ``source`` is a DataFrame of source records, or a callable giving the
     records of ``(since, until]`` (such as :func:`api_source.api_reader`), so
     a paged API is only asked for the ranges being extracted.
 
-    With ``days_per_commit`` the day ranges are landed and committed in
-    batches of that many days, in time order, so a stopped run resumes
-    from the last committed batch.  The next cursor value is observed while
-    the records are written, so the source is read once per batch.  An
-    empty batch leaves the cursor as it was.
+    Day ranges are landed ``days_per_commit`` at a time, in time order, and
+    committed once their data has landed, so a stopped run resumes from the
+    last committed range.  What each range holds is observed while its records
+    are written, so the source is read once per batch.  A run that finds
+    nothing leaves the cursor as it was.
     """
     use_utc(spark)
     plan = extraction.plan_extract(cursor.read(), config.start_date, config.until)
-    ingest_date = ingest_date or config.as_of[:10]
-    if days_per_commit is None:
-        bounds = [(plan.since, plan.until)]
-    else:
-        ranges = extraction.day_ranges(spark, plan.since, plan.until)
-        # Text, because collected timestamps shift to the time zone of this process.
-        ends = [r["end"].replace(" ", "T") for r in ranges.orderBy("chunk_end").select(
-            F.col("chunk_end").cast("string").alias("end")).collect()]
-        cuts = ends[days_per_commit - 1::days_per_commit]
-        if ends and (not cuts or cuts[-1] != ends[-1]):
-            cuts.append(ends[-1])
-        bounds = list(zip([plan.since] + cuts[:-1], cuts)) or [(plan.since, plan.until)]
-    for number, (since, until) in enumerate(bounds):
+    step = days_per_commit or config.days_per_commit
+    # Text, because collected timestamps shift to the time zone of this process.
+    days = [(r["start"], r["end"]) for r in extraction.day_ranges(spark, plan.since, plan.until)
+            .orderBy("chunk_start").selectExpr("string(chunk_start) AS start", "string(chunk_end) AS end").collect()]
+    days = [(start.replace(" ", "T"), end.replace(" ", "T")) for start, end in days]
+    done: list[DayRange] = []
+    for first in range(0, len(days), step):
+        batch = days[first:first + step]
+        since, until = batch[0][0], batch[-1][1]
         records = source(since, until) if callable(source) else source
         rows = extraction.select_interval(records, since, until)
-        seen = Observation(f"landed_{number}_{uuid.uuid4().hex[:8]}")
-        observed = rows.observe(seen, F.count(F.lit(1)).alias("records"),
-                                extraction.latest_text().alias("latest"))
-        land_records(observed.drop("_created"), landing_root, ingest_date, config.page_size)
-        metrics = seen.get
-        if metrics["records"]:
-            cursor.commit(metrics["latest"], plan.start_date, number)
-    return plan
+        seen = Observation(f"landed_{first}_{uuid.uuid4().hex[:8]}")
+        inside = [f"_created > TIMESTAMP '{start}' AND _created <= TIMESTAMP '{end}'" for start, end in batch]
+        observed = rows.observe(
+            seen, *[F.expr(f"count_if({day}) AS records_{n}") for n, day in enumerate(inside)],
+            *[F.expr(f"max(CASE WHEN {day} THEN struct(_created, created_date) END).created_date AS latest_{n}")
+              for n, day in enumerate(inside)])
+        land_records(observed.drop("_created"), landing_root, ingest_date or config.as_of[:10], config.page_size)
+        found = seen.get
+        before = len(done)
+        for n, day in enumerate(batch):
+            last = done[-1].cursor_after if done else plan.since
+            count = found[f"records_{n}"]
+            done.append(DayRange(*day, count, -(-count // config.page_size), found[f"latest_{n}"] or last))
+        cursor.commit(done[before:], plan.start_date, plan.since, before)
+    return IngestReport(plan, done)

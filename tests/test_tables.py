@@ -5,9 +5,11 @@ import os
 
 import pytest
 
+from civicflow.config import RunConfig
 from civicflow.operators import quality
 from civicflow.plans import refresh
 from civicflow.plans.tables import DuplicateKeyError, TableStore
+from civicflow.plans.workspace import Workspace
 from tests.rows import raw_df
 
 
@@ -99,17 +101,12 @@ def test_clean_refresh_rerun_changes_only_the_log(spark, scratch):
 
 
 def test_end_to_end_rerun_only_appends_a_log_row(spark, scratch, data_root):
-    from civicflow.config import RunConfig
-    from civicflow.sources import landing
     data = os.path.join(data_root, "sf0.001")
-    s = store(spark, scratch, "e2e")
-    cursor = landing.CursorStore(s, seed=spark.read.parquet(f"{data}/extract_cursor.parquet"))
-    args = dict(source=spark.read.parquet(f"{data}/request_feed.parquet"), cursor=cursor,
-                landing_root=os.path.join(scratch, "landing"), raw_path=os.path.join(scratch, "raw"),
-                raw_checkpoint=os.path.join(scratch, "cp"),
-                existing_raw=spark.read.parquet(f"{data}/request_versions.parquet"),
-                fetches=spark.read.parquet(f"{data}/weather_fetches.parquet"), store=s,
-                config=RunConfig())
+    ws = Workspace(spark, scratch, "t_e2e", existing_raw=spark.read.parquet(f"{data}/request_versions.parquet"),
+                   cursor_seed=spark.read.parquet(f"{data}/extract_cursor.parquet"))
+    s, cursor = ws.store, ws.cursor
+    args = dict(source=spark.read.parquet(f"{data}/request_feed.parquet"), workspace=ws,
+                fetches=spark.read.parquet(f"{data}/weather_fetches.parquet"), config=RunConfig())
     first = refresh.end_to_end(spark, **args)
     tables = {n: sorted(map(tuple, s.read(n).collect()), key=repr) for n in
               ("clean", "agency_performance", "borough_metrics", "channel_trends",
