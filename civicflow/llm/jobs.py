@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from civicflow.llm import (
-    decontamination, embedding_near_dedup, line_dedup, line_quality, packing,
-    repeated_passages, simhash_near_dedup, warc,
+    conversation_repair, decontamination, embedding_near_dedup, line_dedup, line_quality, packing,
+    periodic_runs, repeated_passages, simhash_near_dedup, vector_search, warc,
 )
 from civicflow.llm.tables import read, saved, work_folder
 
@@ -78,3 +78,35 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, with the share of each that was found."""
     return decontamination.find_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    vectors = read(spark, data_dir, "embeddings")
+    return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5, scale=256)
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its longest run, and digests of all its runs and of the text without their repetitions."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    # The longest first; of equal ones the first, then that with the shortest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    rows = found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), longest.alias("r"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+    return rows.select("doc_id", "n_runs", (-F.col("r.start")).alias("start"), "r.length", (-F.col("r.period")).alias("period"),
+                       F.floor(F.col("r.length") * 1000 / -F.col("r.period")).alias("exponent_milli"),
+                       "runs_sha256", "collapsed_sha256")
+
+
+def conversation_audits(conversations: DataFrame) -> DataFrame:
+    """Per conversation: its faults, the cheapest edits that mend it, and a digest of the repaired messages."""
+    repaired, report = conversation_repair.repair(conversations)
+    line = F.when(F.col("edit") != "D", F.concat_ws(":", "role", "text"))
+    steps = F.array_sort(F.collect_list(F.struct("place", "part", "edit", line.alias("line"))))
+    edits = repaired.groupBy("conv_id").agg(steps.alias("steps")).select(
+        "conv_id", F.array_join("steps.edit", "").alias("audit"), F.sha2(F.array_join("steps.line", "\n"), 256).alias("repaired_sha256"))
+    return report.join(edits, "conv_id", "left").select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
