@@ -90,10 +90,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256
     query with fewer than ``k`` candidates gets them all.  Left out on both
     sides are null ids, embeddings that are null, empty or hold a null or
     non-finite component, and those too long for scores of 64 bits.  Embeddings
-    are only compared with those of equal size.  Other columns are ignored; an
-    empty table gives an empty result.
+    are only compared with those of equal size.  A repeated row of ``vectors``
+    is found as often as it occurs; of queries with the same id, that with the
+    smallest embedding counts.  Other columns are ignored; an empty table gives
+    an empty result.
     """
-    found, asked = saved(whole_numbers(vectors, scale), "vectors"), saved(whole_numbers(queries, scale), "queries")
+    found = saved(whole_numbers(vectors, scale), "vectors")
+    asked = saved(whole_numbers(queries, scale).groupBy("id").agg(F.min("v").alias("v")), "queries")
 
     def dealt(rows: DataFrame, own: str, own_tiles: int, other: str, other_tiles: int) -> DataFrame:
         return rows.select(F.size("v").alias("size"), F.pmod(F.xxhash64("id"), F.lit(own_tiles)).alias(own),
