@@ -38,6 +38,9 @@ class RunConfig:
     # Merge only newly ingested raw rows into an existing clean table instead
     # of rebuilding it from the whole raw table (same result, less work).
     incremental_clean: bool = False
+    # Request ids per range of the clean table.  An update writes whole ranges;
+    # ids rise as requests are entered, so most updates touch the last few.
+    range_width: int = 1_000_000
 
     @property
     def until(self) -> str:

@@ -225,22 +225,17 @@ def merge_latest(current: DataFrame | None, versions: DataFrame,
     return untouched.unionByName(keep_latest(touched.unionByName(latest), key))
 
 
-def merge_clean(clean: DataFrame, raw: DataFrame) -> DataFrame:
-    """The clean table after adding raw versions to those it was built from.
+def updated_requests(clean: DataFrame, raw: DataFrame) -> DataFrame:
+    """Clean rows of all requests that occur in new raw versions, merged with those versions.
 
     The latest-version order is total, so the latest of (clean rows plus new
-    versions) equals the latest over all versions: merging only the new raw
-    rows into the current clean table gives the same table as a full rebuild.
-    Untouched clean rows keep their flag and hours, which depend on the row
-    alone.
+    versions) equals the latest over all versions: putting these rows in place
+    of the old ones gives the same table as a full rebuild.  The flag and hours
+    of all other rows depend on the row alone.
     """
-    fresh = prepare_records(raw).select(*PREPARED_COLUMNS).where(F.col("complaint_id").isNotNull())
-    latest = keep_latest(fresh)
-    keys = latest.select("complaint_id")
-    untouched = clean.select(*CLEAN_COLUMNS).join(keys, "complaint_id", "left_anti")
-    touched = clean.select(*PREPARED_COLUMNS).join(keys, "complaint_id", "left_semi")
-    updated = add_resolution_hours(keep_latest(touched.unionByName(latest)))
-    return untouched.unionByName(updated.select(*CLEAN_COLUMNS))
+    latest = latest_per_key(prepare_records(raw).select(*PREPARED_COLUMNS))
+    touched = clean.select(*PREPARED_COLUMNS).join(latest.select("complaint_id"), "complaint_id", "left_semi")
+    return add_resolution_hours(keep_latest(touched.unionByName(latest))).select(*CLEAN_COLUMNS)
 
 
 def rejected_records(raw: DataFrame) -> DataFrame:

@@ -216,13 +216,19 @@ def _ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def slowest_agencies(performance: DataFrame, as_of: str, k: int = 10,
-                     min_closed: int = 10) -> DataFrame:
-    """The k pairs with the highest median hours in the last complete month."""
-    month_rows = performance.where(
-        (F.col("month") == previous_month_start(as_of))
-        & (F.col("closed_count") >= min_closed)
-        & F.col("median_response_time_hours").isNotNull())
+def _closed_last_month(as_of: str) -> Column:
+    """Whether a request was closed in the last complete month before ``as_of``."""
+    month = previous_month_start(as_of)
+    return (F.col("closed_at") >= month) & (F.col("closed_at") < F.add_months(month, 1).cast("timestamp"))
+
+
+def slowest_agencies(clean: DataFrame, as_of: str, k: int = 10, min_closed: int = 10) -> DataFrame:
+    """The k pairs with the highest median hours in the last complete month.
+
+    Only that month's closures are read beyond the filter.
+    """
+    month_rows = closed_stats_monthly(clean.where(_closed_last_month(as_of))).where(
+        (F.col("closed_count") >= min_closed) & F.col("median_response_time_hours").isNotNull())
     order = [F.col("median_response_time_hours").desc(),
              F.col("agency").asc_nulls_last(), F.col("complaint_type").asc_nulls_last()]
     return _ranked(month_rows, order, k).select(
@@ -230,15 +236,15 @@ def slowest_agencies(performance: DataFrame, as_of: str, k: int = 10,
         "median_response_time_hours", "p90_response_hours")
 
 
-def backlog_by_agency(performance: DataFrame, as_of: str, k: int = 10,
-                      min_closed: int = 10) -> DataFrame:
-    """Open backlog per agency over its pairs qualifying in the last complete month."""
-    qualifying = performance.where(
-        (F.col("month") == previous_month_start(as_of))
-        & (F.col("closed_count") >= min_closed))
-    per_agency = qualifying.groupBy("agency").agg(
-        F.sum("open_count").cast("bigint").alias("open_backlog"),
-        F.count(F.lit(1)).alias("pairs"))
+def backlog_by_agency(clean: DataFrame, as_of: str, k: int = 10, min_closed: int = 10) -> DataFrame:
+    """Open backlog per agency over its pairs qualifying in the last complete month.
+
+    A pair qualifies with ``min_closed`` closures in that month.
+    """
+    pairs = clean.groupBy(*PAIR).agg(F.count_if(_closed_last_month(as_of)).alias("_closed"),
+                                     F.count_if(F.col("closed_at").isNull()).alias("_open"))
+    per_agency = pairs.where(F.col("_closed") >= min_closed).groupBy("agency").agg(
+        F.sum("_open").alias("open_backlog"), F.count(F.lit(1)).alias("pairs"))
     order = [F.col("open_backlog").desc(), F.col("agency").asc_nulls_last()]
     return _ranked(per_agency, order, k).select(
         F.col("rank").cast("int"), "agency", "open_backlog", "pairs")

@@ -192,12 +192,12 @@ def daily_category_volume(spark, data_dir):
 
 def slowest_agencies(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
     """The ten slowest agency and type pairs in the last complete month."""
-    return metrics.slowest_agencies(agency_performance(spark, data_dir, config), config.as_of)
+    return metrics.slowest_agencies(_clean(spark, data_dir), config.as_of)
 
 
 def backlog_by_agency(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
     """Open backlog of the agencies' qualifying pairs in the last complete month, top ten."""
-    return metrics.backlog_by_agency(agency_performance(spark, data_dir, config), config.as_of)
+    return metrics.backlog_by_agency(_clean(spark, data_dir), config.as_of)
 
 
 def instant_closures(spark, data_dir):

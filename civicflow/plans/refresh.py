@@ -15,10 +15,9 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from civicflow.config import DEFAULT_CONFIG, RunConfig
-from civicflow.functions.text import clean_text, to_bigint_strict
 from civicflow.operators import cleaning, metrics, quality, source_checks, weather
 from civicflow.plans.descriptions import (
     COLUMN_DESCRIPTIONS, SUMMARY_GRAIN, SUMMARY_TABLES, TABLE_DESCRIPTIONS,
@@ -64,69 +63,69 @@ def log_quality(store: TableStore, checks: dict, run_at: dt.datetime | None = No
     _describe(store, "quality_log")
 
 
-def _unmerged(raw: DataFrame, delivered: DataFrame, store: TableStore) -> DataFrame:
-    """Raw rows of all deliveries whose row count differs from the one last merged."""
-    if not store.exists("merged_deliveries"):
-        return raw
+def _new_deliveries(delivered: DataFrame, store: TableStore) -> DataFrame:
+    """Deliveries whose row count differs from the one last merged."""
     merged = store.read("merged_deliveries").alias("m")
-    new = delivered.alias("d").join(merged, [F.col(f"d.{c}").eqNullSafe(F.col(f"m.{c}")) for c in delivered.columns],
-                                    "left_anti").alias("n")
-    return raw.alias("r").join(new, [F.col(f"r.{c}").eqNullSafe(F.col(f"n.{c}")) for c in DELIVERY], "left_semi")
+    return delivered.alias("d").join(
+        merged, [F.col(f"d.{c}").eqNullSafe(F.col(f"m.{c}")) for c in delivered.columns], "left_anti")
+
+
+def _of_deliveries(rows: DataFrame, deliveries: DataFrame, how: str) -> DataFrame:
+    return rows.alias("r").join(deliveries.alias("n"), [F.col(f"r.{c}").eqNullSafe(F.col(f"n.{c}")) for c in DELIVERY], how)
 
 
 def refresh_clean_table(spark: SparkSession, raw: DataFrame, store: TableStore,
-                        report: RefreshReport | None = None,
-                        incremental: bool = False) -> RefreshReport:
+                        report: RefreshReport | None = None, incremental: bool = False,
+                        range_width: int = DEFAULT_CONFIG.range_width) -> RefreshReport:
     """Clean, quarantine bad ids, deduplicate, check, log, gate, then upsert.
 
     With ``incremental`` and an existing clean table, only deliveries that are
-    new or have grown since the last refresh are cleaned and merged into it
-    (see :func:`cleaning.merge_clean`).  The raw table is append-only, so the
-    result equals a full rebuild, whatever ingest times late rows carry.
+    new or have grown since the last refresh are cleaned, rejected and merged
+    (see :func:`cleaning.updated_requests`), and only the id ranges that hold
+    their requests are written.  Older raw files are skipped by their newest
+    ingest time.  The raw table is append-only, so the result equals a full
+    rebuild, whatever ingest times late rows carry.
     """
     use_utc(spark)
     report = report or RefreshReport()
-    # Raw and rejected row counts are observed while the rejects are written:
-    # that write reads every raw row in its final stage, where Spark applies
-    # each task's metrics exactly once even if tasks are retried.
-    seen = Observation(f"stages_{new_run_id()}")
-    observed = raw.observe(
-        seen, F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(to_bigint_strict(clean_text("unique_key")).isNull()).alias("rejected_rows"))
-
-    staged_path = f"{store.root}/_staging/clean/{new_run_id()}"
-    delivered = raw.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("raw_rows"))
-    if incremental and store.exists("clean"):
-        candidate = cleaning.merge_clean(store.read("clean"), _unmerged(raw, delivered, store))
+    staging = f"{store.root}/_staging/{new_run_id()}"
+    raw.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("raw_rows")).write.parquet(f"{staging}/deliveries")
+    delivered = spark.read.parquet(f"{staging}/deliveries")
+    incremental = incremental and store.exists("clean")
+    if incremental:
+        new = _new_deliveries(delivered, store)
+        since = new.agg(F.min(F.coalesce(INGESTED_AT, F.lit("0001-01-01").cast("timestamp"))).cast("string")).first()[0]
+        recent = F.lit(False) if since is None else F.col(INGESTED_AT).isNull() | (F.col(INGESTED_AT) >= F.lit(since).cast("timestamp"))
+        fresh = _of_deliveries(raw.where(recent), new, "left_semi")
+        changed = cleaning.updated_requests(store.read("clean"), fresh)
+        rejects = _of_deliveries(store.read("rejects"), new, "left_anti").unionByName(cleaning.rejected_records(fresh))
     else:
-        candidate = cleaning.build_clean_table(raw)
+        changed, rejects = cleaning.build_clean_table(raw), cleaning.rejected_records(raw)
 
-    # The rejects and the staged clean result are independent writes.
+    # The rejects and the staged clean rows are independent writes.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        rejects = pool.submit(store.replace, "rejects", cleaning.rejected_records(observed))
-        staging = pool.submit(candidate.write.parquet, staged_path)
-        rejects.result()
-        staging.result()
-    counts = seen.get
-    staged = spark.read.parquet(staged_path)
-
-    checks = quality.quality_gate(staged).first().asDict()
+        writes = [pool.submit(store.replace, "rejects", rejects), pool.submit(changed.write.parquet, f"{staging}/clean")]
+        for write in writes:
+            write.result()
+    staged = result = spark.read.parquet(f"{staging}/clean")
+    if incremental:
+        untouched = store.read("clean").join(staged.select("complaint_id"), "complaint_id", "left_anti")
+        result = untouched.unionByName(staged)
+
+    checks = quality.quality_gate(result).first().asDict()
     log_quality(store, checks)
     quality.enforce_quality_gate(checks)
-    stage = {"raw_rows": counts["raw_rows"], "rejected_rows": counts["rejected_rows"],
-             "clean_rows": checks["total_rows"],
-             "removed_by_dedup": counts["raw_rows"] - counts["rejected_rows"] - checks["total_rows"]}
-
-    store.upsert("clean", staged, ["complaint_id"], check_unique=False)
+    store.upsert("clean", staged, ["complaint_id"], check_unique=False, range_width=range_width)
     store.replace("merged_deliveries", delivered)
     _describe(store, "clean")
-    report.stages.update(stage)
+
+    rejected = store.read("rejects").count()
+    raw_rows = delivered.agg(F.coalesce(F.sum("raw_rows"), F.lit(0))).first()[0]
+    report.stages.update({"raw_rows": raw_rows, "rejected_rows": rejected, "clean_rows": checks["total_rows"],
+                          "removed_by_dedup": raw_rows - rejected - checks["total_rows"]})
     report.checks = checks
-    report.tables.update({
-        "clean": store.read("clean").count(),
-        "rejects": store.read("rejects").count(),
-        "quality_log": store.read("quality_log").count(),
-    })
+    report.tables.update({"clean": store.read("clean").count(), "rejects": rejected,
+                          "quality_log": store.read("quality_log").count()})
     return report
 
 
@@ -178,7 +177,7 @@ def refresh_marts(spark: SparkSession, clean: DataFrame, fetches: DataFrame, sto
 def refresh_all(spark: SparkSession, raw: DataFrame, fetches: DataFrame, store: TableStore,
                 config: RunConfig) -> RefreshReport:
     """Clean-table refresh, then summaries from the clean snapshot just published."""
-    report = refresh_clean_table(spark, raw, store, incremental=config.incremental_clean)
+    report = refresh_clean_table(spark, raw, store, incremental=config.incremental_clean, range_width=config.range_width)
     refresh_marts(spark, store.read("clean"), fetches, store, config, prune=True, report=report)
     return report
 
@@ -244,8 +243,7 @@ def catch_up(spark: SparkSession, source: DataFrame, workspace: Workspace, fetch
     store = workspace.store
     if not store.exists("clean"):
         refresh_clean_table(spark, workspace.raw_rows(), store)
-    # Later snapshots go to other folders, so this one stays readable.
-    before = spark.read.parquet(store.location("clean"))
+    before = store.read_fixed("clean")
     landing.land_records(source_checks.current_records(source), workspace.landing, config.as_of[:10], config.page_size)
     workspace.stream_landed()
     refresh_all(spark, workspace.raw_rows(), fetches, store, replace(config, incremental_clean=True))

@@ -5,7 +5,9 @@ metastore in production).  Parquet has no row-level merge, and Spark will
 not overwrite a path it is reading, so every replacing write goes to a new
 snapshot folder and the table is pointed at it only after the write has
 succeeded: a failed write leaves the previous snapshot in place and
-readable.  Writes are single-writer per table.  Old snapshot folders are
+readable.  Large tables can be stored in ranges of their key, each with a
+folder of its own, so an upsert writes only the ranges it touches.  Writes are
+single-writer per table.  Old snapshot folders are
 kept for recovery; removing them is left to the operator's retention
 policy.
 """
@@ -19,6 +21,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 
+# A table in ranges is partitioned by a column of this name and the keys per range.
+RANGE_OF = "_range_of_"
+
+
 class DuplicateKeyError(ValueError):
     """Raised when an upsert source holds a key more than once."""
 
@@ -68,7 +74,14 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table's current snapshot."""
-        return self.spark.read.table(self.ident(name))
+        rows = self.spark.read.table(self.ident(name))
+        return rows.drop(*[c for c in rows.columns if c.startswith(RANGE_OF)])
+
+    def read_fixed(self, name: str) -> DataFrame:
+        """The table as it is now, also after later writes."""
+        rows = self.read(name)
+        folders = list(self._ranges(name).values()) or [self.location(name)]
+        return self.spark.read.schema(rows.schema).parquet(*folders)
 
     def location(self, name: str) -> str:
         """Folder of the table's current snapshot."""
@@ -96,11 +109,40 @@ class TableStore:
         for name in self._list(self.root):
             if name.startswith("_") or self.exists(name):
                 continue
-            folders = [f"{self.root}/{name}/{f}" for f in self._list(f"{self.root}/{name}")]
-            written = [f for f in folders if "_SUCCESS" in self._list(f)]
-            if written:
+            written = self._written(name)
+            ranges = self._ranges(name)
+            if ranges:
+                column = next(iter(ranges)).split("=")[0]
+                self._register_ranges(name, self.spark.read.parquet(written[-1]), column)
+                self._point_ranges(name, ranges)
+            elif written:
                 self._register(name, written[-1])
 
+    def _written(self, name: str) -> list[str]:
+        """Folders of the table's completed writes, oldest first."""
+        folders = [f"{self.root}/{name}/{f}" for f in self._list(f"{self.root}/{name}")]
+        return [f for f in folders if "_SUCCESS" in self._list(f)]
+
+    def _ranges(self, name: str) -> dict[str, str]:
+        """For a table stored in ranges: each range (``column=number``) and its newest folder."""
+        return {part: f"{folder}/{part}" for folder in self._written(name)
+                for part in self._list(folder) if part.startswith(RANGE_OF)}
+
+    def _register_ranges(self, name: str, rows: DataFrame, column: str) -> None:
+        fields = ", ".join(f"{quote_identifier(f.name)} {f.dataType.simpleString()}" for f in rows.schema if f.name != column)
+        self.spark.sql(f"CREATE TABLE {self.ident(name)} ({fields}, {column} BIGINT) USING parquet "
+                       f"PARTITIONED BY ({column}) LOCATION {quote_text(f'{self.root}/{name}')}")
+
+    def _point_ranges(self, name: str, ranges: Mapping[str, str]) -> None:
+        """Point ranges of the table at their new folders, one by one."""
+        known = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.ident(name)}").collect()}
+        new = " ".join(f"PARTITION ({part}) LOCATION {quote_text(folder)}" for part, folder in ranges.items() if part not in known)
+        if new:
+            self.spark.sql(f"ALTER TABLE {self.ident(name)} ADD {new}")
+        for part in known & set(ranges):
+            self.spark.sql(f"ALTER TABLE {self.ident(name)} PARTITION ({part}) SET LOCATION {quote_text(ranges[part])}")
+        self.spark.catalog.refreshTable(f"{self.schema}.{name}")
+
     def _register(self, name: str, folder: str) -> None:
         self.spark.sql(f"CREATE TABLE {self.ident(name)} USING parquet LOCATION {quote_text(folder)}")
 
@@ -125,23 +167,47 @@ class TableStore:
         else:
             self._register(name, folder)
 
-    def upsert(self, name: str, source: DataFrame, keys: Sequence[str],
-               null_safe: bool = False, check_unique: bool = True) -> str:
+    def upsert(self, name: str, source: DataFrame, keys: Sequence[str], null_safe: bool = False,
+               check_unique: bool = True, range_width: int | None = None) -> None:
         """Replace matching rows, insert new keys, keep target-only rows.
 
         Matching uses ``=`` on the keys, or ``<=>`` with ``null_safe`` so null
         keys match each other.  A source holding a key twice is refused.
-        Creates the table from the source when it does not exist.
+        Creates the table from the source when it does not exist; with
+        ``range_width``, in ranges of so many consecutive values of its single
+        whole-number key.  Later upserts of such a table write only the ranges
+        that hold a key of the source.
         """
         if check_unique:
             repeated = (source.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count())
             if repeated:
                 raise DuplicateKeyError(f"upsert source for {name} repeats a key of {list(keys)}")
-        if not self.exists(name):
-            return self.replace(name, source)
-        target = self.read(name)
+        created = not self.exists(name)
+        if created and range_width is None:
+            self.replace(name, source)
+            return
+        if created:
+            self._register_ranges(name, source, f"{RANGE_OF}{range_width}")
+        target = self.spark.read.table(self.ident(name))
+        column = target.columns[-1]
+        if column.startswith(RANGE_OF):
+            self._upsert_ranges(name, source, target, keys[0], column)
+            return
         kept = target.join(source, _key_match(target, source, keys, null_safe), "left_anti")
-        return self.replace(name, kept.unionByName(source.select(*target.columns)))
+        self.replace(name, kept.unionByName(source.select(*target.columns)))
+
+    def _upsert_ranges(self, name: str, source: DataFrame, target: DataFrame, key: str, column: str) -> None:
+        """Write the touched ranges anew.  If stopped midway, a rerun completes it."""
+        number = F.coalesce(F.expr(f"{quote_identifier(key)} div {column.removeprefix(RANGE_OF)}"), F.lit(0))
+        placed = source.withColumn(column, number).select(*target.columns)
+        touched = [r[0] for r in placed.select(column).distinct().collect()]
+        if not touched:
+            return
+        kept = target.where(F.col(column).isin(touched)).join(source.select(key), key, "left_anti").select(*target.columns)
+        folder = f"{self.root}/{name}/snapshot={new_run_id()}"
+        # One task a range: it holds at most as many rows as the range has keys.
+        kept.unionByName(placed).repartition(column).write.partitionBy(column).parquet(folder)
+        self._point_ranges(name, {f"{column}={n}": f"{folder}/{column}={n}" for n in touched})
 
     # ------------------------------------------------------ descriptions
     def describe(self, name: str, table_comment: str, column_comments: Mapping[str, str]) -> None:

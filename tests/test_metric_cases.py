@@ -188,3 +188,16 @@ def test_approximate_borough_metrics_stay_within_rank_bounds(spark, data_root):
         assert _rank_ok(h, r.median_response_time_hours, 0.5)
         assert _rank_ok(h, r.p90_response_hours, 0.9)
         assert _rank_ok(a, r.median_open_age_hours, 0.5)
+
+
+def test_slowest_pairs_and_backlogs_look_at_the_last_complete_month_only(spark):
+    graffiti, noise, lost = ({"complaint_type": t, "agency": a} for t, a in (("Graffiti", "DOT"), ("Noise", "DOT"), ("Lost", None)))
+    rows = [*in_month(7, *[8] * 10, **graffiti), *in_month(7, *[20] * 9, **noise), *in_month(7, *[30] * 11, **lost),
+            *in_month(6, *[500] * 12, **graffiti), *in_month(6, *[500] * 12, **noise),
+            closed(1, 1, dt.datetime(2026, 7, 31, 23), **noise),  # closes at the as-of time, so in the next month
+            opened(5, **graffiti), opened(9, **graffiti), opened(9, **noise), opened(7, **lost)]
+    df = clean_df(spark, *rows)
+    assert [tuple(r)[:5] for r in metrics.slowest_agencies(df, AS_OF).collect()] == [
+        (1, None, "Lost", 11, Decimal("30.00")), (2, "DOT", "Graffiti", 10, Decimal("8.00"))]
+    assert [tuple(r) for r in metrics.backlog_by_agency(df, AS_OF).collect()] == [(1, "DOT", 2, 1), (2, None, 1, 1)]
+    assert len(metrics.slowest_agencies(df, AS_OF, k=1).collect()) == 1

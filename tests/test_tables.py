@@ -137,3 +137,39 @@ def test_incremental_refresh_equals_full_rebuild(spark, scratch, data_root, fold
     assert sorted(map(tuple, s.read("clean").collect()), key=repr) == \
         sorted(map(tuple, full.read("clean").collect()), key=repr)
     assert report.checks["duplicate_count"] == 0
+
+
+def test_an_upsert_writes_only_the_ranges_it_touches(spark, scratch):
+    s = store(spark, scratch, "ranges")
+    frame = lambda *r: spark.createDataFrame(r, "k long, v string")
+    s.upsert("t", frame((1, "a"), (12, "b"), (15, "c"), (31, "d"), (-4, "e")), ["k"], range_width=10)
+    before, fixed = set(s.read("t").inputFiles()), s.read_fixed("t")
+    s.upsert("t", frame((12, "B"), (19, "f"), (47, "g")), ["k"])
+    s.upsert("t", frame(), ["k"])
+    after = set(s.read("t").inputFiles())
+    expected = [(-4, "e"), (1, "a"), (12, "B"), (15, "c"), (19, "f"), (31, "d"), (47, "g")]
+    assert rows(s.read("t"), "k", "v") == expected
+    kept = {f.split("_range_of_10=")[1].split("/")[0] for f in before & after}
+    assert kept == {"0", "3"} and len(before - after) == 1
+    assert rows(fixed, "k", "v") == [(-4, "e"), (1, "a"), (12, "b"), (15, "c"), (31, "d")]
+    with pytest.raises(DuplicateKeyError):
+        s.upsert("t", frame((1, "x"), (1, "y")), ["k"])
+    # A new session finds the newest folder of each range.
+    spark.sql("DROP SCHEMA t_ranges CASCADE")
+    s = store(spark, scratch, "ranges")
+    s.attach()
+    assert rows(s.read("t"), "k", "v") == expected
+
+
+def test_an_incremental_refresh_keeps_the_files_of_other_requests(spark, scratch):
+    s = store(spark, scratch, "touched")
+    first = [{"unique_key": str(n)} for n in (1, 2, 150, 290)] + [{"unique_key": "x"}]
+    later = dt.datetime(2026, 6, 1)
+    refresh.refresh_clean_table(spark, raw_df(spark, *first), s, range_width=100)
+    before = set(s.read("clean").inputFiles())
+    new = [{"unique_key": "150", "agency": "dot", "_ingested_at": later}, {"unique_key": "y", "_ingested_at": later}]
+    report = refresh.refresh_clean_table(spark, raw_df(spark, *first, *new), s, incremental=True)
+    assert len(before & set(s.read("clean").inputFiles())) == 2
+    assert rows(s.read("clean"), "complaint_id", "agency") == [(1, "DSNY"), (2, "DSNY"), (150, "DOT"), (290, "DSNY")]
+    assert rows(s.read("rejects"), "unique_key") == [("x",), ("y",)]
+    assert report.stages == {"raw_rows": 7, "rejected_rows": 2, "clean_rows": 4, "removed_by_dedup": 1}
