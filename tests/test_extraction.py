@@ -9,7 +9,8 @@ from pyspark.sql import Window, functions as F
 from civicflow.config import RunConfig
 from civicflow.operators.ranking import position_within_groups
 from civicflow.plans.tables import TableStore
-from civicflow.sources import extraction, landing
+from civicflow.schema import RAW_FIELDS
+from civicflow.sources import extraction, landing, raw
 
 
 def test_day_ranges_tile_the_interval(spark):
@@ -145,3 +146,23 @@ def test_positions_do_not_depend_on_shared_shuffles(spark, reuse):
         assert tuple(ranked.agg(F.count("*"), F.count_if(right)).first()) == (count, count)
     finally:
         spark.conf.set("spark.sql.exchange.reuse", before)
+
+
+def test_landed_pages_hold_at_most_a_page_and_never_overwrite(spark, scratch):
+    records = spark.range(2500).selectExpr("string(id) AS unique_key", "named_struct('latitude', '1.5', 'zip', string(null)) AS location")
+    for _ in range(2):
+        landing.land_records(records.coalesce(1), scratch, "2026-08-01", page_size=1000)
+    landed = landing.read_landed(spark, scratch, "unique_key string")
+    sizes = [r["count"] for r in landed.groupBy("file_name").count().collect()]
+    assert sorted(sizes) == [500, 500, 1000, 1000, 1000, 1000]
+    assert landed.select("unique_key").distinct().count() == 2500
+
+
+def test_landed_json_keeps_texts_as_they_are(spark, scratch):
+    # Made up for the test: nested and unknown fields, a number, text with spaces, a line that is no JSON.
+    lines = ['{"unique_key": " 7 ", "location": {"latitude": "1.5", "a": [1]}, "extra": 1}', '{"unique_key": 8, "city": ""}', "{broken"]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.option("compression", "gzip").text(f"{scratch}/json")
+    rows = raw.read_raw_json(spark, f"{scratch}/json")
+    assert rows.columns == list(RAW_FIELDS)
+    found = {(r.unique_key, r.location, r.city) for r in rows.collect()}
+    assert found == {(" 7 ", '{"latitude": "1.5", "a": [1]}', None), ("8", None, ""), (None, None, None)}

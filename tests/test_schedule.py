@@ -27,7 +27,7 @@ def forget(spark, schema):
 
 def test_each_run_continues_from_the_last_even_in_a_new_session(spark, scratch, tables):
     feed, fetches = tables["request_feed"], tables["weather_fetches"]
-    runs = ["2026-07-20 08:00:00", "2026-07-27 08:00:00", "2026-07-27 08:00:00"]
+    runs = ["2025-10-20 08:00:00", "2025-10-27 08:00:00", "2025-10-27 08:00:00"]
     for run_at in runs:
         ws = Workspace(spark, scratch, "t_schedule")
         refresh.scheduled_run(spark, feed.where(F.col("row_created_at") <= F.lit(run_at).cast("timestamp")), ws, fetches, run_at)
@@ -37,7 +37,7 @@ def test_each_run_continues_from_the_last_even_in_a_new_session(spark, scratch,
         forget(spark, "t_schedule")
     first, second, again = sorted(log, key=lambda r: (r.raw_rows, r.run_at, -r.records))
     assert first.since == DEFAULT_CONFIG.start_date and second.since == first.new_cursor and again.since == second.new_cursor
-    assert (first.chunks, second.records > 0, again.records, again.pages) == (293, True, 0, 0)
+    assert (first.chunks, second.records > 0, again.records, again.pages) == (20, True, 0, 0)
     assert (first.raw_rows, second.raw_rows, again.raw_rows) == (first.records, first.records + second.records, second.raw_rows)
     assert again.new_cursor == second.new_cursor and (ingested, quality) == (2, 3)
     seen = feed.where(F.col("created_date") <= second.new_cursor).select("unique_key").distinct().count()
@@ -46,12 +46,12 @@ def test_each_run_continues_from_the_last_even_in_a_new_session(spark, scratch,
 
 def test_updates_from_the_command_line_continue_too(spark, scratch, data_root, capsys):
     data = os.path.join(data_root, "sf0.001")
-    for as_of in ("2026-07-01 00:00:00", "2026-08-01 00:00:00", "2026-08-01 00:00:00"):
+    for as_of in ("2025-10-20 00:00:00", "2025-10-24 00:00:00", "2025-10-24 00:00:00"):
         main(["update", data, scratch, "--schema", "t_cli", "--as-of", as_of])
         forget(spark, "t_cli")
     counts = [int(line.split()[0]) for line in capsys.readouterr().out.splitlines() if "new records" in line]
     whole = spark.read.parquet(f"{data}/request_feed.parquet").where(
-        (F.col("created_date") > "2025-10-01T00:00:00.000") & (F.col("created_date") <= "2026-08-01T00:00:00.000")).count()
+        (F.col("created_date") > "2025-10-01T00:00:00.000") & (F.col("created_date") <= "2025-10-24T00:00:00.000")).count()
     assert counts[0] > counts[1] > counts[2] == 0 and sum(counts) == whole
 
 
