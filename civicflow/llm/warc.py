@@ -75,10 +75,11 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 100, segmen
     known = pages.select(F.col("page_id").cast("bigint"), "url",
                          F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     known = known.withColumn("digest", F.sha2("payload", 256)).withColumn("size", F.octet_length("payload"))
-    firsts = (known.where(F.col("size") >= least_bytes).groupBy("digest")
-                   .agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1"))
-    original = F.when((F.col("page_id") != F.col("first")) & (F.col("size") >= least_bytes), F.col("first"))
-    stored = known.join(firsts, "digest", "left").withColumn("original", original)
+    # Ids and digests find the copies, so payloads need no shuffle while the list of revisits is small.
+    digests = known.where(F.col("size") >= least_bytes).select("page_id", "digest")
+    firsts = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
+    revisits = digests.join(firsts, "digest").where("page_id <> original").select("page_id", "digest", "original").distinct()
+    stored = known.join(revisits, ["page_id", "digest"], "left")
 
     def run(batches):
         for batch in batches:
@@ -119,7 +120,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     against the total length and, decoded, against the digest; a record that
     fails raises an error.  A folder without records gives an empty result.
     """
-    def parse(batches):
+    def parse(batches, segmented):
         whole = lambda text: None if text is None else int(text)
         for batch in batches:
             for archive in batch["content"]:
@@ -128,7 +129,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                          "type": f["WARC-Type"], "page_id": whole(f.get("Page-ID")),
                          "refers_to": whole(f.get("Refers-To-Page-ID")),
                          "digest": f.get("WARC-Payload-Digest", "").removeprefix("sha256:") or None, "block": block}
-                        for f, block in records_in(archive.as_py())]
+                        for f, block in records_in(archive.as_py()) if ("WARC-Segment-Number" in f) == segmented]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema([("origin", pa.string()), ("number", pa.int32()), ("total", pa.int64()), ("type", pa.string()),
@@ -142,12 +143,16 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             raise ValueError(f"a record's segments {numbers} have {len(block)} bytes of {total}")
         return unchunked(block[block.index(END) + 4:]) if block else None
 
-    records = spark.read.format("binaryFile").load(folder).select("content").mapInArrow(parse, RECORD)
-    pages = records.groupBy("origin").agg(
+    archives = spark.read.format("binaryFile").load(folder).select("content")
+    single = archives.mapInArrow(lambda batches: parse(batches, False), RECORD).select(
+        "origin", F.array(F.struct("number", "block")).alias("segments"), "total", "page_id", "refers_to", "digest",
+        F.col("type").alias("record_type"))
+    # Only records in segments are grouped; all others stay where they were read.
+    joint = archives.mapInArrow(lambda batches: parse(batches, True), RECORD).groupBy("origin").agg(
         F.array_sort(F.collect_list(F.struct("number", "block"))).alias("segments"), F.max("total").alias("total"),
         *[F.max(c).alias(c) for c in ("page_id", "refers_to", "digest")],
         F.max(F.when(F.col("type") != "continuation", F.col("type"))).alias("record_type"))
-    read = pages.withColumn("payload", joined("segments", "total"))
+    read = single.unionByName(joint).withColumn("payload", joined("segments", "total"))
     wrong = F.col("payload").isNotNull() & (F.sha2("payload", 256) != F.col("digest"))
     payload = F.when(wrong, F.raise_error(F.concat(F.lit("wrong digest in record "), "origin")).cast("binary")).otherwise(F.col("payload"))
     return read.select("page_id", "record_type", "refers_to", "digest", payload.alias("payload"))
