@@ -16,6 +16,8 @@ from uuid import uuid4
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from civicflow.llm.tables import saved
+
 END = b"\r\n\r\n"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked" + END
 
@@ -75,11 +77,11 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 100, segmen
     known = pages.select(F.col("page_id").cast("bigint"), "url",
                          F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     known = known.withColumn("digest", F.sha2("payload", 256)).withColumn("size", F.octet_length("payload"))
-    # Ids and digests find the copies, so payloads need no shuffle while the list of revisits is small.
+    # Ids and digests find the copies.  Stored, their list has a known size, and while it is small payloads need no shuffle.
     digests = known.where(F.col("size") >= least_bytes).select("page_id", "digest")
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
     revisits = digests.join(firsts, "digest").where("page_id <> original").select("page_id", "digest", "original").distinct()
-    stored = known.join(revisits, ["page_id", "digest"], "left")
+    stored = known.join(saved(revisits, "revisits"), ["page_id", "digest"], "left")
 
     def run(batches):
         for batch in batches:
