@@ -29,6 +29,8 @@ class RunConfig:
     target_hours: int = 72
     # Days after a closing during which a new request counts as raised again.
     raised_again_days: int = 30
+    # Last month whose first report is compared with current figures.
+    last_restated_month: str = "2026-06-01"
     # Rows per landed file, and the extraction look-back when extracting by
     # last-change time.
     page_size: int = 50_000

@@ -129,3 +129,34 @@ def raised_again(clean: DataFrame, within_days: int = 30) -> DataFrame:
     return found.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("closed_count"), again.alias("raised_again_count"),
         (again / F.count(F.lit(1))).alias("raised_again_share"))
+
+
+def _merged(spans: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Spans of equal ``keys`` joined where they overlap or touch, with their number of requests."""
+    by_start = Window.partitionBy(*keys).orderBy("started_at")
+    reached = F.max("_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(reached.isNull() | (F.col("started_at") > reached), 1).otherwise(0)
+    numbered = spans.withColumn("_begins", begins).withColumn(
+        "_group", F.sum("_begins").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*keys, "_group").agg(
+        F.min("started_at").alias("started_at"), F.max("_end").alias("_end"), F.sum("request_count").alias("request_count")).drop("_group")
+
+
+def incidents(clean: DataFrame) -> DataFrame:
+    """Requests of one type at one address merged into incidents where they overlap in time.
+
+    A request lasts from its creation to its closing, both included, or without
+    end while it is open; so does an incident, from its first request to the
+    last closing.  Requests without an address or creation time, or with an
+    implausible duration, are left out.
+
+    Requests are merged within the hour of their creation first, so an address
+    with very many requests is spread over its hours.
+    """
+    never = F.lit("9999-12-31").cast("timestamp")
+    spans = clean.where(F.col("incident_address").isNotNull() & F.col("created_at").isNotNull() & F.col("_duration_valid")
+                        & (F.col("closed_at").isNull() | (F.col("closed_at") >= F.col("created_at")))).select(
+        *PROBLEM, F.date_trunc("hour", "created_at").alias("_hour"), F.col("created_at").alias("started_at"),
+        F.coalesce("closed_at", never).alias("_end"), F.lit(1).alias("request_count"))
+    found = _merged(_merged(spans, (*PROBLEM, "_hour")).drop("_hour"), PROBLEM)
+    return found.select(*PROBLEM, "started_at", F.when(F.col("_end") < never, F.col("_end")).alias("ended_at"), "request_count")

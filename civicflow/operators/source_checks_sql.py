@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from civicflow.operators.cleaning_sql import BUILD_CLEAN_TABLE_SQL, CLEAN_CTE, clean, local_time, strict_bigint
+from civicflow.operators.cleaning_sql import (
+    BUILD_CLEAN_TABLE_SQL, CLEAN_CTE, LATEST_ORDER, PREPARED_CTE, clean, local_time, strict_bigint,
+)
+from civicflow.operators.metrics_sql import median_hours, sorted_list
 
 STALE_OPEN_TICKETS_SQL = f"""WITH {CLEAN_CTE},
 closures AS (
@@ -57,3 +60,24 @@ after AS ({_CLEAN_AFTER})
 SELECT complaint_id, {_STATE}, _duration_valid, response_time_hours,
        CASE WHEN b.id IS NULL THEN 'new' WHEN b.state IS DISTINCT FROM row({_STATE}) THEN 'changed' ELSE 'same' END AS change
 FROM after LEFT JOIN (SELECT complaint_id AS id, row({_STATE}) AS state FROM before) b ON b.id = complaint_id"""
+
+_MONTHLY = f"""SELECT agency, complaint_type, date_trunc('month', closed_at) AS month, count(*) AS n,
+       {median_hours(sorted_list('CAST(response_time_hours * 100 AS BIGINT)'))} AS m"""
+
+RESTATED_MONTHS_SQL = f"""WITH {PREPARED_CTE},
+months AS (SELECT m, m + INTERVAL 1 MONTH + INTERVAL 7 DAY AS report
+           FROM range(TIMESTAMP '2025-10-01', TIMESTAMP '2026-07-01', INTERVAL 1 MONTH) r(m)),
+known AS (
+  SELECT *, (epoch_us(date_trunc('second', closed_at)) - epoch_us(date_trunc('second', created_at))) // 1000000 AS s
+  FROM (SELECT * FROM months JOIN prepared ON _ingested_at < report WHERE complaint_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY m, complaint_id ORDER BY {LATEST_ORDER}) = 1)
+  WHERE date_trunc('month', closed_at) = m),
+timed AS (
+  SELECT *, CASE WHEN s BETWEEN 0 AND 157788000 THEN CAST((s + 18) // 36 * 0.01 AS DECIMAL(10,2)) END AS response_time_hours FROM known),
+first AS ({_MONTHLY} FROM timed GROUP BY 1, 2, 3),
+current AS ({_MONTHLY} FROM ({CATCH_UP_FROM_SOURCE_SQL}) WHERE date_trunc('month', closed_at) IN (SELECT m FROM months) GROUP BY 1, 2, 3)
+SELECT coalesce(f.agency, c.agency) AS agency, coalesce(f.complaint_type, c.complaint_type) AS complaint_type,
+       coalesce(f.month, c.month) AS month, coalesce(f.n, 0) AS first_closed_count, coalesce(c.n, 0) AS current_closed_count,
+       f.m AS first_median_hours, c.m AS current_median_hours
+FROM first f FULL JOIN current c ON f.agency IS NOT DISTINCT FROM c.agency
+  AND f.complaint_type IS NOT DISTINCT FROM c.complaint_type AND f.month = c.month"""

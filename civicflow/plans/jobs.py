@@ -474,6 +474,17 @@ def catch_up_from_source(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
     return refresh.catch_up(spark, read_table(spark, data_dir, FEED), ws, read_table(spark, data_dir, FETCHES), config)
 
 
+def restated_months(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Each month's closure figures as first reported, beside those after catching up with the source."""
+    return history.restated_months(request_history(spark, data_dir), catch_up_from_source(spark, data_dir, config),
+                                   config.start_date[:10], config.last_restated_month)
+
+
+def incidents(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """Simultaneous requests about one problem at one address, merged, after catching up with the source."""
+    return backlog.incidents(catch_up_from_source(spark, data_dir, config))
+
+
 def _raw_files(data_dir: str) -> str:
     """The raw table as a path that a file stream accepts, be it one file or a folder of files."""
     return f"{data_dir}/{RAW}.parque[t]"

@@ -142,3 +142,37 @@ def test_a_state_that_returns_is_a_new_period(spark):
     found = history.request_history(cleaning.prepare_records(raw_df(spark, *same_time))).orderBy("version").collect()
     assert [(r.version, r.status, r.valid_from.day, r.valid_to and r.valid_to.day) for r in found] == [
         (1, "Open", 1, 2), (2, "Assigned", 2, 3), (3, "Open", 3, None)]
+
+
+def test_incidents_are_groups_of_overlapping_requests(spark):
+    for seed in (7, 8):
+        df, rows = requests(spark, seed, 250)
+        spans = defaultdict(list)
+        for r in rows:
+            end = r.closed_at or dt.datetime.max
+            if r.incident_address and r.created_at and r._duration_valid and end >= r.created_at:
+                spans[r.complaint_type, r.borough, r.incident_address].append((r.created_at, end))
+        expected = []
+        for place, own in spans.items():
+            groups = []
+            for start, end in sorted(own):
+                if groups and start <= groups[-1][1]:
+                    groups[-1] = groups[-1][0], max(end, groups[-1][1]), groups[-1][2] + 1
+                else:
+                    groups.append((start, end, 1))
+            expected += [(*place, start, None if end == dt.datetime.max else end, n) for start, end, n in groups]
+        assert Counter(map(tuple, backlog.incidents(df).collect())) == Counter(expected)
+
+
+def test_first_figures_are_those_known_a_week_after_the_month(spark):
+    closed = {"created_date": "2026-03-30T00:00:00", "closed_date": "2026-03-31T00:00:00"}
+    versions = [
+        closed | {"unique_key": "1", "_ingested_at": dt.datetime(2026, 4, 7, 23)},
+        closed | {"unique_key": "2", "_ingested_at": dt.datetime(2026, 4, 8)},  # delivered too late for the report
+        closed | {"unique_key": "3", "_ingested_at": dt.datetime(2026, 4, 1)},
+        {"unique_key": "3", "agency": "dot", "_ingested_at": dt.datetime(2026, 4, 9)},  # open again since
+    ]
+    prepared = cleaning.prepare_records(raw_df(spark, *versions))
+    row, = history.restated_months(history.request_history(prepared), cleaning.clean_from_prepared(prepared),
+                                   "2026-01-01", "2026-03-01").collect()
+    assert tuple(row)[2:] == (dt.datetime(2026, 3, 1), 2, 2, Decimal("24.00"), Decimal("24.00"))
