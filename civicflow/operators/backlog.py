@@ -18,18 +18,21 @@ SHARE_TOLERANCE = 1e-9
 PROBLEM = ("complaint_type", "borough", "incident_address")
 
 
-def wait_until_closed(clean: DataFrame, as_of: str) -> DataFrame:
-    """Median and 90th-percentile wait per agency and type, open requests counted in.
+def _hundredths_waited(as_of: str) -> Column:
+    """Hours waited until the closing or, while open, until ``as_of``, in hundredths."""
+    return F.when(F.col("closed_at").isNotNull(), F.col("response_time_hours") * 100).otherwise(
+        open_age_hours(as_of) * 100).cast("bigint")
+
+
+def _waiting_shares(clean: DataFrame, as_of: str) -> DataFrame:
+    """Per agency, type and distinct time waited: closed and open requests, and the share still waiting after it.
 
-    A request still open at ``as_of`` has waited at least its age, so it counts
-    among those waiting up to that age and then leaves without a closure (the
-    Kaplan-Meier estimate).  A percentile that closures have not reached yet is
-    null.  Requests without a usable duration, and those created after
-    ``as_of``, are left out.
+    A request still open has waited at least its age, so it counts among those
+    waiting up to that age and then leaves without a closure (the Kaplan-Meier
+    estimate).
     """
     closed = F.col("closed_at").isNotNull()
-    waited = F.when(closed, F.col("response_time_hours") * 100).otherwise(open_age_hours(as_of) * 100)
-    counts = (clean.select(*PAIR, closed.alias("_is_closed"), waited.cast("bigint").alias("_waited"))
+    counts = (clean.select(*PAIR, closed.alias("_is_closed"), _hundredths_waited(as_of).alias("_waited"))
                    .where(F.col("_waited") >= 0)
                    .groupBy(*PAIR, "_waited")
                    .agg(F.count_if("_is_closed").alias("_closed"), F.count_if(~F.col("_is_closed")).alias("_open")))
@@ -40,17 +43,50 @@ def wait_until_closed(clean: DataFrame, as_of: str) -> DataFrame:
     waiting = counts.withColumn("_waiting", all_rows - F.coalesce(left_before, F.lit(0)))
     still = F.product(1 - F.col("_closed") / F.col("_waiting")).over(
         by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    shares = waiting.withColumn("_still_waiting", still)
+    return waiting.withColumn("_still_waiting", still)
 
+
+def wait_until_closed(clean: DataFrame, as_of: str) -> DataFrame:
+    """Median and 90th-percentile wait per agency and type, open requests counted in.
+
+    A percentile that closures have not reached yet is null.  Requests without
+    a usable duration, and those created after ``as_of``, are left out.
+    """
     def reached(share: float) -> Column:
         enough = (F.col("_closed") > 0) & (F.col("_still_waiting") <= share + SHARE_TOLERANCE)
         return hundredths_to_hours(F.min(F.when(enough, F.col("_waited"))))
 
-    return shares.groupBy(*PAIR).agg(
+    return _waiting_shares(clean, as_of).groupBy(*PAIR).agg(
         F.sum("_closed").alias("closed_count"), F.sum("_open").alias("open_count"),
         reached(0.5).alias("median_wait_hours"), reached(0.1).alias("p90_wait_hours"))
 
 
+def remaining_wait(clean: DataFrame, as_of: str) -> DataFrame:
+    """How much longer each open request is likely to wait, judged by its agency and type.
+
+    ``waiting_share`` is the share of requests that wait longer than this one
+    has.  When half of those are closed too, ``median_remaining_hours`` have
+    passed; it is null if closures never got that far.  Requests closed after
+    ``as_of`` are left out, and open ones without an age get no row.
+    """
+    known = clean.where(F.col("closed_at").isNull() | (F.col("closed_at") <= F.lit(as_of).cast("timestamp")))
+    shares = _waiting_shares(known, as_of)
+    # Each age looks for the largest share, so the earliest closing time, at or below half its own.
+    half = F.when(F.col("_open") > 0, F.struct((F.col("_still_waiting") / 2 + SHARE_TOLERANCE).alias("_share"), F.lit(1).alias("_asks")))
+    step = F.when(F.col("_closed") > 0, F.struct(F.col("_still_waiting").alias("_share"), F.lit(0).alias("_asks")))
+    marks = shares.select(*PAIR, "_waited", "_still_waiting", F.explode(F.array(half, step)).alias("_mark")).where(
+        F.col("_mark").isNotNull())
+    upward = Window.partitionBy(*PAIR).orderBy("_mark._share", "_mark._asks").rowsBetween(Window.unboundedPreceding, -1)
+    closing = F.last(F.when(F.col("_mark._asks") == 0, F.col("_waited")), ignorenulls=True).over(upward)
+    ages = marks.withColumn("_closing", closing).where(F.col("_mark._asks") == 1).alias("s")
+    waiting = known.where(F.col("closed_at").isNull()).select(
+        "complaint_id", *PAIR, open_age_hours(as_of).alias("open_age_hours")).alias("r")
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in PAIR]
+    return waiting.join(ages, [*same, F.col("open_age_hours") * 100 == F.col("_waited")]).select(
+        "complaint_id", "r.agency", "r.complaint_type", "open_age_hours", F.col("_still_waiting").alias("waiting_share"),
+        hundredths_to_hours(F.col("_closing") - F.col("_waited")).alias("median_remaining_hours"))
+
+
 def daily_open_backlog(clean: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """Per agency and day from ``first_day`` to ``last_day``: requests opened, closed and still open.
 

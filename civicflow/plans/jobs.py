@@ -485,6 +485,11 @@ def incidents(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
     return backlog.incidents(catch_up_from_source(spark, data_dir, config))
 
 
+def remaining_wait(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
+    """How much longer each open request is likely to wait, after catching up with the source."""
+    return backlog.remaining_wait(catch_up_from_source(spark, data_dir, config), config.as_of)
+
+
 def _raw_files(data_dir: str) -> str:
     """The raw table as a path that a file stream accepts, be it one file or a folder of files."""
     return f"{data_dir}/{RAW}.parque[t]"

@@ -176,3 +176,28 @@ def test_first_figures_are_those_known_a_week_after_the_month(spark):
     row, = history.restated_months(history.request_history(prepared), cleaning.clean_from_prepared(prepared),
                                    "2026-01-01", "2026-03-01").collect()
     assert tuple(row)[2:] == (dt.datetime(2026, 3, 1), 2, 2, Decimal("24.00"), Decimal("24.00"))
+
+
+def test_remaining_waits_follow_the_share_still_waiting(spark):
+    df, rows = requests(spark, 9, 400)
+    groups, open_rows, expected = defaultdict(list), [], {}
+    for r in rows:
+        if r.closed_at and r.closed_at > AS_OF or not r.closed_at and not r.created_at:
+            continue
+        waited = r.response_time_hours if r.closed_at else Decimal(int((AS_OF - r.created_at) / dt.timedelta(hours=1)))
+        if waited is not None and waited >= 0:
+            groups[r.agency, r.complaint_type].append((waited, r.closed_at is not None))
+            open_rows += [] if r.closed_at else [(r, waited)]
+    shares = {}
+    for pair, waits in groups.items():
+        still, shares[pair] = 1.0, []
+        for t in sorted({w for w, closed in waits if closed}):
+            still *= 1 - waits.count((t, True)) / sum(w >= t for w, _ in waits)
+            shares[pair].append((t, still))
+    for r, age in open_rows:
+        steps = shares[r.agency, r.complaint_type]
+        own = min((s for t, s in steps if t <= age), default=1.0)
+        later = [t for t, s in steps if t > age and s <= own / 2 + 1e-9]
+        expected[r.complaint_id] = (r.agency, r.complaint_type, int(age), round(own, 9), min(later) - age if later else None)
+    found = {r[0]: (*r[1:4], round(r[4], 9), r[5]) for r in backlog.remaining_wait(df, str(AS_OF)).collect()}
+    assert found == expected and any(r[-1] for r in found.values()) and any(r[-1] is None for r in found.values())
