@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from civicflow.operators.cleaning_sql import LATEST_ORDER, PREPARED_CTE, clean, collapse, title
+from civicflow.operators.cleaning_sql import LATEST_ORDER, LATEST_PER_KEY_SQL, PREPARED_CTE, clean, collapse, title
 
 # Adds the raw columns to the cleaned rows they belong to.
 _WITH_RAW = PREPARED_CTE.replace("FROM request_versions)", ", location, community_board FROM request_versions)").replace(
@@ -27,3 +27,26 @@ SELECT complaint_id, latitude, longitude, address, zip, board_number, board_boro
 QUALIFY row_number() OVER (PARTITION BY complaint_id ORDER BY {LATEST_ORDER.replace(', source_status DESC NULLS LAST', '')},
   latitude DESC NULLS LAST, longitude DESC NULLS LAST, address DESC NULLS LAST, zip DESC NULLS LAST,
   board_number DESC NULLS LAST, board_borough DESC NULLS LAST) = 1"""
+
+
+HOT_SPOTS_SQL = f"""WITH located AS (
+  SELECT complaint_type, floor(round(latitude * 100, 6))::INT AS south, floor(round(longitude * 100, 6))::INT AS west
+  FROM ({REQUEST_PLACES_SQL}) JOIN ({LATEST_PER_KEY_SQL}) USING (complaint_id)
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+area AS (SELECT DISTINCT south, west FROM located),
+types AS (SELECT DISTINCT complaint_type FROM located),
+grid AS (
+  SELECT t.complaint_type, a.south, a.west, count(l.south) AS x
+  FROM types t CROSS JOIN area a LEFT JOIN located l
+    ON l.complaint_type IS NOT DISTINCT FROM t.complaint_type AND l.south = a.south AND l.west = a.west
+  GROUP BY ALL),
+spread AS (
+  SELECT complaint_type, avg(x) AS m, stddev_pop(x) AS s, count(*) AS n, min(x) = max(x) AS even FROM grid GROUP BY ALL),
+around AS (
+  SELECT g.complaint_type, g.south, g.west, g.x, count(*) AS k, sum(o.x) AS total
+  FROM grid g JOIN grid o ON o.complaint_type IS NOT DISTINCT FROM g.complaint_type
+    AND o.south BETWEEN g.south - 1 AND g.south + 1 AND o.west BETWEEN g.west - 1 AND g.west + 1
+  WHERE g.x > 0 GROUP BY ALL)
+SELECT a.complaint_type, south AS cell_south, west AS cell_west, x AS request_count,
+       CASE WHEN k < n AND NOT even THEN (total - k * m) / (s * sqrt((n * k - k * k) / (n - 1))) END AS z_score
+FROM around a JOIN spread p ON a.complaint_type IS NOT DISTINCT FROM p.complaint_type"""

@@ -111,3 +111,24 @@ def heat_response_by_temperature(series: DataFrame, clean: DataFrame, band_width
     return counts.join(hours, F.col("band_start").eqNullSafe(F.col("_band")), "left").select(
         "band_start", "days", "complaint_count", (F.col("complaint_count") / F.col("days")).alias("complaints_per_day"),
         "median_response_time_hours", "p90_response_hours")
+
+
+def heat_volume_forecast(comparison: DataFrame, first: str, memory_days: int = 42,
+                         temperature: str = "temperature_2m_mean") -> DataFrame:
+    """Heating requests to expect on each day from ``first`` on, by its temperature.
+
+    A line through the counts and temperatures of the ``memory_days`` before
+    the day gives the forecast, so it follows the season and never looks at the
+    day's own count or later ones.  Where those days show no such line, their
+    mean count stands in, or 0 if there are none.  A day without a temperature
+    has no forecast.  The window runs over one row per day.
+    """
+    before = Window.orderBy("date").rowsBetween(-memory_days, -1)
+    known = F.when(F.col(temperature).isNotNull(), F.col("complaint_count").cast("double"))
+    line = (F.regr_intercept(known, F.col(temperature)).over(before)
+            + F.regr_slope(known, F.col(temperature)).over(before) * F.col(temperature))
+    usual = F.avg("complaint_count").over(before)
+    expected = F.greatest(F.coalesce(line, usual, F.lit(0.0)), F.lit(0.0))
+    return (comparison.withColumn("expected_count", F.when(F.col(temperature).isNotNull(), expected))
+                      .where(F.col("date") >= F.lit(first).cast("date"))
+                      .select("date", temperature, "complaint_count", "expected_count"))

@@ -246,6 +246,11 @@ def request_places(spark, data_dir):
     return places.request_places(_raw(spark, data_dir))
 
 
+def hot_spots(spark, data_dir):
+    """Where each type of request clusters beyond chance."""
+    return places.hot_spots(_raw(spark, data_dir))
+
+
 # -------------------------------------------------------------- weather
 
 def transpose_parallel_arrays(spark, data_dir):
@@ -280,6 +285,11 @@ def heat_response_by_temperature(spark, data_dir, config: RunConfig = DEFAULT_CO
     return weather.heat_response_by_temperature(_series(spark, data_dir, config), _clean(spark, data_dir))
 
 
+def heat_volume_forecast(spark, data_dir, config: RunConfig = DEFAULT_CONFIG, first: str = "2026-01-01"):
+    """Heating requests to expect each day, from its temperature and the weeks before it."""
+    return weather.heat_volume_forecast(daily_volume_vs_weather(spark, data_dir, config), first)
+
+
 # -------------------------------------------------------------- quality
 
 def duplicate_count(spark, data_dir):

@@ -61,3 +61,15 @@ def test_gaps_tell_late_entries_from_losses(spark):
     raw = raw_df(spark, {"unique_key": " 1 "}, {"unique_key": "1"}, {"unique_key": "4"}, {"unique_key": None}, {"unique_key": "2x"})
     found = source_checks.extraction_gaps(raw, feed, "2026-03-01T00:00:00", "2026-03-04T00:00:00.000").orderBy("date").collect()
     assert [tuple(r) for r in found] == [(dt.date(2026, 3, 2), 5, 1, 3), (dt.date(2026, 3, 3), 1, 0, 0)]
+
+
+def test_hot_spots_keep_edges_and_score_neighbourhoods(spark):
+    spots = [("0.29", "0.58"), ("0.295", "0.589"), ("0.30", "0.58"), ("-0.01", "-0.001"), ("2", "2"), ("91", "0"), (None, "1")]
+    rows = [{"unique_key": str(n), "location": json.dumps({"latitude": a, "longitude": b})} for n, (a, b) in enumerate(spots)]
+    found = {(r.cell_south, r.cell_west): (r.request_count, r.z_score) for r in places.hot_spots(raw_df(spark, *rows)).collect()}
+    assert {cell: count for cell, (count, _) in found.items()} == {(29, 58): 2, (30, 58): 1, (-1, -1): 1, (200, 200): 1}
+    # Four cells with counts 2, 1, 1, 1: mean 1.25, deviation sqrt(3)/4; two cells hold 3.
+    assert found[29, 58][1] == found[30, 58][1] == pytest.approx(0.5 / (3 ** 0.5 / 4 * (4 / 3) ** 0.5))
+    alone, = places.hot_spots(raw_df(spark, rows[0])).collect()
+    assert (alone.request_count, alone.z_score) == (1, None)
+    assert places.hot_spots(raw_df(spark, rows[0]).limit(0)).count() == 0

@@ -70,6 +70,7 @@ CASES = {
     "raised_again": backlog_sql.RAISED_AGAIN_SQL,
     "request_history": history_sql.REQUEST_HISTORY_SQL,
     "request_places": places_sql.REQUEST_PLACES_SQL,
+    "hot_spots": places_sql.HOT_SPOTS_SQL,
     "heat_response_by_temperature": weather_sql.HEAT_RESPONSE_BY_TEMPERATURE_SQL,
     "extraction_gaps": source_checks_sql.EXTRACTION_GAPS_SQL,
     "catch_up_from_source": source_checks_sql.CATCH_UP_FROM_SOURCE_SQL,
