@@ -30,7 +30,7 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> line_q
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without lines that repeat earlier ones, and their number."""
-    return line_dedup.remove_repeated_lines(read(spark, data_dir, "documents")).select("doc_id", "removed_lines", "text")
+    return line_dedup.remove_repeated_lines(read(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "removed_lines", "text")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

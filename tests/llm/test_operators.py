@@ -236,3 +236,11 @@ def test_url_entries_count_only_while_listed(spark):
     found = url_filter.filter_captures(pages, changes)
     assert {r.page_id: r.lists for r in found.collect()} == {1: ["a"], 2: [], 3: ["b"], 4: [], 5: [], 6: []}
     assert found.where("blocked").count() == 2
+
+
+def test_line_dedup_keeps_columns_whatever_their_names(spark):
+    rows = [(1, "one line that repeats", 7, "x", 5), (2, "one line that repeats\nown words", 8, "y", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, removed_lines int, gone string, id int")
+    found = line_dedup.remove_repeated_lines(docs)
+    assert sorted(found.select("doc_id", "text", "removed_lines", "gone", "id").collect()) == [
+        (1, "one line that repeats", 0, "x", 5), (2, "own words", 1, "y", None)]
