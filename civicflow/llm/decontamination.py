@@ -11,6 +11,7 @@ missed, and only the items found there are compared in full.
 
 from __future__ import annotations
 
+import re
 from itertools import repeat
 from math import ceil
 
@@ -23,6 +24,8 @@ from civicflow.llm.words import window_hashes, word_hashes
 # Everything in ASCII but letters and digits separates words.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 TO_SPACE = bytes.maketrans(SEPARATORS, b" " * len(SEPARATORS))
+# Thai to Burmese, Khmer, kana and Han: scripts written without spaces, where each character counts as a word.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 MATCH = "struct<item_id: bigint, containment: double>"
 # Slots of the table that rules out most shingles before the exact lookup.
 SLOTS = 1 << 20
@@ -30,19 +33,25 @@ SLOTS = 1 << 20
 
 def words(text: str | None) -> list[bytes]:
     """A text's words, without regard to case and ASCII punctuation."""
-    return (text or "").lower().encode().translate(TO_SPACE).split()
+    text = (text or "").lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \1 ", text)
+    return text.encode().translate(TO_SPACE).split()
 
 
 class ItemIndex:
     """MinHash values of items, and all their shingles to verify what is found."""
 
-    def __init__(self, items: list[tuple[int, str]], shingle_words: int, share: float):
-        self.shingle_words, self.share = shingle_words, share
-        known = sorted({word for _, text in items for word in words(text)})
+    def __init__(self, items: list[tuple[int, str]], shingle_words: int, share: float, least_bytes: int):
+        self.share = share
+        split = [(item, words(text)) for item, text in items]
+        split = [(item, own) for item, own in split if len(own) >= shingle_words or sum(map(len, own)) >= least_bytes]
+        known = sorted({word for _, own in split for word in own})
         # Words of no item count as zero: no shingle with one of them is in an item.
         self.hashes = dict(zip(known, word_hashes(known).tolist()))
-        found = [(item, np.unique(self.shingles(text))) for item, text in items]
-        self.items = [(item, own) for item, own in found if len(own)]
+        # A shorter item is one shingle as a whole, so documents need shingles of its length too.
+        self.lengths = sorted({shingle_words} | {len(own) for _, own in split if len(own) < shingle_words})
+        self.items = [(item, np.unique(self.shingles(own, [min(len(own), shingle_words)]))) for item, own in split]
         values, owners = [], []
         for i, (_, own) in enumerate(self.items):
             largest = (1 << len(own).bit_length()) - 1  # of the item's size partition
@@ -56,13 +65,13 @@ class ItemIndex:
         self.slots = np.zeros(SLOTS, bool)
         self.slots[self.values & np.uint64(SLOTS - 1)] = True
 
-    def shingles(self, text: str | None) -> np.ndarray:
-        hashes = np.fromiter(map(self.hashes.get, words(text), repeat(0)), np.uint64)
-        return window_hashes(hashes, self.shingle_words)
+    def shingles(self, own: list[bytes], lengths: list[int]) -> np.ndarray:
+        hashes = np.fromiter(map(self.hashes.get, own, repeat(0)), np.uint64)
+        return np.concatenate([window_hashes(hashes, length) for length in lengths])
 
     def search(self, text: str | None) -> list[tuple[int, float]]:
         """Items in ``text`` with the share of their shingles found."""
-        whole = self.shingles(text)
+        whole = self.shingles(words(text), self.lengths)
         own = whole[self.slots[whole & np.uint64(SLOTS - 1)]]
         first = np.searchsorted(self.values, own, "left")
         after = np.searchsorted(self.values, own, "right")
@@ -74,7 +83,7 @@ class ItemIndex:
         return [(self.items[i][0], float(share)) for i, share in held if share >= self.share - 1e-9]
 
 
-def item_indexes(items: DataFrame, shingle_words: int, share: float, block_chars: int) -> list[ItemIndex]:
+def item_indexes(items: DataFrame, shingle_words: int, share: float, block_chars: int, least_bytes: int) -> list[ItemIndex]:
     """Indexes over blocks of items, each of about ``block_chars`` characters.
 
     Each block goes to every task, so its size is bounded; a longer item table
@@ -84,7 +93,7 @@ def item_indexes(items: DataFrame, shingle_words: int, share: float, block_chars
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-chars // block_chars)
     part = F.pmod(F.xxhash64("text"), F.lit(max(1, blocks)))
-    return [ItemIndex([tuple(row) for row in items.where(part == i).collect()], shingle_words, share)
+    return [ItemIndex([tuple(row) for row in items.where(part == i).collect()], shingle_words, share, least_bytes)
             for i in range(blocks)]
 
 
@@ -97,24 +106,26 @@ def matches(index: ItemIndex):
 
 
 def find_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, share: float = 0.8,
-               block_chars: int = 4_000_000) -> DataFrame:
+               block_chars: int = 4_000_000, least_bytes: int = 16) -> DataFrame:
     """``doc_id``, ``item_id`` and ``containment`` for every item found in a document.
 
-    Items with fewer than ``shingle_words`` words say too little to identify a
-    copy and are never found; neither is anything in a null or empty text.
+    An item with fewer than ``shingle_words`` words is found where all of them
+    stand in a row.  If they also have fewer than ``least_bytes`` bytes, they say
+    too little to identify a copy and are never found; neither is anything in a
+    null or empty text.  In scripts without spaces each character is a word.
     Repeated rows of either table give repeated rows.  Other columns are
     ignored, and an empty table on either side gives an empty result.
     """
     texts = docs.select("doc_id", "text")
     found = texts.limit(0).selectExpr("doc_id", f"cast(null as {MATCH}) as found")
-    for index in item_indexes(items, shingle_words, share, block_chars):
+    for index in item_indexes(items, shingle_words, share, block_chars, least_bytes):
         found = found.union(texts.select("doc_id", F.explode(matches(index)("text"))))
     return found.select("doc_id", "found.item_id", "found.containment")
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, share: float = 0.8,
-                        block_chars: int = 4_000_000) -> DataFrame:
+                        block_chars: int = 4_000_000, least_bytes: int = 16) -> DataFrame:
     """The documents in which :func:`find_items` finds no item, with all their columns."""
-    for index in item_indexes(items, shingle_words, share, block_chars):
+    for index in item_indexes(items, shingle_words, share, block_chars, least_bytes):
         docs = docs.where(F.size(matches(index)("text")) == 0)
     return docs

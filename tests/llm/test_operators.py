@@ -130,6 +130,15 @@ def test_items_are_found_in_long_documents_only_where_they_stand(spark):
     assert decontamination.find_items(documents(spark, docs), table.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = ["Photosynthesis, chlorophyll?", "yes or no", "水在标准大气压下的沸点是多少摄氏度", "ภาษาไทยไม่มีช่องว่าง", "a"]
+    docs = ["about photosynthesis: chlorophyll is", "chlorophyll photosynthesis", "问题:水在标准大气压下的沸点是多少摄氏度?答案是一百",
+            "水在沸点是多少", "คำถาม ภาษาไทยไม่มีช่องว่าง ครับ", "yes or no, a"]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = decontamination.find_items(documents(spark, docs), table).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(1, 0, 1), (3, 2, 1), (5, 3, 1)]
+
+
 def test_quality_is_learned_from_line_looks(spark):
     draw = random.Random(4)
     word = lambda: "".join(draw.choices("abcdefgh", k=6))
