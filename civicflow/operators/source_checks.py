@@ -74,6 +74,15 @@ def current_records(feed: DataFrame) -> DataFrame:
                 .drop("_id", "_rank", "row_created_at", "row_updated_at"))
 
 
+def reversions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every clean request of ``before`` as it is in ``after``, and whether it was removed, reverted or stayed the same."""
+    old = before.select("complaint_id", F.struct(*STATE_COLUMNS).alias("_old"))
+    change = (F.when(F.col("_found").isNull(), "removed").when(F.struct(*STATE_COLUMNS) != F.col("_old"), "reverted")
+               .otherwise("same"))
+    return old.join(after.withColumn("_found", F.lit(True)), "complaint_id", "left").select(
+        "complaint_id", *STATE_COLUMNS, "_duration_valid", "response_time_hours", change.alias("change"))
+
+
 def changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Clean requests without their lineage, and whether each is new, changed or the same as ``before``."""
     old = before.select(F.col("complaint_id").alias("_id"), F.struct(*STATE_COLUMNS).alias("_old"))

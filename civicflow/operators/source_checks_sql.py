@@ -61,6 +61,17 @@ SELECT complaint_id, {_STATE}, _duration_valid, response_time_hours,
        CASE WHEN b.id IS NULL THEN 'new' WHEN b.state IS DISTINCT FROM row({_STATE}) THEN 'changed' ELSE 'same' END AS change
 FROM after LEFT JOIN (SELECT complaint_id AS id, row({_STATE}) AS state FROM before) b ON b.id = complaint_id"""
 
+_STATE_AFTER = ", ".join(f"a.{name}" for name in _STATE.split(", "))
+
+WITHDRAW_DELIVERY_SQL = f"""WITH remaining AS (
+  SELECT * FROM request_versions WHERE NOT contains(_source_file, '/ingest_date=2026-03-02/')),
+before AS ({BUILD_CLEAN_TABLE_SQL}),
+after AS ({BUILD_CLEAN_TABLE_SQL.replace("FROM request_versions)", "FROM remaining)")})
+SELECT b.id AS complaint_id, {_STATE_AFTER}, a._duration_valid, a.response_time_hours,
+       CASE WHEN a.complaint_id IS NULL THEN 'removed' WHEN b.state IS DISTINCT FROM row({_STATE_AFTER}) THEN 'reverted'
+            ELSE 'same' END AS change
+FROM (SELECT complaint_id AS id, row({_STATE}) AS state FROM before) b LEFT JOIN after a ON a.complaint_id = b.id"""
+
 _MONTHLY = f"""SELECT agency, complaint_type, date_trunc('month', closed_at) AS month, count(*) AS n,
        {median_hours(sorted_list('CAST(response_time_hours * 100 AS BIGINT)'))} AS m"""
 

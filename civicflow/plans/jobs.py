@@ -484,6 +484,12 @@ def catch_up_from_source(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
     return refresh.catch_up(spark, read_table(spark, data_dir, FEED), ws, read_table(spark, data_dir, FETCHES), config)
 
 
+def withdraw_delivery(spark, data_dir, config: RunConfig = DEFAULT_CONFIG, ingest_date: str = "2026-03-02"):
+    """The clean table without one faulty delivery, and what became of each request."""
+    ws = Workspace.fresh(spark, "withdraw_delivery", existing_raw=_raw(spark, data_dir))
+    return refresh.withdraw_delivery(spark, ws, read_table(spark, data_dir, FETCHES), ingest_date, config)
+
+
 def restated_months(spark, data_dir, config: RunConfig = DEFAULT_CONFIG):
     """Each month's closure figures as first reported, beside those after catching up with the source."""
     return history.restated_months(request_history(spark, data_dir), catch_up_from_source(spark, data_dir, config),

@@ -74,6 +74,14 @@ def _of_deliveries(rows: DataFrame, deliveries: DataFrame, how: str) -> DataFram
     return rows.alias("r").join(deliveries.alias("n"), [F.col(f"r.{c}").eqNullSafe(F.col(f"n.{c}")) for c in DELIVERY], how)
 
 
+def _check(store: TableStore, result: DataFrame) -> dict:
+    """Check a clean result, log the checks, and stop on a repeated id."""
+    checks = quality.quality_gate(result).first().asDict()
+    log_quality(store, checks)
+    quality.enforce_quality_gate(checks)
+    return checks
+
+
 def refresh_clean_table(spark: SparkSession, raw: DataFrame, store: TableStore,
                         report: RefreshReport | None = None, incremental: bool = False,
                         range_width: int = DEFAULT_CONFIG.range_width) -> RefreshReport:
@@ -112,9 +120,7 @@ def refresh_clean_table(spark: SparkSession, raw: DataFrame, store: TableStore,
         untouched = store.read("clean").join(staged.select("complaint_id"), "complaint_id", "left_anti")
         result = untouched.unionByName(staged)
 
-    checks = quality.quality_gate(result).first().asDict()
-    log_quality(store, checks)
-    quality.enforce_quality_gate(checks)
+    checks = _check(store, result)
     store.upsert("clean", staged, ["complaint_id"], check_unique=False, range_width=range_width)
     store.replace("merged_deliveries", delivered)
     _describe(store, "clean")
@@ -248,3 +254,38 @@ def catch_up(spark: SparkSession, source: DataFrame, workspace: Workspace, fetch
     workspace.stream_landed()
     refresh_all(spark, workspace.raw_rows(), fetches, store, replace(config, incremental_clean=True))
     return source_checks.changes(before, store.read("clean"))
+
+
+def withdraw_delivery(spark: SparkSession, workspace: Workspace, fetches: DataFrame, ingest_date: str,
+                      config: RunConfig) -> DataFrame:
+    """Take the delivery of one ingest date back out; every clean request and how that changed it.
+
+    Its files leave the raw table.  Requests that it held return to their
+    latest state in the other deliveries, or go if there is none, and only the
+    id ranges that hold them are written.  The summaries follow.  ``change`` is
+    ``removed``, ``reverted`` or ``same``.  The requests concerned are found in
+    the withdrawn rows themselves, so a rerun completes a run that stopped
+    midway, and otherwise changes nothing.
+    """
+    use_utc(spark)
+    store = workspace.store
+    if not store.exists("clean"):
+        refresh_clean_table(spark, workspace.raw_rows(), store, range_width=config.range_width)
+    before = store.read_fixed("clean")
+    of_delivery = F.coalesce(F.col(SOURCE_FILE).contains(f"/ingest_date={ingest_date}/"), F.lit(False))
+    faulty = workspace.raw_rows(withdrawn=True).where(of_delivery)
+    workspace.withdraw(faulty.select(SOURCE_FILE))
+
+    staging = f"{store.root}/_staging/{new_run_id()}"
+    cleaning.cast_key(faulty).select("complaint_id").where("complaint_id is not null").distinct().write.parquet(f"{staging}/ids")
+    ids = spark.read.parquet(f"{staging}/ids")
+    versions = cleaning.prepare_records(workspace.raw_rows()).join(ids, "complaint_id", "left_semi")
+    cleaning.clean_from_prepared(versions).write.parquet(f"{staging}/clean")
+    restored = spark.read.parquet(f"{staging}/clean")
+
+    _check(store, before.join(ids, "complaint_id", "left_anti").unionByName(restored))
+    store.upsert("clean", restored, ["complaint_id"], check_unique=False, gone=ids)
+    for name in ("rejects", "merged_deliveries"):
+        store.replace(name, store.read(name).where(~of_delivery))
+    refresh_marts(spark, store.read("clean"), fetches, store, config, prune=True)
+    return source_checks.reversions(before, store.read("clean"))

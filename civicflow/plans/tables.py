@@ -168,8 +168,8 @@ class TableStore:
             self._register(name, folder)
 
     def upsert(self, name: str, source: DataFrame, keys: Sequence[str], null_safe: bool = False,
-               check_unique: bool = True, range_width: int | None = None) -> None:
-        """Replace matching rows, insert new keys, keep target-only rows.
+               check_unique: bool = True, range_width: int | None = None, gone: DataFrame | None = None) -> None:
+        """Replace matching rows, insert new keys, keep target-only rows but for the keys in ``gone``.
 
         Matching uses ``=`` on the keys, or ``<=>`` with ``null_safe`` so null
         keys match each other.  A source holding a key twice is refused.
@@ -191,22 +191,29 @@ class TableStore:
         target = self.spark.read.table(self.ident(name))
         column = target.columns[-1]
         if column.startswith(RANGE_OF):
-            self._upsert_ranges(name, source, target, keys[0], column)
+            self._upsert_ranges(name, source, target, keys[0], column, gone)
             return
-        kept = target.join(source, _key_match(target, source, keys, null_safe), "left_anti")
+        written = source.select(*keys) if gone is None else source.select(*keys).union(gone.select(*keys))
+        kept = target.join(written, _key_match(target, written, keys, null_safe), "left_anti")
         self.replace(name, kept.unionByName(source.select(*target.columns)))
 
-    def _upsert_ranges(self, name: str, source: DataFrame, target: DataFrame, key: str, column: str) -> None:
+    def _upsert_ranges(self, name: str, source: DataFrame, target: DataFrame, key: str, column: str,
+                       gone: DataFrame | None) -> None:
         """Write the touched ranges anew.  If stopped midway, a rerun completes it."""
         number = F.coalesce(F.expr(f"{quote_identifier(key)} div {column.removeprefix(RANGE_OF)}"), F.lit(0))
         placed = source.withColumn(column, number).select(*target.columns)
-        touched = [r[0] for r in placed.select(column).distinct().collect()]
+        written = source.select(key) if gone is None else source.select(key).union(gone.select(key))
+        touched = [r[0] for r in written.select(number).distinct().collect()]
         if not touched:
             return
-        kept = target.where(F.col(column).isin(touched)).join(source.select(key), key, "left_anti").select(*target.columns)
+        kept = target.where(F.col(column).isin(touched)).join(written, key, "left_anti").select(*target.columns)
         folder = f"{self.root}/{name}/snapshot={new_run_id()}"
         # One task a range: it holds at most as many rows as the range has keys.
         kept.unionByName(placed).repartition(column).write.partitionBy(column).parquet(folder)
+        filled = self._list(folder)
+        for n in touched:
+            if f"{column}={n}" not in filled:  # all its rows are gone
+                self.spark.createDataFrame([], target.drop(column).schema).write.parquet(f"{folder}/{column}={n}")
         self._point_ranges(name, {f"{column}={n}": f"{folder}/{column}={n}" for n in touched})
 
     # ------------------------------------------------------ descriptions

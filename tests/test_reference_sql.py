@@ -74,6 +74,7 @@ CASES = {
     "heat_response_by_temperature": weather_sql.HEAT_RESPONSE_BY_TEMPERATURE_SQL,
     "extraction_gaps": source_checks_sql.EXTRACTION_GAPS_SQL,
     "catch_up_from_source": source_checks_sql.CATCH_UP_FROM_SOURCE_SQL,
+    "withdraw_delivery": source_checks_sql.WITHDRAW_DELIVERY_SQL,
     "restated_months": source_checks_sql.RESTATED_MONTHS_SQL,
     "table_scan": refresh_sql.TABLE_SCAN_SQL,
     "refresh_clean_table": refresh_sql.REFRESH_CLEAN_TABLE_SQL,

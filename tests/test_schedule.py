@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from civicflow.__main__ import main
 from civicflow.config import DEFAULT_CONFIG
+from civicflow.operators import cleaning
 from civicflow.plans import refresh
 from civicflow.plans.workspace import Workspace
 from civicflow.sources import landing
@@ -87,3 +89,28 @@ def test_catching_up_tells_new_changed_and_same_and_changes_nothing_twice(spark,
     repeated = refresh.catch_up(spark, feed, ws, tables["weather_fetches"], DEFAULT_CONFIG).collect()
     assert {r.change for r in repeated} == {"same"} and len(repeated) == 5
     assert ws.raw_rows().count() == 4 + 2 * 4
+
+
+def test_a_withdrawn_delivery_leaves_every_table(spark, scratch, tables):
+    fetches = tables["weather_fetches"]
+    folder = "landing/ingest_date=2026-04-{}/part-0.json.gz".format
+    raw = raw_df(spark, {"_source_file": folder("02")},
+                 {"_source_file": folder("09"), "_ingested_at": dt.datetime(2026, 4, 9), "status": "Assigned"},
+                 {"_source_file": folder("09"), "unique_key": "9000001", "agency": "DOT"},
+                 {"_source_file": folder("09"), "unique_key": "none"},
+                 {"_source_file": folder("02"), "unique_key": "5022"})
+    config = replace(DEFAULT_CONFIG, range_width=1000)
+    ws = Workspace(spark, scratch, "t_withdraw", existing_raw=raw)
+    refresh.refresh_all(spark, raw, fetches, ws.store, config)
+    assert ws.store.read("clean").count() == 3 and ws.store.read("rejects").count() == 1
+    found = refresh.withdraw_delivery(spark, ws, fetches, "2026-04-09", config)
+    assert sorted((r.complaint_id, r.status, r.change) for r in found.collect()) == [
+        (5021, "Open", "reverted"), (5022, "Open", "same"), (9000001, None, "removed")]
+    kept = raw.where(raw._source_file == folder("02"))
+    assert {r.agency for r in ws.store.read("agency_performance").collect()} <= {"DSNY"}
+    again = refresh.withdraw_delivery(spark, ws, fetches, "2026-04-09", config)
+    assert {r.change for r in again.collect()} == {"same"}
+    refresh.refresh_all(spark, ws.raw_rows(), fetches, ws.store, replace(config, incremental_clean=True))
+    for rows, expected in ((ws.raw_rows(), kept), (ws.store.read("clean"), cleaning.build_clean_table(kept))):
+        assert sorted(map(str, rows.collect())) == sorted(map(str, expected.collect()))
+    assert ws.store.read("rejects").count() == 0
