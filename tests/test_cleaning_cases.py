@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 from civicflow.operators import cleaning
@@ -157,3 +158,10 @@ def test_reopened_requests_need_an_open_version_after_a_closed_one(spark):
         {**closed, "unique_key": "3"}, {"unique_key": None})
     rows = quality.reopened_requests(cleaning.prepare_records(df)).collect()
     assert [(r.complaint_id, r.versions) for r in rows] == [(1, 2)]
+
+
+def test_cleaning_stays_small_enough_for_the_jvm_to_compile(spark, scratch, capsys):
+    raw_df(spark, {}).write.parquet(f"{scratch}/raw")
+    cleaning.prepare_records(spark.read.parquet(f"{scratch}/raw")).explain(mode="codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
