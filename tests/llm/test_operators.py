@@ -186,6 +186,15 @@ def test_near_copies_of_lines_of_any_length_are_found(spark):
     assert found <= near and len(found) >= 0.97 * len(near) > 200
 
 
+def test_near_copies_are_found_among_unlike_lines_with_the_same_phrase(spark):
+    draw = random.Random(8)
+    words = lambda n, size: ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=size)) for _ in range(n)]
+    phrase, rest = words(3, 20), [words(30, 3) for _ in range(60)]
+    lines = [" ".join(phrase + words(3, 8) + own) for own in rest + rest]
+    found = line_dedup.repeated_lines(documents(spark, lines)).collect()
+    assert sorted(r.doc_id for r in found) == list(range(61, 121))
+
+
 def test_reordered_lines_are_compared_with_each_other(spark):
     texts = [["%s%d" % (name, i) for i in range(400)] for name in ("word", "term", "item", "name", "part", "unit")]
     edited = [[*words[:7], "other", *words[8:]] for words in texts]
