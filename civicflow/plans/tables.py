@@ -176,9 +176,13 @@ class TableStore:
         Creates the table from the source when it does not exist; with
         ``range_width``, in ranges of so many consecutive values of its single
         whole-number key.  Later upserts of such a table write only the ranges
-        that hold a key of the source.
+        in which a row changes.
         """
         if check_unique:
+            # Stored first, so the check and the merge don't each compute it again.
+            staged = f"{self.root}/_staging/{new_run_id()}/{name}"
+            source.write.parquet(staged)
+            source = self.spark.read.schema(source.schema).parquet(staged)
             repeated = (source.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count())
             if repeated:
                 raise DuplicateKeyError(f"upsert source for {name} repeats a key of {list(keys)}")
@@ -191,21 +195,30 @@ class TableStore:
         target = self.spark.read.table(self.ident(name))
         column = target.columns[-1]
         if column.startswith(RANGE_OF):
-            self._upsert_ranges(name, source, target, keys[0], column, gone)
+            self._upsert_ranges(name, source, target, keys[0], column, gone, created)
             return
         written = source.select(*keys) if gone is None else source.select(*keys).union(gone.select(*keys))
         kept = target.join(written, _key_match(target, written, keys, null_safe), "left_anti")
         self.replace(name, kept.unionByName(source.select(*target.columns)))
 
     def _upsert_ranges(self, name: str, source: DataFrame, target: DataFrame, key: str, column: str,
-                       gone: DataFrame | None) -> None:
+                       gone: DataFrame | None, created: bool) -> None:
         """Write the touched ranges anew.  If stopped midway, a rerun completes it."""
         number = F.coalesce(F.expr(f"{quote_identifier(key)} div {column.removeprefix(RANGE_OF)}"), F.lit(0))
         placed = source.withColumn(column, number).select(*target.columns)
         written = source.select(key) if gone is None else source.select(key).union(gone.select(key))
         touched = [r[0] for r in written.select(number).distinct().collect()]
+        if touched and not created:
+            stored, new = target.where(F.col(column).isin(touched)).alias("stored"), placed.alias("new")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in map(quote_identifier, target.columns)]
+            same.append(F.col(f"new.{quote_identifier(key)}").isNotNull())
+            changes = new.join(stored, same, "left_anti").select(column)
+            if gone is not None:
+                changes = changes.union(gone.select(number))
+            touched = [r[0] for r in changes.distinct().collect()]
         if not touched:
             return
+        placed = placed.where(F.col(column).isin(touched))
         kept = target.where(F.col(column).isin(touched)).join(written, key, "left_anti").select(*target.columns)
         folder = f"{self.root}/{name}/snapshot={new_run_id()}"
         # One task a range: it holds at most as many rows as the range has keys.

@@ -161,6 +161,18 @@ def test_an_upsert_writes_only_the_ranges_it_touches(spark, scratch):
     assert rows(s.read("t"), "k", "v") == expected
 
 
+def test_an_upsert_leaves_ranges_without_a_change_as_they_are(spark, scratch):
+    s = store(spark, scratch, "unchanged")
+    frame = lambda *r: spark.createDataFrame(r, "k long, v string")
+    s.upsert("t", frame((1, "a"), (12, None), (25, "c")), ["k"], range_width=10)
+    before = set(s.read("t").inputFiles())
+    s.upsert("t", frame((1, "a"), (12, None), (25, "c")), ["k"])
+    assert set(s.read("t").inputFiles()) == before
+    s.upsert("t", frame((1, "a"), (12, "b"), (25, "c")), ["k"], gone=frame((25, "c")).where("k > 25"))
+    assert len(set(s.read("t").inputFiles()) & before) == 2
+    assert rows(s.read("t"), "k", "v") == [(1, "a"), (12, "b"), (25, "c")]
+
+
 def test_an_incremental_refresh_keeps_the_files_of_other_requests(spark, scratch):
     s = store(spark, scratch, "touched")
     first = [{"unique_key": str(n)} for n in (1, 2, 150, 290)] + [{"unique_key": "x"}]
