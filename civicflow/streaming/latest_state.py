@@ -19,17 +19,18 @@ from civicflow.operators import cleaning, metrics
 from civicflow.plans.tables import TableStore
 from civicflow.schema import raw_table_schema
 from civicflow.session import use_utc
+from civicflow.sources.raw import spread_rows
 
 
 def raw_stream(spark: SparkSession, raw_path: str, file_glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw table's Parquet folder read as a stream (optionally only matching files)."""
+    """The raw table's Parquet folder read as a stream (optionally only matching files), spread over all tasks."""
     reader = spark.readStream.schema(raw_table_schema())
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(raw_path)
+    return spread_rows(reader.parquet(raw_path))
 
 
 def stream_latest_state(spark: SparkSession, raw_path: str, store: TableStore, checkpoint: str,

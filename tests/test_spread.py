@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicflow.sources.raw import read_spread
+from civicflow.streaming.latest_state import raw_stream
 from tests.rows import raw_df
 
 SETTINGS = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -29,3 +30,12 @@ def rows_by_task(df):
 def test_a_table_is_dealt_to_all_tasks(spark, one_row_group):
     counts = rows_by_task(read_spread(spark, one_row_group, "raw"))
     assert sum(counts) == 20_000 and len(counts) == 8 and max(counts) < 5_000
+
+
+def test_a_stream_is_dealt_to_all_tasks(spark, one_row_group):
+    counts = []
+    query = (raw_stream(spark, f"{one_row_group}/raw.parquet").select("unique_key").writeStream
+             .foreachBatch(lambda batch, _: counts.extend(rows_by_task(batch)))
+             .option("checkpointLocation", f"{one_row_group}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sum(counts) == 20_000 and len(counts) == 8 and max(counts) < 5_000
