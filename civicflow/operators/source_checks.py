@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from civicflow.functions.text import clean_text, to_bigint_strict
+from civicflow.functions.text import request_id
 from civicflow.functions.times import parse_local_time
 from civicflow.operators.history import STATE_COLUMNS
 from civicflow.sources.extraction import select_interval
@@ -23,7 +23,7 @@ def stale_open_tickets(clean: DataFrame, feed: DataFrame) -> DataFrame:
     The feed is reduced to one latest close time per id before the join, so
     repeated source rows of one request never multiply the join.
     """
-    closures = (feed.select(to_bigint_strict(clean_text("unique_key")).alias("complaint_id"),
+    closures = (feed.select(request_id("unique_key").alias("complaint_id"),
                             parse_local_time("closed_date").alias("_closed"))
                     .where(F.col("complaint_id").isNotNull() & F.col("_closed").isNotNull())
                     .groupBy("complaint_id").agg(F.max("_closed").alias("source_closed_at")))
@@ -54,11 +54,10 @@ def extraction_gaps(raw: DataFrame, feed: DataFrame, since: str, until: str, min
     after their creation are known late entries, which extraction by creation
     time skips; the others are unexplained.  Days without gaps have a row too.
     """
-    request_id = to_bigint_strict(clean_text("unique_key"))
     # Distinct ids, so a request delivered many times joins once.
-    delivered = raw.select(request_id.alias("_id")).where(F.col("_id").isNotNull()).distinct().withColumn("_found", F.lit(True))
+    delivered = raw.select(request_id("unique_key").alias("_id")).where(F.col("_id").isNotNull()).distinct().withColumn("_found", F.lit(True))
     covered = select_interval(feed, since, until).select(
-        F.to_date("_created").alias("date"), request_id.alias("_id"),
+        F.to_date("_created").alias("date"), request_id("unique_key").alias("_id"),
         F.coalesce(_lag_micros(F.col("_created")) > min_lag_hours * _MICROS_PER_HOUR, F.lit(False)).alias("_late"))
     missing = F.col("_found").isNull()
     return covered.join(delivered, "_id", "left").groupBy("date").agg(
@@ -69,7 +68,7 @@ def extraction_gaps(raw: DataFrame, feed: DataFrame, since: str, until: str, min
 def current_records(feed: DataFrame) -> DataFrame:
     """The source's records as extraction lands them: one per usable request id, the last changed."""
     newest = Window.partitionBy("_id").orderBy(F.col("row_updated_at").desc_nulls_last(), F.col("row_id").desc_nulls_last())
-    return (feed.withColumn("_id", to_bigint_strict(clean_text("unique_key"))).where(F.col("_id").isNotNull())
+    return (feed.withColumn("_id", request_id("unique_key")).where(F.col("_id").isNotNull())
                 .withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
                 .drop("_id", "_rank", "row_created_at", "row_updated_at"))
 

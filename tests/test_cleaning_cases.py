@@ -5,6 +5,7 @@ import random
 import re
 from decimal import Decimal
 
+from civicflow.functions import text
 from civicflow.operators import cleaning
 from tests.rows import raw_df
 
@@ -165,3 +166,12 @@ def test_cleaning_stays_small_enough_for_the_jvm_to_compile(spark, scratch, caps
     cleaning.prepare_records(spark.read.parquet(f"{scratch}/raw")).explain(mode="codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert sizes and max(map(int, sizes)) < 8000
+
+
+def test_request_ids_are_read_like_other_cleaned_numbers(spark):
+    texts = ["7", "0042", " 7 ", "7\n", "\t7", "+7", "-7", "7.0", "7e3", "1 2", "", " ", "N/A", "x", None,
+             "9" * 18, "9" * 19, "9223372036854775807", "٧", " 7"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        text.request_id("t").alias("id"), text.to_bigint_strict(text.clean_text("t")).alias("expected")).collect()
+    assert [r.id for r in rows] == [r.expected for r in rows]
+    assert [r.id for r in rows[:7]] == [7, 42, 7, 7, 7, 7, -7]
