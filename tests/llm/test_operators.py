@@ -262,3 +262,20 @@ def test_line_dedup_keeps_columns_whatever_their_names(spark):
     found = line_dedup.remove_repeated_lines(docs)
     assert sorted(found.select("doc_id", "text", "removed_lines", "gone", "id").collect()) == [
         (1, "one line that repeats", 0, "x", 5), (2, "own words", 1, "y", None)]
+
+
+def test_comparisons_grow_with_the_lines_that_share_a_phrase(spark, monkeypatch):
+    draw, pairs, verified = random.Random(9), [], line_dedup.verified
+    words = lambda n: ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(n)]
+    phrase = "quintessentially unquestionable characteristics "
+
+    def counted(docs, classes, some, similarity):
+        found = verified(docs, classes, some, similarity)
+        pairs[-1] += found.count()
+        return found
+
+    monkeypatch.setattr(line_dedup, "verified", counted)
+    for n in (100, 400):
+        pairs.append(0)
+        assert line_dedup.repeated_lines(documents(spark, [phrase + " ".join(words(20)) for _ in range(n)])).count() == 0
+    assert 0 < pairs[0] and pairs[1] <= 5 * pairs[0]
