@@ -175,3 +175,15 @@ def test_request_ids_are_read_like_other_cleaned_numbers(spark):
         text.request_id("t").alias("id"), text.to_bigint_strict(text.clean_text("t")).alias("expected")).collect()
     assert [r.id for r in rows] == [r.expected for r in rows]
     assert [r.id for r in rows[:7]] == [7, 42, 7, 7, 7, 7, -7]
+
+
+def test_request_ids_are_tested_in_code_compiled_with_the_scan(spark, scratch, capsys):
+    raw_df(spark, {}).write.parquet(f"{scratch}/raw")
+    cleaning.prepare_records(spark.read.parquet(f"{scratch}/raw")).where("complaint_id is null").explain()
+    assert "*(1) Filter" in capsys.readouterr().out
+
+
+def test_every_kind_of_white_space_is_collapsed(spark):
+    texts = [f"{edge}a{gap}b{edge}" for gap in ("  ", "\t", "\n", "\v", "\f", "\r", " \t ") for edge in ("", " ", gap)]
+    rows = spark.createDataFrame([(t,) for t in [*texts, "a b", None]], "t string").select(text.collapse_ws("t")).collect()
+    assert [r[0] for r in rows] == ["a b"] * (len(texts) + 1) + [None]
